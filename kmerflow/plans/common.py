@@ -64,3 +64,14 @@ def with_each_shard(df: DataFrame, shard_files: DataFrame) -> DataFrame:
 
 def primaries(hits: DataFrame) -> DataFrame:
     return hits.filter(F.col("is_primary"))
+
+
+def materialized_assembly(spark: SparkSession, tables_dir: str, dest: str, scope: str = "global"):
+    """Write the catalog (with ``tid``) and filtered index once and read them
+    back, so repeated uses scan Parquet instead of rebuilding the index."""
+    import os
+    tg, _, idx = assembly(spark, tables_dir, scope)
+    tg.drop("seq").write.mode("errorifexists").parquet(os.path.join(dest, "targets"))
+    idx.write.mode("errorifexists").parquet(os.path.join(dest, "index"))
+    return (spark.read.parquet(os.path.join(dest, "targets")),
+            spark.read.parquet(os.path.join(dest, "index")))
