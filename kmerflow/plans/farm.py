@@ -156,3 +156,140 @@ def aligner_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*key, F.coalesce("n_external", F.lit(0)).alias("n_external"),
                     F.coalesce("n_native", F.lit(0)).alias("n_native"),
                     F.coalesce("agree", F.lit(False)).alias("agree")))
+
+
+# Reference SQL (DuckDB) stating what the farm queries return; tests compare
+# the Spark jobs with these over the same tables.
+_ELAPSED = "floor((epoch_us(finished_at) - epoch_us(started_at)) / 1000.0)::BIGINT"
+
+UNIT_TIMING_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (log_id) * FROM unit_runs)
+SELECT run_id, shard_id, count(DISTINCT chunk_id) AS n_units, count(*) AS n_attempts,
+       count(*) FILTER (WHERE exit_code IS NULL OR exit_code <> 0) AS n_failed,
+       coalesce(sum({_ELAPSED}), 0)::BIGINT AS total_ms,
+       coalesce(max({_ELAPSED}), 0)::BIGINT AS max_ms,
+       min(started_at) AS first_start, max(finished_at) AS last_finish
+FROM u GROUP BY run_id, shard_id
+"""
+
+WORKER_LOAD_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (log_id) *, {_ELAPSED} AS ms FROM unit_runs),
+p AS (SELECT run_id, worker, count(*) AS n_attempts, count(*) FILTER (WHERE exit_code = 0) AS n_ok,
+             coalesce(sum(ms), 0)::BIGINT AS busy_ms FROM u GROUP BY run_id, worker)
+SELECT run_id, worker, n_attempts, n_ok, busy_ms,
+       CASE WHEN sum(busy_ms) OVER (PARTITION BY run_id) <> 0
+            THEN busy_ms / sum(busy_ms) OVER (PARTITION BY run_id) END AS busy_share
+FROM p
+"""
+
+SLOWEST_UNITS_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (log_id) *, {_ELAPSED} AS elapsed_ms FROM unit_runs WHERE exit_code = 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id
+                                   ORDER BY elapsed_ms DESC, shard_id, chunk_id, attempt) AS rnk FROM u)
+SELECT run_id, rnk::INT AS rank, shard_id, chunk_id, attempt, worker, elapsed_ms FROM r WHERE rnk <= 10
+"""
+
+FAILED_UNITS_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) * FROM unit_runs),
+ok AS (SELECT run_id, shard_id, chunk_id, max(attempt) AS ok FROM unit_runs WHERE exit_code = 0
+       GROUP BY run_id, shard_id, chunk_id)
+SELECT u.run_id, u.shard_id, u.chunk_id, u.attempt, u.worker, u.exit_code,
+       u.finished_at IS NULL AS killed,
+       list_filter(list_transform(string_split(u.stderr, chr(10)),
+                                  lambda s: regexp_replace(s, '^\\s+|\\s+$', '', 'g')), lambda s: s <> '')[-1]
+         AS last_error_line,
+       coalesce(ok.ok > u.attempt, false) AS retried_ok
+FROM u LEFT JOIN ok USING (run_id, shard_id, chunk_id)
+WHERE u.exit_code IS NULL OR u.exit_code <> 0
+"""
+
+_NONEMPTY = """SELECT run_id, shard_id, chunk_id, attempt, count(*) AS n_lines FROM aligner_output
+       WHERE regexp_replace(line, '\\r$', '') <> '' GROUP BY run_id, shard_id, chunk_id, attempt"""
+
+LOG_OUTPUT_MISMATCH_SQL = f"""
+WITH l AS ({_NONEMPTY}),
+u AS (SELECT DISTINCT ON (log_id) * FROM unit_runs),
+j AS (SELECT run_id, shard_id, chunk_id, attempt, coalesce(l.n_lines, 0) AS n_lines,
+             u.log_id IS NOT NULL AS logged, u.exit_code, u.started_at, u.finished_at, u.logged_at
+      FROM l FULL JOIN u USING (run_id, shard_id, chunk_id, attempt))
+SELECT run_id, shard_id, chunk_id, attempt, 'output_without_log' AS kind, n_lines FROM j
+  WHERE NOT logged AND n_lines > 0
+UNION ALL
+SELECT run_id, shard_id, chunk_id, attempt, 'failed_with_output', n_lines FROM j
+  WHERE logged AND (exit_code IS NULL OR exit_code <> 0) AND n_lines > 0
+UNION ALL
+SELECT run_id, shard_id, chunk_id, attempt, 'late_log', n_lines FROM j
+  WHERE logged AND CASE WHEN finished_at IS NOT NULL THEN logged_at > finished_at + INTERVAL 1 HOUR
+                        ELSE logged_at > started_at + INTERVAL 1 HOUR END
+"""
+
+UNIT_STATUS_SQL = f"""
+WITH lg AS (SELECT run_id, shard_id, chunk_id, max(attempt) AS max_log,
+                   count(DISTINCT attempt) AS n_logged,
+                   max(CASE WHEN exit_code = 0 THEN attempt END) AS ok,
+                   bool_or(exit_code IS NOT NULL) AS any_exit
+            FROM unit_runs GROUP BY run_id, shard_id, chunk_id),
+lx AS (SELECT DISTINCT r.run_id, r.shard_id, r.chunk_id, r.exit_code FROM unit_runs r
+       JOIN lg ON r.run_id = lg.run_id AND r.shard_id = lg.shard_id AND r.chunk_id = lg.chunk_id
+              AND r.attempt = lg.max_log),
+mo AS (SELECT run_id, shard_id, chunk_id, max(attempt) AS max_out FROM aligner_output
+       GROUP BY run_id, shard_id, chunk_id),
+nl AS ({_NONEMPTY}),
+un AS (SELECT * FROM lg FULL JOIN mo USING (run_id, shard_id, chunk_id))
+SELECT un.run_id, un.shard_id, un.chunk_id, greatest(max_log, max_out)::INT AS n_attempts,
+       coalesce(n_logged, 0)::INT AS n_logged,
+       CASE WHEN ok IS NOT NULL THEN 'ok' WHEN coalesce(any_exit, false) THEN 'failed'
+            ELSE 'unknown' END AS status,
+       ok::INT AS chosen_attempt, lx.exit_code::INT AS last_exit_code,
+       coalesce(nl.n_lines, 0)::BIGINT AS n_lines
+FROM un
+LEFT JOIN lx USING (run_id, shard_id, chunk_id)
+LEFT JOIN nl ON nl.run_id = un.run_id AND nl.shard_id = un.shard_id AND nl.chunk_id = un.chunk_id
+            AND nl.attempt = un.ok
+"""
+
+
+def _paf_sql(source: str) -> str:
+    ints = " AND ".join(
+        f"regexp_full_match(f[{i}], '[+-]?[0-9]+') AND TRY_CAST(f[{i}] AS {'INT' if i == 12 else 'BIGINT'}) IS NOT NULL"
+        for i in (2, 3, 4, 7, 8, 9, 10, 11, 12))
+    return f"""
+WITH l AS (SELECT run_id, shard_id, chunk_id, attempt, line_no,
+                  regexp_replace(line, '\\r$', '') AS t FROM ({source})),
+f AS (SELECT *, string_split(t, chr(9)) AS f FROM l WHERE t <> ''),
+g AS (SELECT *, f[13:] AS tg FROM f WHERE len(f) >= 12 AND {ints}),
+p AS (SELECT *,
+        coalesce(list_position(list_transform(tg, lambda s: starts_with(s, 'tp:A:')), true), 0) AS p_tp,
+        coalesce(list_position(list_transform(tg, lambda s: starts_with(s, 'cm:i:')), true), 0) AS p_cm,
+        coalesce(list_position(list_transform(tg, lambda s: starts_with(s, 's1:i:')), true), 0) AS p_s1,
+        coalesce(list_position(list_transform(tg, lambda s: starts_with(s, 's2:i:')), true), 0) AS p_s2
+      FROM g)
+SELECT run_id, shard_id, chunk_id, attempt, line_no,
+       f[1] AS query_name, f[2]::BIGINT AS query_len, f[3]::BIGINT AS query_start,
+       f[4]::BIGINT AS query_end, f[5] AS strand, f[6] AS target_name, f[7]::BIGINT AS target_len,
+       f[8]::BIGINT AS target_start, f[9]::BIGINT AS target_end, f[10]::BIGINT AS n_match,
+       f[11]::BIGINT AS block_len, f[12]::INT AS mapq,
+       CASE WHEN p_tp > 0 AND substr(tg[p_tp], 6) = 'P' THEN true
+            WHEN p_tp > 0 AND substr(tg[p_tp], 6) = 'S' THEN false END AS is_primary,
+       CASE WHEN p_cm > 0 THEN TRY_CAST(substr(tg[p_cm], 6) AS INT) END AS n_anchors,
+       CASE WHEN p_s1 > 0 THEN TRY_CAST(substr(tg[p_s1], 6) AS BIGINT) END AS score,
+       CASE WHEN p_s2 > 0 THEN TRY_CAST(substr(tg[p_s2], 6) AS BIGINT) END AS second_score,
+       list_transform(list_filter(list_transform(tg, lambda s, i: {{'s': s, 'i': i}}),
+                                  lambda e: e.i NOT IN (p_tp, p_cm, p_s1, p_s2)), lambda e: e.s) AS tags
+FROM p
+"""
+
+
+READ_PAF_SQL = _paf_sql("SELECT * FROM aligner_output")
+
+INGEST_ALIGNER_OUTPUT_SQL = _paf_sql("""
+  SELECT o.* FROM aligner_output o SEMI JOIN (
+    SELECT run_id, shard_id, chunk_id, max(attempt) AS attempt FROM unit_runs WHERE exit_code = 0
+    GROUP BY run_id, shard_id, chunk_id) c
+  ON o.run_id = c.run_id AND o.shard_id = c.shard_id AND o.chunk_id = c.chunk_id
+     AND o.attempt = c.attempt""")
+
+HIT_SUMMARY_SQL = f"""
+SELECT run_id, shard_id, chunk_id, attempt, line_no, query_name, query_len, query_start, query_end,
+       target_name, n_match, block_len, score FROM ({READ_PAF_SQL})
+"""

@@ -195,8 +195,9 @@ def quality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     ln = F.length(q)
     total = F.aggregate(F.split(q, ""), F.lit(0).cast("long"), lambda acc, c: acc + F.ascii(c))
     score = total - ln * 33
-    q20 = ln - F.length(F.regexp_replace(q, "[\\x00-\\x34]", ""))
-    q30 = ln - F.length(F.regexp_replace(q, "[\\x00-\\x3e]", ""))
+    # Characters scoring at least 20 / 30 are those above '4' / '>'.
+    q20 = F.length(F.regexp_replace(q, "[\\x00-\\x34]", ""))
+    q30 = F.length(F.regexp_replace(q, "[\\x00-\\x3e]", ""))
     per = clean.select("file", ln.alias("_n"), F.when(ln > 0, score).otherwise(0).alias("_s"),
                        q20.alias("_q20"), q30.alias("_q30"))
     return (per.groupBy("file").agg(
@@ -262,3 +263,145 @@ def read_minimizers(spark: SparkSession, tables_dir: str, k: int = K, w: int = W
 
 def record_rank(df: DataFrame, part: list[str]) -> DataFrame:
     return rank_in_order(df, part, "first_line", "_r")
+
+
+# Reference SQL (DuckDB) stating what the record queries return; tests
+# compare the Spark jobs with these over the same tables.
+_FASTA_RE = "'\\.(fa|fasta)(\\.gz)?$'"
+_FASTQ_RE = "'\\.(fastq|fq)(\\.gz)?$'"
+_FORMAT = (f"CASE WHEN regexp_matches(lower(file), {_FASTA_RE}) THEN 'fasta' "
+           f"WHEN regexp_matches(lower(file), {_FASTQ_RE}) THEN 'fastq' "
+           "WHEN regexp_matches(lower(file), '\\.gz$') THEN 'fastq' END")
+_STRIP = "regexp_replace({c}, '\\r$', '')"
+_NAME = "split_part(substr({h}, 2), ' ', 1)"
+_DESC = ("CASE WHEN strpos(substr({h}, 2), ' ') > 0 "
+         "THEN substr(substr({h}, 2), strpos(substr({h}, 2), ' ') + 1) END")
+
+
+def _fastq_sql(lines: str) -> str:
+    slots = ",\n".join(
+        f"max(CASE WHEN line_no % 4 = {i} THEN {_STRIP.format(c='line')} END) AS s{i}" for i in range(4))
+    return f"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM ({lines})),
+r AS (SELECT file, line_no // 4 AS rec, {slots} FROM l GROUP BY file, line_no // 4)
+SELECT file, rec * 4 AS first_line,
+       CASE WHEN s0 LIKE '@%' THEN {_NAME.format(h='s0')} END AS name,
+       CASE WHEN s0 LIKE '@%' THEN {_DESC.format(h='s0')} END AS description,
+       s1 AS seq, s3 AS quality,
+       CASE WHEN s0 IS NULL OR s1 IS NULL OR s2 IS NULL OR s3 IS NULL THEN 'missing_line'
+            WHEN NOT (s0 LIKE '@%') THEN 'bad_header'
+            WHEN NOT (s2 LIKE '+%') THEN 'bad_separator'
+            WHEN length(s3) <> length(s1) THEN 'length_mismatch' END AS error
+FROM r"""
+
+
+def _fasta_sql(lines: str) -> str:
+    return f"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM ({lines})),
+m AS (SELECT file, line_no, {_STRIP.format(c='line')} AS t,
+             coalesce(max(CASE WHEN line LIKE '>%' THEN line_no END) OVER (
+               PARTITION BY file ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), -1) AS rs
+      FROM l),
+g AS (SELECT file, rs, min(line_no) AS first_line, max(CASE WHEN line_no = rs THEN t END) AS h,
+             string_agg(CASE WHEN line_no <> rs AND t <> '' THEN t END, '' ORDER BY line_no) AS body
+      FROM m GROUP BY file, rs)
+SELECT file, first_line,
+       CASE WHEN rs >= 0 THEN {_NAME.format(h='h')} END AS name,
+       CASE WHEN rs >= 0 THEN {_DESC.format(h='h')} END AS description,
+       CASE WHEN rs >= 0 THEN body END AS seq, CAST(NULL AS VARCHAR) AS quality,
+       CASE WHEN rs < 0 THEN 'bad_header' WHEN body IS NULL THEN 'missing_line' END AS error
+FROM g"""
+
+
+READ_FASTQ_SQL = _fastq_sql(
+    f"SELECT * FROM read_lines WHERE regexp_matches(lower(file), {_FASTQ_RE})")
+READ_FASTA_SQL = _fasta_sql(
+    "SELECT file, line_no, line FROM genome_lines UNION ALL "
+    f"SELECT file, line_no, line FROM read_lines WHERE regexp_matches(lower(file), {_FASTA_RE})")
+READ_SEQUENCES_SQL = f"""
+SELECT *, 'fasta' AS format FROM ({_fasta_sql(f"SELECT * FROM read_lines WHERE ({_FORMAT}) = 'fasta'")})
+UNION ALL
+SELECT *, 'fastq' AS format FROM ({_fastq_sql(f"SELECT * FROM read_lines WHERE ({_FORMAT}) = 'fastq'")})
+"""
+ASSEMBLE_RECORDS_SQL = f"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM read_lines WHERE ({_FORMAT}) = 'fastq')
+SELECT file, line_no // 4 AS record_no,
+       {", ".join(f"max(CASE WHEN line_no % 4 = {i} THEN line END) AS line_{i}" for i in range(4))}
+FROM l GROUP BY file, line_no // 4
+"""
+_CLEAN = f"SELECT * FROM ({READ_SEQUENCES_SQL}) WHERE error IS NULL"
+VALIDATE_RECORDS_SQL = f"""
+SELECT file, first_line, format, name, description, seq, quality FROM ({_CLEAN})
+"""
+FLATTEN_RECORDS_SQL = f"""
+SELECT file, first_line,
+       CASE WHEN format = 'fastq' THEN '@' || name || ' ' || seq || ' ' || quality
+            ELSE '>' || name || ' ' || seq END AS record
+FROM ({_CLEAN})
+"""
+DUPLICATE_READ_NAMES_SQL = f"""
+WITH c AS ({_CLEAN}),
+r AS (SELECT name, file, first_line,
+             row_number() OVER (PARTITION BY name ORDER BY file, first_line) AS rn,
+             count(*) OVER (PARTITION BY name) AS n_records,
+             count(DISTINCT file) OVER (PARTITION BY name) AS n_files FROM c)
+SELECT name, n_records, n_files, file AS first_file, first_line FROM r WHERE rn = 1 AND n_records >= 2
+"""
+SEQUENCE_STATS_SQL = f"""
+WITH s AS (SELECT file, error IS NULL AS ok,
+                  CASE WHEN error IS NULL THEN length(seq) END AS len,
+                  CASE WHEN error IS NULL THEN length(seq) - length(regexp_replace(seq, '[ACGTacgt]', '', 'g')) END AS acgt,
+                  CASE WHEN error IS NULL THEN length(seq) - length(regexp_replace(seq, '[GCgc]', '', 'g')) END AS gc,
+                  CASE WHEN error IS NULL THEN length(seq) - length(regexp_replace(seq, '[Nn]', '', 'g')) END AS nn
+           FROM ({READ_SEQUENCES_SQL})),
+c AS (SELECT file, len, sum(len) OVER (PARTITION BY file ORDER BY len DESC
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(len) OVER (PARTITION BY file) AS tot FROM s WHERE ok),
+n AS (SELECT file, max(len) AS n50 FROM c WHERE tot > 0 AND cum * 2 >= tot GROUP BY file)
+SELECT file, count(*) AS n_records, count(*) FILTER (WHERE NOT ok) AS n_bad,
+       count(*) FILTER (WHERE ok) AS n_clean, coalesce(sum(len), 0)::BIGINT AS n_bases,
+       min(len)::BIGINT AS min_len, max(len)::BIGINT AS max_len, avg(len) AS mean_len,
+       any_value(n.n50)::BIGINT AS n50,
+       CASE WHEN sum(acgt) > 0 THEN sum(gc) / sum(acgt) END AS gc_fraction,
+       CASE WHEN coalesce(sum(len), 0) > 0 THEN sum(nn) / sum(len) END AS n_fraction
+FROM s LEFT JOIN n USING (file) GROUP BY file
+"""
+QUALITY_STATS_SQL = f"""
+WITH c AS (SELECT file, quality, length(quality) AS n,
+                  list_transform(string_split(quality, ''), lambda x: ascii(x) - 33) AS sc
+           FROM ({_CLEAN}) WHERE format = 'fastq'),
+p AS (SELECT file, n, CASE WHEN n > 0 THEN list_sum(sc) ELSE 0 END AS s,
+             CASE WHEN n > 0 THEN len(list_filter(sc, lambda x: x >= 20)) ELSE 0 END AS q20,
+             CASE WHEN n > 0 THEN len(list_filter(sc, lambda x: x >= 30)) ELSE 0 END AS q30 FROM c)
+SELECT file, count(*) AS n_records, sum(n)::BIGINT AS n_bases,
+       CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS mean_q,
+       CASE WHEN sum(n) > 0 THEN sum(q20) / sum(n) END AS q20_fraction,
+       CASE WHEN sum(n) > 0 THEN sum(q30) / sum(n) END AS q30_fraction,
+       count(*) FILTER (WHERE n > 0 AND s < 20 * n) AS n_low_reads
+FROM p GROUP BY file
+"""
+READ_LENGTH_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT file, length(seq) AS n FROM ({_CLEAN}))
+SELECT file, CASE WHEN n = 0 THEN 0 ELSE CAST(pow(2, floor(log2(n))) AS BIGINT) END AS bin_start,
+       count(*) AS n_records, sum(n)::BIGINT AS n_bases
+FROM c GROUP BY ALL
+"""
+MANIFEST_CHECK_SQL = f"""
+WITH l AS (SELECT file, count(DISTINCT line_no) AS n_lines FROM read_lines GROUP BY file),
+n AS (SELECT file, count(*) AS n_notices, any_value(run_name) AS run_name, any_value(sample) AS sample,
+             any_value(arrived_at) AS arrived_at FROM read_files GROUP BY file)
+SELECT file,
+       CASE WHEN l.n_lines IS NOT NULL AND n.n_notices IS NOT NULL THEN 'ok'
+            WHEN l.n_lines IS NOT NULL THEN 'no_notice' ELSE 'missing' END AS status,
+       CASE WHEN l.n_lines IS NOT NULL THEN ({_FORMAT}) IS NOT NULL END AS accepted,
+       coalesce(l.n_lines, 0) AS n_lines, coalesce(n.n_notices, 0) AS n_notices,
+       run_name, sample, arrived_at
+FROM l FULL JOIN n USING (file)
+"""
+LATE_FILES_SQL = """
+WITH n AS (SELECT DISTINCT file, run_name, arrived_at FROM read_files),
+f AS (SELECT *, min(arrived_at) OVER (PARTITION BY run_name) AS run_first_arrival FROM n)
+SELECT file, run_name, arrived_at, run_first_arrival,
+       (epoch_us(arrived_at) - epoch_us(run_first_arrival)) / 3.6e9 AS delay_hours
+FROM f WHERE (epoch_us(arrived_at) - epoch_us(run_first_arrival)) / 3.6e9 > 48
+"""

@@ -29,6 +29,10 @@ def _field(i: int) -> Column:
     return F.get(F.col("_f"), i - 1)
 
 
+def _starts_with(prefix: str):
+    return lambda t: t.startswith(prefix)
+
+
 def _int_ok(c: Column, typ: str) -> Column:
     return c.rlike(_INT_RE) & c.try_cast(typ).isNotNull()
 
@@ -56,9 +60,8 @@ def parse_paf(df: DataFrame, line_col: str = "line", key_cols: list[str] | None
     good = d.filter(F.col("_reason").isNull()).withColumn(
         "_t", F.when(n > 12, F.slice("_f", 13, F.greatest(n - 12, F.lit(1))))
         .otherwise(F.array().cast("array<string>")))
-    pos = {}
-    for prefix, name in SPECIAL_TAGS:
-        pos[name] = F.array_position(F.transform("_t", lambda t, p=prefix: t.startswith(p)), True)
+    pos = {name: F.array_position(F.transform("_t", _starts_with(prefix)), True)
+           for prefix, name in SPECIAL_TAGS}
 
     def tag_value(name: str) -> Column:
         return F.when(pos[name] > 0, F.substring(F.get(F.col("_t"), pos[name] - 1), 6, 1 << 30))
