@@ -215,3 +215,109 @@ def approx_hash_frequency(spark: SparkSession, tables_dir: str, min_count: int =
     from kmerflow.operators.approx import heavy_hashes
     _, raw, _ = assembly(spark, tables_dir)
     return heavy_hashes(raw.select("hash"), min_count, eps, delta)
+
+
+# Reference SQL (DuckDB) stating what the assembly queries return; tests
+# compare the Spark jobs with these over the same tables. k = 15, w = 10.
+def _targets_sql() -> str:
+    from kmerflow.plans.records import _fasta_sql
+    return f"""
+SELECT r.file AS target_file, r.first_line AS target_line, r.name AS target_name,
+       length(r.seq)::BIGINT AS target_len, s.shard_id, r.seq
+FROM ({_fasta_sql("SELECT file, line_no, line FROM genome_lines")}) r
+LEFT JOIN shard_files s ON s.fasta_file = r.file
+WHERE r.error IS NULL"""
+
+
+def minimizers_sql(seqs: str, key: tuple[str, str], len_name: str = "seq_len") -> str:
+    """Window minimizers (k=15, w=10) of ``seqs`` rows ``(key..., seq)``."""
+    a, b = key
+    code = ("list_sum(list_transform(range(15), lambda j: "
+            "(ascii(substr({s}, j + 1, 1)) - 48) * CAST(pow(4, 14 - j) AS BIGINT)))")
+    return f"""
+WITH s AS (SELECT {a}, {b}, upper(seq) AS u, length(seq)::BIGINT AS n FROM ({seqs}) WHERE length(seq) >= 24),
+k AS (SELECT {a}, {b}, n, p AS pos, substr(u, p + 1, 15) AS km FROM s, range(0, n - 14) t(p)),
+c AS (SELECT *, CASE WHEN regexp_full_match(km, '[ACGT]{{15}}') THEN
+                  {code.format(s="translate(km, 'ACGT', '0123')")} END AS f,
+                CASE WHEN regexp_full_match(km, '[ACGT]{{15}}') THEN
+                  {code.format(s="reverse(translate(km, 'ACGT', '3210'))")} END AS r
+      FROM k),
+h AS (SELECT {a}, {b}, n, pos, (least(f, r) * 663608943 + 12345) % 1073741824 AS hash,
+             CASE WHEN r < f THEN 1 ELSE 0 END AS rev FROM c),
+w AS (SELECT *, CASE WHEN pos <= n - 24 THEN min(hash) OVER (PARTITION BY {a}, {b} ORDER BY pos
+                 ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) END AS wm FROM h),
+m AS (SELECT *, max(wm) OVER (PARTITION BY {a}, {b} ORDER BY pos
+                 ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS mx FROM w)
+SELECT {a}, {b}, n AS {len_name}, pos, hash, rev::INT AS rev FROM m WHERE hash IS NOT NULL AND hash = mx"""
+
+
+TARGET_CATALOG_SQL = f"SELECT target_file, target_line, target_name, target_len, shard_id FROM ({_targets_sql()})"
+
+TARGET_STATS_SQL = f"""
+WITH t AS ({_targets_sql()}),
+c AS (SELECT *, length(seq) - length(regexp_replace(seq, '[ACGTacgt]', '', 'g')) AS acgt,
+             length(seq) - length(regexp_replace(seq, '[Nn]', '', 'g')) AS nn,
+             length(seq) - length(regexp_replace(seq, '[a-z]', '', 'g')) AS masked,
+             length(seq) - length(regexp_replace(seq, '[GCgc]', '', 'g')) AS gc,
+             list_sum(list_transform(regexp_split_to_array(seq, '[^ACGTacgt]+'),
+                                     lambda x: greatest(0, length(x) - 14))) AS kv
+      FROM t)
+SELECT target_file, target_line, target_name, target_len, acgt::BIGINT AS n_acgt, nn::BIGINT AS n_n,
+       (target_len - acgt - nn)::BIGINT AS n_other, masked::BIGINT AS n_masked,
+       CASE WHEN acgt > 0 THEN gc / acgt END AS gc_fraction, coalesce(kv, 0)::BIGINT AS n_kmers_valid
+FROM c
+"""
+
+MINIMIZERS_SQL = minimizers_sql(f"SELECT target_file, target_line, seq FROM ({_targets_sql()})",
+                                ("target_file", "target_line"))
+
+BUILD_INDEX_SQL = f"""
+SELECT t.shard_id, m.hash, m.target_file, m.target_line, m.pos, m.rev
+FROM ({MINIMIZERS_SQL}) m JOIN ({TARGET_CATALOG_SQL}) t USING (target_file, target_line)
+WHERE t.shard_id IS NOT NULL
+"""
+
+FILTER_REPEATS_SQL = f"""
+WITH i AS ({BUILD_INDEX_SQL})
+SELECT * FROM i WHERE hash NOT IN (SELECT hash FROM i GROUP BY hash HAVING count(*) > 100)
+"""
+
+REPEAT_HASHES_SQL = f"""
+WITH i AS ({BUILD_INDEX_SQL})
+SELECT 'global' AS scope, CAST(NULL AS INT) AS shard_id, hash, count(*) AS n_rows FROM i
+GROUP BY hash HAVING count(*) > 100
+UNION ALL
+SELECT 'shard', shard_id, hash, count(*) FROM i GROUP BY shard_id, hash HAVING count(*) > 100
+"""
+
+HOT_HASHES_SQL = f"""
+WITH i AS ({BUILD_INDEX_SQL}),
+g AS (SELECT hash, count(*) AS n_rows, count(DISTINCT (target_file, target_line)) AS n_targets,
+             count(DISTINCT shard_id) AS n_shards FROM i GROUP BY hash)
+SELECT row_number() OVER (ORDER BY n_rows DESC, hash)::INT AS rank, hash, n_rows, n_targets, n_shards
+FROM g ORDER BY n_rows DESC, hash LIMIT 20
+"""
+
+INDEX_STATS_SQL = f"""
+WITH i AS ({FILTER_REPEATS_SQL}), t AS ({TARGET_CATALOG_SQL}),
+r AS (SELECT shard_id, count(*) AS n_rows, count(DISTINCT hash) AS n_hashes,
+             count(DISTINCT (target_file, target_line)) AS n_targets FROM i GROUP BY shard_id),
+c AS (SELECT shard_id, count(*) AS n_targets_total, sum(target_len) AS total_bases FROM t GROUP BY shard_id)
+SELECT s.shard_id, coalesce(n_rows, 0)::BIGINT AS n_rows, coalesce(n_hashes, 0)::BIGINT AS n_hashes,
+       coalesce(n_targets, 0)::BIGINT AS n_targets, coalesce(n_targets_total, 0)::BIGINT AS n_targets_total,
+       coalesce(total_bases, 0)::BIGINT AS total_bases
+FROM (SELECT DISTINCT shard_id FROM shard_files) s LEFT JOIN r USING (shard_id) LEFT JOIN c USING (shard_id)
+"""
+
+AUTO_SHARD_TARGETS_SQL = f"""
+WITH t AS (SELECT target_file, target_line, target_len FROM ({TARGET_CATALOG_SQL})),
+o AS (SELECT *, row_number() OVER (ORDER BY target_file, target_line) - 1 AS r,
+             coalesce(sum(target_len) OVER (ORDER BY target_file, target_line
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS st,
+             sum(target_len) OVER () AS tot FROM t),
+v AS (SELECT *, (st * 8) // tot - r AS d FROM o)
+SELECT target_file, target_line, target_len,
+       (r + min(d) OVER (ORDER BY target_file, target_line
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::INT AS auto_shard
+FROM v
+"""

@@ -194,3 +194,25 @@ def write_unmapped_reads(spark: SparkSession, tables_dir: str, dest: str | None
     path = dest or job_dir(spark, "write_unmapped_reads")
     write_text(lines, path, ["file"], "line_no")
     return lines
+
+
+# Reference SQL (DuckDB) for the seeding queries; tests compare the Spark
+# jobs with these over the same tables.
+def _read_minimizers_sql() -> str:
+    from kmerflow.plans.assembly import minimizers_sql
+    from kmerflow.plans.records import VALIDATE_RECORDS_SQL
+    seqs = f"SELECT file AS query_file, first_line AS query_line, seq FROM ({VALIDATE_RECORDS_SQL})"
+    return minimizers_sql(seqs, ("query_file", "query_line"), "query_len")
+
+
+def _seed_anchors_sql() -> str:
+    from kmerflow.plans.assembly import FILTER_REPEATS_SQL
+    return f"""
+SELECT q.query_file, q.query_line, q.query_len, i.shard_id, i.target_file, i.target_line,
+       CASE WHEN q.rev = i.rev THEN '+' ELSE '-' END AS strand, i.pos AS x,
+       CASE WHEN q.rev = i.rev THEN q.pos ELSE q.query_len - q.pos - 15 END AS y
+FROM ({_read_minimizers_sql()}) q JOIN ({FILTER_REPEATS_SQL}) i USING (hash)"""
+
+
+READ_MINIMIZERS_SQL = _read_minimizers_sql()
+SEED_ANCHORS_SQL = _seed_anchors_sql()

@@ -121,3 +121,23 @@ def sampled_mapping_rate(spark: SparkSession, tables_dir: str, p: float = 0.01,
 
 def accepted(col):
     return file_format(col).isNotNull()
+
+
+def _file_containment_sql() -> str:
+    from kmerflow.plans.assembly import FILTER_REPEATS_SQL
+    from kmerflow.plans.mapping import READ_MINIMIZERS_SQL
+    from kmerflow.plans.records import VALIDATE_RECORDS_SQL
+    return f"""
+WITH f AS (SELECT DISTINCT file FROM ({VALIDATE_RECORDS_SQL})),
+q AS (SELECT DISTINCT query_file AS file, hash FROM ({READ_MINIMIZERS_SQL})),
+i AS (SELECT DISTINCT hash FROM ({FILTER_REPEATS_SQL})),
+c AS (SELECT q.file, count(*) AS n_hashes, count(i.hash) AS n_found FROM q LEFT JOIN i USING (hash)
+      GROUP BY q.file)
+SELECT f.file, coalesce(n_hashes, 0) AS n_hashes, coalesce(n_found, 0) AS n_found,
+       CASE WHEN coalesce(n_hashes, 0) > 0 THEN n_found / n_hashes END AS containment
+FROM f LEFT JOIN c USING (file)"""
+
+
+# Reference SQL (DuckDB): share of each file's distinct read minimizer
+# hashes present in the repeat-filtered index.
+FILE_CONTAINMENT_SQL = _file_containment_sql()
