@@ -14,6 +14,16 @@ from kmerflow.plans.common import native_hits
 from kmerflow.sources.paf import HIT_FIELDS, parse_paf
 
 INGEST_COLUMNS = farm.LINE_KEY + HIT_FIELDS
+INGEST_SCHEMA = ("run_id long, shard_id int, chunk_id int, attempt int, line_no long, "
+                 "query_name string, query_len long, query_start long, query_end long, strand string, "
+                 "target_name string, target_len long, target_start long, target_end long, "
+                 "n_match long, block_len long, mapq int, is_primary boolean, n_anchors int, "
+                 "score long, second_score long, tags array<string>")
+
+
+def read_hits_table(spark: SparkSession, path: str) -> DataFrame:
+    """A written hits table; an empty one (no data files yet) reads as empty."""
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
 
 
 def _tables(spark, tables_dir):
@@ -46,7 +56,7 @@ def write_ingest(spark: SparkSession, aligner_output: DataFrame, unit_runs: Data
     hits.select(*INGEST_COLUMNS).write.mode(mode).partitionBy("run_id").parquet(os.path.join(dest, "hits"))
     bad.write.mode(mode).parquet(os.path.join(dest, "bad_lines"))
     unresolved.write.mode(mode).parquet(os.path.join(dest, "unresolved_units"))
-    return spark.read.parquet(os.path.join(dest, "hits")).select(*INGEST_COLUMNS)
+    return read_hits_table(spark, os.path.join(dest, "hits"))
 
 
 def ingest_aligner_output(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -65,7 +75,7 @@ def merge_unit_hits(spark: SparkSession, aligner_output: DataFrame, unit_runs: D
     never shows rows of two attempts.
     """
     hits_path = os.path.join(dest, "hits")
-    current = spark.read.parquet(hits_path)
+    current = read_hits_table(spark, hits_path)
     have = current.select(*farm.UNIT, F.col("attempt").alias("_old")).distinct()
     want = farm.chosen_attempts(unit_runs)
     changed = (want.join(have, farm.UNIT, "left")
@@ -81,9 +91,9 @@ def merge_unit_hits(spark: SparkSession, aligner_output: DataFrame, unit_runs: D
     stage = os.path.join(dest, "_stage", uuid.uuid4().hex)
     kept.select(*INGEST_COLUMNS).unionByName(fresh.select(*INGEST_COLUMNS)) \
         .write.mode("errorifexists").partitionBy("run_id").parquet(stage)
-    spark.read.parquet(stage).select(*INGEST_COLUMNS).write.option(
+    read_hits_table(spark, stage).write.option(
         "partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("run_id").parquet(hits_path)
-    return spark.read.parquet(hits_path).select(*INGEST_COLUMNS)
+    return read_hits_table(spark, hits_path)
 
 
 def upsert_unit_hits(spark: SparkSession, tables_dir: str, cut=None, dest: str | None = None) -> DataFrame:
