@@ -43,18 +43,28 @@ def filter_repeats(spark: SparkSession, tables_dir: str, scope: str = "global")
 def write_index(spark: SparkSession, genome_lines: DataFrame, shard_files: DataFrame, dest: str,
                 k: int = K, w: int = W, max_occ: int = MAX_OCC, overwrite: bool = False) -> DataFrame:
     """Build, filter and write an index: ``index/`` (partitioned by shard_id),
-    ``catalog/``, ``hash_counts/`` (rows per shard and hash, used to rebuild
-    single shards), ``quarantine/`` and ``settings.json``."""
+    ``raw_index/`` (before repeat filtering), ``catalog/``, ``hash_counts/``
+    (rows per shard and hash, used to rebuild single shards), ``quarantine/``
+    and ``settings/``."""
     from kmerflow.sources.fastx import fasta_records
     mode = "overwrite" if overwrite else "errorifexists"
-    tg, raw, idx = ix.index_genome(genome_lines, shard_files, k, w, max_occ, "global")
+    tg = ix.targets(genome_lines, shard_files)
     bad = fasta_records(genome_lines).filter(F.col("error").isNotNull()).select(
         "file", "first_line", "error", "raw_lines")
     bad.write.mode(mode).parquet(os.path.join(dest, "quarantine"))
     ix.target_catalog(tg).write.mode(mode).partitionBy("shard_id").parquet(os.path.join(dest, "catalog"))
+    # The unfiltered index is computed once and kept; counts and the filtered
+    # index are read from it instead of re-deriving minimizers.
+    ix.build_index(tg, k, w).write.mode(mode).partitionBy("shard_id").parquet(
+        os.path.join(dest, "raw_index"))
+    raw = spark.read.parquet(os.path.join(dest, "raw_index"))
     ix.repeat_counts(raw, "shard").write.mode(mode).partitionBy("shard_id").parquet(
         os.path.join(dest, "hash_counts"))
-    idx.select(*INDEX_COLUMNS).write.mode(mode).partitionBy("shard_id").parquet(os.path.join(dest, "index"))
+    counts = spark.read.parquet(os.path.join(dest, "hash_counts"))
+    frequent = (counts.groupBy("hash").agg(F.sum("n_rows").alias("n_rows"))
+                .filter(F.col("n_rows") > max_occ).select("hash"))
+    raw.join(frequent, "hash", "left_anti").select(*INDEX_COLUMNS).write.mode(mode) \
+        .partitionBy("shard_id").parquet(os.path.join(dest, "index"))
     write_settings(spark, dest, {"k": k, "w": w, "max_occ": max_occ, "scope": "global"})
     return spark.read.parquet(os.path.join(dest, "index")).select(*INDEX_COLUMNS)
 
