@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, N_CHUNKS, W, job_dir, table
+from kmerflow.config import K, N_CHUNKS, W, job_dir, materialize, table
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.chunks import balanced_parts, rank_in_order
 from kmerflow.plans.common import (assembly, clean_queries, native_hits, query_records,
@@ -106,7 +106,7 @@ def paf_rows(hits: DataFrame) -> DataFrame:
 def write_paf(spark: SparkSession, tables_dir: str, dest: str | None = None,
               single_file: bool = False) -> DataFrame:
     """PAF text of the native hits, written unsorted; one file on request."""
-    rows = paf_rows(map_sequences(spark, tables_dir))
+    rows = materialize(paf_rows(map_sequences(spark, tables_dir)))
     path = dest or job_dir(spark, "write_paf")
     out = rows.repartition(1) if single_file else rows
     out.select("line").write.mode("errorifexists").text(path)
@@ -188,9 +188,9 @@ def unmapped_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_unmapped_reads(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    un = unmapped_reads(spark, tables_dir)
+    un = materialize(unmapped_reads(spark, tables_dir))
     ranked = rank_in_order(un, ["file"], "first_line", "_r")
-    lines = record_lines(ranked, "_r", ["file"])
+    lines = materialize(record_lines(ranked, "_r", ["file"]))
     path = dest or job_dir(spark, "write_unmapped_reads")
     write_text(lines, path, ["file"], "line_no")
     return lines

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, N_CHUNKS, W, job_dir, table
+from kmerflow.config import K, N_CHUNKS, W, job_dir, materialize, table
 from kmerflow.functions.text import file_format
 from kmerflow.operators.chunks import balanced_parts, rank_in_order
 from kmerflow.plans.common import query_records
@@ -87,7 +87,7 @@ def chunked_clean(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUNKS
 def write_sequences(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUNKS,
                     dest: str | None = None) -> DataFrame:
     """Clean records as FASTA/FASTQ text, one output per (file, chunk_id)."""
-    recs = chunked_clean(spark, tables_dir, n_chunks)
+    recs = materialize(chunked_clean(spark, tables_dir, n_chunks))
     first = recs.groupBy("file", "chunk_id").agg(F.min("_rank").alias("_r0"))
     recs = recs.join(first, ["file", "chunk_id"]).withColumn("_r", F.col("_rank") - F.col("_r0"))
     lines = record_lines(recs, "_r", ["file", "chunk_id"])
@@ -104,12 +104,13 @@ def prepare_chunks(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUNK
     records, _ = query_records(spark, tables_dir)
     _, bad = fastx.validate_records(records, "permissive")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    recs = balanced_parts(records.filter(F.col("error").isNull()), ["file"], "first_line",
-                          "record_bytes", n_chunks)
+    recs = materialize(balanced_parts(records.filter(F.col("error").isNull()), ["file"], "first_line",
+                                      "record_bytes", n_chunks))
     first = recs.groupBy("file", "chunk_id").agg(F.min("_rank").alias("_r0"))
     ranked = recs.join(first, ["file", "chunk_id"]).withColumn("_r", F.col("_rank") - F.col("_r0"))
+    # An aligner reads each chunk as one file.
     write_text(record_lines(ranked, "_r", ["file", "chunk_id"]), os.path.join(path, "chunks"),
-               ["file", "chunk_id"], "line_no")
+               ["file", "chunk_id"], "line_no", one_file_per_part=True)
     return recs.select("file", "first_line", "chunk_id", "name")
 
 
