@@ -14,8 +14,9 @@ exceeds ``k``. Chains are read back from unused anchors by descending ``f``
 then ascending index; a walk that meets a used anchor stops before it and
 subtracts that anchor's ``f`` from the score.
 
-The recurrence is sequential inside a group, so the kernel runs it for all
-groups of a batch at once: groups are ordered by size and step ``t`` updates
+The recurrence is sequential inside a group, so the kernel first splits
+groups at x jumps over ``max_gap`` (no link can cross one), then runs it for
+all runs of a batch at once: groups are ordered by size and step ``t`` updates
 the ``t``-th anchor of every group still that long, with the lookback as a
 second vector dimension.
 """
@@ -111,6 +112,10 @@ def chain_groups(row, tid, shard, strand, x, y, k=15, max_gap=5000, lookback=50,
     row, tid, shard, strand, x, y = (a[o] for a in (row, tid, shard, strand, x, y))
     brk = np.ones(row.size, dtype=bool)
     brk[1:] = (row[1:] != row[:-1]) | (tid[1:] != tid[:-1]) | (strand[1:] != strand[:-1])
+    # No link spans a jump in x larger than max_gap (every earlier anchor is
+    # farther than that), so such jumps split a group into independent runs.
+    # This bounds the sequential part of the recurrence by the longest run.
+    brk[1:] |= (x[1:] - x[:-1]) > max_gap
     gstart = np.nonzero(brk)[0]
     glen = np.diff(np.append(gstart, row.size))
     # Groups smaller than min_anchors can never yield a chain.

@@ -54,21 +54,56 @@ def kmer_hash_scalar(kmer: str) -> tuple[int, int] | None:
     return ((min(f, r) * HASH_MULT + HASH_ADD) & HASH_MASK, 1 if r < f else 0)
 
 
-def _kmer_codes(codes: np.ndarray, k: int):
-    """Forward code, reverse-complement code and validity of every k-mer start."""
-    m = codes.size - k + 1
+def _window_codes(codes: np.ndarray, k: int):
+    """Forward code, reverse-complement code and validity of every k-mer start.
+
+    Codes of length-L windows are built by doubling: the code of two adjacent
+    windows A then B is ``(A << 2|B|) | B`` and its reverse complement is
+    ``(rc(B) << 2|A|) | rc(A)``; k is assembled from its binary digits, so
+    the work is O(n log k) instead of O(n k).
+    """
+    n = codes.size
+    base_bad = codes > 3
+    base_f = (codes & np.int8(3)).astype(np.int64)
+    base_r = np.int64(3) - base_f
+    # Powers of two: windows of length 1, 2, 4, ... up to k.
+    levels = [(1, base_f, base_r, base_bad)]
+    length = 1
+    while length * 2 <= k:
+        _, f, r, bad = levels[-1]
+        m = f.size - length
+        levels.append((length * 2,
+                       (f[:m] << (2 * length)) | f[length:length + m],
+                       (r[length:length + m] << (2 * length)) | r[:m],
+                       bad[:m] | bad[length:length + m]))
+        length *= 2
+    m = n - k + 1
     f = np.zeros(m, dtype=np.int64)
     r = np.zeros(m, dtype=np.int64)
     bad = np.zeros(m, dtype=bool)
-    for j in range(k):
-        c = codes[j:j + m]
-        bad |= c > 3
-        cj = c.astype(np.int64) & 3
-        f = (f << 2) | cj
-        r |= (3 - cj) << (2 * j)
+    off = 0
+    for size, lf, lr, lb in reversed(levels):
+        if off + size > k:
+            continue
+        f = (f << (2 * size)) | lf[off:off + m]
+        r = r | (lr[off:off + m] << (2 * off))
+        bad |= lb[off:off + m]
+        off += size
     return f, r, ~bad
 
 
+def _sliding(a: np.ndarray, w: int, op, size: int) -> np.ndarray:
+    """``op`` (np.minimum or np.maximum) over windows ``a[i:i+w]`` for the
+    first ``size`` starts, by doubling with one overlapping final step."""
+    cur, length = a, 1
+    while length * 2 <= w:
+        cur = op(cur[:-length], cur[length:]) if cur.size > length else cur[:0]
+        length *= 2
+    if length == w:
+        return cur[:size].copy()
+    return op(cur[:size], cur[w - length:w - length + size])
+
+
 def minimizers_of_pieces(buf: np.ndarray, seg_start: np.ndarray, seg_len: np.ndarray,
                          own_lo: np.ndarray, own_hi: np.ndarray, k: int, w: int):
     """Minimizers of many sequence pieces laid end to end in ``buf``.
@@ -84,7 +119,7 @@ def minimizers_of_pieces(buf: np.ndarray, seg_start: np.ndarray, seg_len: np.nda
         return empty
     codes = _CODE[buf]
     seg = np.repeat(np.arange(seg_start.size, dtype=np.int64), seg_len)
-    f, r, valid = _kmer_codes(codes, k)
+    f, r, valid = _window_codes(codes, k)
     m = f.size
     # A k-mer must lie inside one piece.
     valid &= seg[:m] == seg[k - 1:k - 1 + m]
@@ -93,18 +128,14 @@ def minimizers_of_pieces(buf: np.ndarray, seg_start: np.ndarray, seg_len: np.nda
     nwin = m - w + 1
     if nwin <= 0:
         return empty
-    wm = h[:nwin].copy()
-    for j in range(1, w):
-        np.minimum(wm, h[j:j + nwin], out=wm)
+    wm = _sliding(h, w, np.minimum, nwin)
     # A window counts only when all its k-mers lie inside one piece and it has a hash.
     last_letter = np.arange(nwin, dtype=np.int64) + (w - 1) + (k - 1)
     win_ok = (seg[:nwin] == seg[last_letter]) & (wm < _NO_HASH)
     wm = np.where(win_ok, wm, -1)
     # Largest window minimum among the windows containing each k-mer start.
     padded = np.concatenate([np.full(w - 1, -1, np.int64), wm, np.full(w - 1, -1, np.int64)])
-    best = padded[w - 1:w - 1 + m].copy()
-    for j in range(1, w):
-        np.maximum(best, padded[w - 1 - j:w - 1 - j + m], out=best)
+    best = _sliding(padded, w, np.maximum, m)
     keep = valid & (h == best)
     idx = np.nonzero(keep)[0]
     piece = seg[idx]
