@@ -82,50 +82,84 @@ _CHAIN_ARROW = pa.schema([pa.field(f.name, {
     T.BooleanType: pa.bool_()}[type(f.dataType)]) for f in _CHAIN_SCHEMA.fields])
 
 
-def _chain_batches(k: int, params: dict, scope: str | None):
+def _chain_table(t: pa.Table, k: int, params: dict, scope: str | None):
+    """Chains of the whole queries in ``t`` (rows of one query contiguous)."""
+    qf = t.column("query_file").to_numpy(zero_copy_only=False)
+    ql = t.column("query_line").to_numpy(zero_copy_only=False).astype(np.int64)
+    n = ql.size
+    starts = np.ones(n, dtype=bool)
+    starts[1:] = (ql[1:] != ql[:-1]) | (qf[1:] != qf[:-1])
+    gid = np.cumsum(starts) - 1
+    first = np.nonzero(starts)[0]
+
+    def col(name):
+        return t.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    ch = chain_groups(gid, col("tid"), col("shard_id"), col("strand"), col("x"), col("y"),
+                      k=k, **params)
+    row = ch["row"]
+    if row.size == 0:
+        return None
+    src = first[row]
+    qlen = col("query_len")[src]
+    minus = ch["strand"] == 1
+    a, e = ch["y0"], ch["y1"] + k
+    qs = np.where(minus, qlen - e, a)
+    qe = np.where(minus, qlen - a, e)
+    ts, te = ch["x0"], ch["x1"] + k
+    if scope is None:
+        is_p = np.zeros(row.size, dtype=bool)
+        mapq = np.zeros(row.size, dtype=np.int64)
+        s2 = np.full(row.size, -1, dtype=np.int64)
+    else:
+        group = row if scope == "global" else row * (1 << 31) + ch["shard"]
+        is_p, mapq, s2 = select_primary(group, ch["score"], ch["tid"], ch["strand"],
+                                        ts, qs, te, qe, ch["n_anchors"])
+    take = pa.array(src)
+    cols = [
+        t.column("query_file").take(take).combine_chunks(),
+        t.column("query_line").take(take).combine_chunks(),
+        pa.array(qlen), pa.array(ch["tid"]), pa.array(ch["shard"].astype(np.int32)),
+        pa.array(np.where(minus, "-", "+")),
+        pa.array(qs), pa.array(qe), pa.array(ts), pa.array(te),
+        pa.array(ch["n_match"]), pa.array(np.maximum(te - ts, qe - qs)),
+        pa.array(ch["n_anchors"].astype(np.int32)), pa.array(ch["score"]),
+        pa.array(is_p) if scope else pa.nulls(row.size, pa.bool_()),
+        pa.array(mapq.astype(np.int32)) if scope else pa.nulls(row.size, pa.int32()),
+        pa.array(s2, mask=s2 < 0) if scope else pa.nulls(row.size, pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(cols, schema=_CHAIN_ARROW)
+
+
+def _chain_stream(k: int, params: dict, scope: str | None, min_rows: int = 1 << 16):
+    """Consume anchor batches sorted by query; a query split across batches
+    is carried into the next one, so every query is chained whole."""
     def run(batches):
+        pending = []
+        size = 0
         for b in batches:
             if b.num_rows == 0:
                 continue
-            lst = b.column("anchors")
-            parent = pc.list_parent_indices(lst).to_numpy()
-            flat = lst.flatten()
-
-            def field(name):
-                return flat.field(name).to_numpy(zero_copy_only=False).astype(np.int64)
-
-            tid, shard, strand, x, y = (field(n) for n in ("tid", "shard_id", "strand", "x", "y"))
-            ch = chain_groups(parent.astype(np.int64), tid, shard, strand, x, y, k=k, **params)
-            row = ch["row"]
-            if row.size == 0:
+            pending.append(b)
+            size += b.num_rows
+            if size < min_rows:
                 continue
-            qlen = b.column("query_len").to_numpy(zero_copy_only=False).astype(np.int64)[row]
-            minus = ch["strand"] == 1
-            a, e = ch["y0"], ch["y1"] + k
-            qs = np.where(minus, qlen - e, a)
-            qe = np.where(minus, qlen - a, e)
-            ts, te = ch["x0"], ch["x1"] + k
-            if scope is None:
-                is_p = np.zeros(row.size, dtype=bool)
-                mapq = np.zeros(row.size, dtype=np.int64)
-                s2 = np.full(row.size, -1, dtype=np.int64)
-            else:
-                group = row if scope == "global" else row * (1 << 31) + ch["shard"]
-                is_p, mapq, s2 = select_primary(group, ch["score"], ch["tid"], ch["strand"],
-                                                ts, qs, te, qe, ch["n_anchors"])
-            take = pa.array(row)
-            cols = [
-                b.column("query_file").take(take), b.column("query_line").take(take),
-                pa.array(qlen), pa.array(ch["tid"]), pa.array(ch["shard"].astype(np.int32)),
-                pa.array(np.where(minus, "-", "+")),
-                pa.array(qs), pa.array(qe), pa.array(ts), pa.array(te),
-                pa.array(ch["n_match"]), pa.array(np.maximum(te - ts, qe - qs)),
-                pa.array(ch["n_anchors"].astype(np.int32)), pa.array(ch["score"]),
-                pa.array(is_p) if scope else pa.nulls(row.size, pa.bool_()),
-                pa.array(mapq.astype(np.int32)) if scope else pa.nulls(row.size, pa.int32()),
-                pa.array(s2, mask=s2 < 0) if scope else pa.nulls(row.size, pa.int64()),
-            ]
-            yield pa.RecordBatch.from_arrays(cols, schema=_CHAIN_ARROW)
+            t = pa.Table.from_batches(pending)
+            qf, ql = t.column("query_file"), t.column("query_line")
+            last_f, last_l = qf[t.num_rows - 1], ql[t.num_rows - 1]
+            tail = pc.and_(pc.equal(qf, last_f), pc.equal(ql, last_l))
+            cut = t.num_rows - int(pc.sum(tail).as_py())
+            if cut == 0:
+                continue
+            out = _chain_table(t.slice(0, cut), k, params, scope)
+            if out is not None:
+                yield out
+            rest = t.slice(cut)
+            pending, size = rest.to_batches(), rest.num_rows
+        if pending:
+            out = _chain_table(pa.Table.from_batches(pending), k, params, scope)
+            if out is not None:
+                yield out
     return run
 
 
@@ -133,16 +167,19 @@ def chain_and_select(anchors: DataFrame, k: int = K, scope: str | None = "global
                      **params) -> DataFrame:
     """Chains of anchors per (query, target, strand), with primaries per query
     (``scope='global'``) or per (query, shard) (``scope='shard'``); ``scope=None``
-    returns bare chains."""
+    returns bare chains.
+
+    Anchors are hash-partitioned by query and sorted within partitions, then
+    streamed to the kernel as flat Arrow batches; a query's anchors stay in one
+    task but are never packed into one row, and the sort spills as needed.
+    """
     p = {**CHAIN_DEFAULTS, **params}
-    grouped = (anchors
-               .select("query_file", "query_line", "query_len",
-                       F.struct("tid", "shard_id",
-                                F.when(F.col("strand") == "+", 0).otherwise(1).alias("strand"),
-                                "x", "y").alias("a"))
-               .groupBy("query_file", "query_line", "query_len")
-               .agg(F.collect_list("a").alias("anchors")))
-    return grouped.mapInArrow(_chain_batches(k, p, scope), _CHAIN_SCHEMA)
+    flat = (anchors
+            .select("query_file", "query_line", "query_len", "tid", "shard_id",
+                    F.when(F.col("strand") == "+", 0).otherwise(1).alias("strand"), "x", "y")
+            .repartition("query_file", "query_line")
+            .sortWithinPartitions("query_file", "query_line"))
+    return flat.mapInArrow(_chain_stream(k, p, scope), _CHAIN_SCHEMA)
 
 
 def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame) -> DataFrame:

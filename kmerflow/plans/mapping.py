@@ -171,7 +171,8 @@ def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
     return out.select(*mp.HIT_COLUMNS, "chunk_id")
 
 
-def unmapped_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unmapped_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reads without any hit, with the reason and their record fields."""
     tg, clean, anchors = _anchors(spark, tables_dir)
     hits = mp.name_hits(mp.chain_and_select(anchors, K, "global"), tg, clean)
     key = ["file", "first_line"]
@@ -187,8 +188,13 @@ def unmapped_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "format", "description", "seq", "quality"))
 
 
+def unmapped_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean reads that got no hit: short, no seed in the index, or no chain."""
+    return unmapped_records(spark, tables_dir).select("file", "first_line", "name", "seq_len", "reason")
+
+
 def write_unmapped_reads(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    un = materialize(unmapped_reads(spark, tables_dir))
+    un = materialize(unmapped_records(spark, tables_dir))
     ranked = rank_in_order(un, ["file"], "first_line", "_r")
     lines = materialize(record_lines(ranked, "_r", ["file"]))
     path = dest or job_dir(spark, "write_unmapped_reads")

@@ -108,3 +108,28 @@ def test_two_identical_targets_give_one_primary_and_one_secondary():
                                    np.array([0, 0]), np.array([170, 170]), np.array([65, 65]),
                                    np.array([4, 4]))
     assert is_p.tolist() == [True, True] and mapq.tolist() == [60, 60]
+
+
+def test_chain_stream_carries_queries_across_batches():
+    import pyarrow as pa
+
+    from kmerflow.operators.mapping import CHAIN_DEFAULTS, _chain_stream
+
+    rng = random.Random(5)
+    rows = []
+    for q in range(40):
+        base = rng.randint(0, 10000)
+        for t in range(rng.randint(0, 30)):
+            rows.append(("f", q, 200, q % 3, 0, q % 2, base + 7 * t + rng.randint(0, 2), 5 * t))
+    names = ["query_file", "query_line", "query_len", "tid", "shard_id", "strand", "x", "y"]
+    table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)})
+
+    def run(batch_rows, min_rows):
+        fn = _chain_stream(15, CHAIN_DEFAULTS, "global", min_rows=min_rows)
+        out = list(fn(iter(table.to_batches(max_chunksize=batch_rows))))
+        return sorted(tuple(r.values()) for b in out for r in b.to_pylist())
+
+    whole = run(len(rows), 1 << 20)
+    assert whole
+    for size, min_rows in [(1, 1), (7, 5), (33, 40), (100, 1)]:
+        assert run(size, min_rows) == whole
