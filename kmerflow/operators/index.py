@@ -17,6 +17,8 @@ from kmerflow.operators.sketch import minimizers
 from kmerflow.sources.fastx import fasta_records
 
 TID_SHIFT = 1 << 40
+# Positions per tile when spreading long assembly records over tasks.
+TILE = 1 << 20
 
 
 def targets(genome_lines: DataFrame, shard_files: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def target_catalog(tg: DataFrame) -> DataFrame:
 def build_index(tg: DataFrame, k: int = K, w: int = W) -> DataFrame:
     """Minimizer rows of every target that belongs to a shard (no repeat filter)."""
     mz = minimizers(tg.filter(F.col("shard_id").isNotNull()),
-                    ["target_file", "target_line", "shard_id", "tid"], k=k, w=w)
+                    ["target_file", "target_line", "shard_id", "tid"], k=k, w=w, tile_rows=TILE)
     return mz.select("shard_id", "hash", "target_file", "target_line", "pos", "rev", "tid")
 
 

@@ -14,13 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from kmerflow.config import K, W
-from kmerflow.functions.kmers import check_params, minimizers_of_strings
+from kmerflow.functions.kmers import (check_params, cut_tiles, minimizers_of_strings,
+                                      minimizers_of_tiles)
 
 
 def minimizers(df: DataFrame, key_cols: list[str], seq_col: str = "seq", k: int = K,
-               w: int = W, len_col: str = "seq_len") -> DataFrame:
-    """One row per kept (sequence, pos): the key columns, length, pos, hash, rev."""
+               w: int = W, len_col: str = "seq_len", tile_rows: int | None = None) -> DataFrame:
+    """One row per kept (sequence, pos): the key columns, length, pos, hash, rev.
+
+    With ``tile_rows`` set, sequences are first cut into tiles of that many
+    positions (plus context) as rows and the tiles are shuffled, so one long
+    sequence (a chromosome) is spread over many tasks.
+    """
     check_params(k, w)
+    if tile_rows:
+        return _tiled_minimizers(df, key_cols, seq_col, k, w, len_col, tile_rows)
     src = df.select(*key_cols, seq_col)
     fields = [f for f in src.schema.fields if f.name in key_cols]
     schema = T.StructType(fields + [
@@ -57,3 +65,49 @@ def _arrow_type(t):
     if isinstance(t, T.IntegerType):
         return pa.int32()
     raise TypeError(f"unsupported key type {t}")
+
+
+def _tiled_minimizers(df, key_cols, seq_col, k, w, len_col, tile):
+    src = df.select(*key_cols, seq_col)
+    keys = [f for f in src.schema.fields if f.name in key_cols]
+    tile_schema = T.StructType(keys + [
+        T.StructField(len_col, T.LongType(), False), T.StructField("_lo", T.LongType(), False),
+        T.StructField("_piece", T.StringType(), False), T.StructField("_olo", T.LongType(), False),
+        T.StructField("_ohi", T.LongType(), False)])
+    tile_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in tile_schema.fields])
+    names = list(key_cols)
+
+    def cut(batches):
+        for b in batches:
+            seqs = b.column(seq_col).to_pylist()
+            tiles = cut_tiles(seqs, k, w, tile)
+            if not tiles:
+                continue
+            idx = pa.array([t[0] for t in tiles], pa.int64())
+            cols = [b.column(c).take(idx) for c in names]
+            cols += [pa.array([len(seqs[t[0]]) for t in tiles], pa.int64()),
+                     pa.array([t[1] for t in tiles], pa.int64()), pa.array([t[2] for t in tiles]),
+                     pa.array([t[3] for t in tiles], pa.int64()), pa.array([t[4] for t in tiles], pa.int64())]
+            yield pa.RecordBatch.from_arrays(cols, schema=tile_arrow)
+
+    out_schema = T.StructType(keys + [
+        T.StructField(len_col, T.LongType(), False), T.StructField("pos", T.LongType(), False),
+        T.StructField("hash", T.LongType(), False), T.StructField("rev", T.IntegerType(), False)])
+    out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
+
+    def run(batches):
+        for b in batches:
+            pieces = b.column("_piece").to_pylist()
+            olo = b.column("_olo").to_numpy().astype(np.int64)
+            ohi = b.column("_ohi").to_numpy().astype(np.int64)
+            lo = b.column("_lo").to_numpy().astype(np.int64)
+            for ti, off, h, rv in minimizers_of_tiles(pieces, olo, ohi, k, w):
+                if ti.size == 0:
+                    continue
+                take = pa.array(ti)
+                cols = [b.column(c).take(take) for c in names + [len_col]]
+                cols += [pa.array(lo[ti] + off), pa.array(h), pa.array(rv.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(cols, schema=out_arrow)
+
+    tiles = src.mapInArrow(cut, tile_schema).repartition(*key_cols, "_lo")
+    return tiles.mapInArrow(run, out_schema)

@@ -110,3 +110,16 @@ def test_paf_parse_edge_cases(spark):
     assert (got[0]["is_primary"], got[0]["n_anchors"], got[0]["score"], got[0]["tags"]) == (True, 4, 54, [])
     assert (got[4]["is_primary"], got[4]["score"], got[4]["second_score"], got[4]["tags"]) == (
         False, 9, None, ["dv:f:0.1", "zz:Z:a"])
+
+
+def test_tiled_minimizers_match_untiled(spark):
+    from kmerflow.operators.sketch import minimizers
+    rng = random.Random(9)
+    rows = [(f"t{i}", "".join(rng.choice("ACGTN" if i % 3 else "ACGT") for _ in range(rng.randint(0, 900))))
+            for i in range(12)]
+    df = spark.createDataFrame(rows, "name string, seq string")
+    cols = ["name", "seq_len", "pos", "hash", "rev"]
+    whole = sorted(tuple(r) for r in minimizers(df, ["name"]).select(*cols).collect())
+    for tile in (1, 37, 250):
+        tiled = minimizers(df, ["name"], tile_rows=tile).select(*cols).collect()
+        assert sorted(tuple(r) for r in tiled) == whole
