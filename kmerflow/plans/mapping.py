@@ -151,9 +151,13 @@ def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
     unit with per-shard scope, write one PAF output and a per-unit log."""
     path = dest or job_dir(spark, "map_run_sharded")
     records, _ = query_records(spark, tables_dir)
+    # Parse once: the quarantine, the chunking and the mapping all read these.
+    # Raw lines are kept only where the quarantine needs them.
+    records = materialize(records.withColumn(
+        "raw_lines", F.when(F.col("error").isNotNull(), F.col("raw_lines"))))
     clean, bad = fastx.validate_records(records, "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    chunked = balanced_parts(clean, ["file"], "first_line", "record_bytes", n_chunks)
+    chunked = materialize(balanced_parts(clean, ["file"], "first_line", "record_bytes", n_chunks))
     chunk_of = chunked.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
                               "chunk_id")
     tg, _, idx = assembly(spark, tables_dir, "shard")
