@@ -90,6 +90,22 @@ def load_index(spark: SparkSession, dest: str, k: int = K, w: int = W, max_occ:
             spark.read.parquet(os.path.join(dest, "catalog")))
 
 
+def indexed_assembly(spark: SparkSession, dest: str, k: int = K, w: int = W, max_occ: int = MAX_OCC):
+    """``(targets, index)`` of a written index, ready for mapping.
+
+    Refuses an index built with other settings, and derives the compact
+    target id from the stored catalog the same way building does.
+    """
+    index, catalog = load_index(spark, dest, k, w, max_occ)
+    files = catalog.select("target_file").distinct()
+    files = files.withColumn("_fidx", F.row_number().over(Window.orderBy("target_file")) - 1)
+    tid = (F.col("_fidx") * F.lit(ix.TID_SHIFT) + F.col("target_line")).alias("tid")
+    targets = catalog.join(files, "target_file").select(
+        "target_file", "target_line", "target_name", "target_len", "shard_id", tid)
+    idx = index.join(files, "target_file").select(*INDEX_COLUMNS, tid)
+    return targets, idx
+
+
 def index_genome(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     path = dest or job_dir(spark, "index_genome")
     return write_index(spark, table(spark, tables_dir, "genome_lines"),

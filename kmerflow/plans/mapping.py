@@ -113,9 +113,14 @@ def write_paf(spark: SparkSession, tables_dir: str, dest: str | None = None,
     return rows
 
 
-def _map_and_write(spark, tables_dir, clean, dest, name):
-    """Map clean reads, write hits as a table and as PAF text."""
-    tg, _, idx = assembly(spark, tables_dir)
+def _map_and_write(spark, tables_dir, clean, dest, name, index_dir=None):
+    """Map clean reads, write hits as a table and as PAF text. With
+    ``index_dir`` the index written by ``index_genome`` there is used."""
+    if index_dir:
+        from kmerflow.plans.assembly import indexed_assembly
+        tg, idx = indexed_assembly(spark, index_dir)
+    else:
+        tg, _, idx = assembly(spark, tables_dir)
     hits = mp.map_reads(clean, tg, idx)
     path = dest or job_dir(spark, name)
     hits.write.mode("errorifexists").partitionBy("query_file").parquet(os.path.join(path, "hits"))
@@ -124,24 +129,26 @@ def _map_and_write(spark, tables_dir, clean, dest, name):
     return written, path
 
 
-def map_fastq_files(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+def map_fastq_files(spark: SparkSession, tables_dir: str, dest: str | None = None,
+                    index_dir: str | None = None) -> DataFrame:
     """Validate delivered FASTQ files, map their clean reads, write hits and PAF."""
     path = dest or job_dir(spark, "map_fastq_files")
     records, _ = query_records(spark, tables_dir)
     fq = records.filter(F.col("format") == "fastq")
     clean, bad = fastx.validate_records(fq, "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    hits, _ = _map_and_write(spark, tables_dir, clean, path, "map_fastq_files")
+    hits, _ = _map_and_write(spark, tables_dir, clean, path, "map_fastq_files", index_dir)
     return hits
 
 
-def map_fasta_queries(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+def map_fasta_queries(spark: SparkSession, tables_dir: str, dest: str | None = None,
+                      index_dir: str | None = None) -> DataFrame:
     """Map the reads of delivered FASTA query files and write the hits."""
     path = dest or job_dir(spark, "map_fasta_queries")
     records, _ = query_records(spark, tables_dir)
     clean, bad = fastx.validate_records(records.filter(F.col("format") == "fasta"), "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    hits, _ = _map_and_write(spark, tables_dir, clean, path, "map_fasta_queries")
+    hits, _ = _map_and_write(spark, tables_dir, clean, path, "map_fasta_queries", index_dir)
     return hits
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import lines_df
@@ -123,3 +125,21 @@ def test_tiled_minimizers_match_untiled(spark):
     for tile in (1, 37, 250):
         tiled = minimizers(df, ["name"], tile_rows=tile).select(*cols).collect()
         assert sorted(tuple(r) for r in tiled) == whole
+
+
+def test_mapping_from_written_index(spark, data_dir, tmp_out):
+    import os
+
+    from kmerflow.plans import assembly, mapping
+    d = os.path.join(data_dir, "sf0.001")
+    index_dir = os.path.join(tmp_out, "index")
+    assembly.index_genome(spark, d, dest=index_dir)
+    from_disk = mapping.map_fastq_files(spark, d, dest=os.path.join(tmp_out, "a"), index_dir=index_dir)
+    built = mapping.map_fastq_files(spark, d, dest=os.path.join(tmp_out, "b"))
+    assert from_disk.count() > 0
+    assert from_disk.exceptAll(built).count() == 0 and built.exceptAll(from_disk).count() == 0
+    bad = os.path.join(tmp_out, "other")
+    assembly.write_index(spark, assembly.table(spark, d, "genome_lines"),
+                         assembly.table(spark, d, "shard_files"), bad, max_occ=50)
+    with pytest.raises(ValueError):
+        assembly.indexed_assembly(spark, bad)
