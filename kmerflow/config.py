@@ -43,10 +43,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "kmerflow", name, uuid.uuid4().hex)
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder, so a
     result that is written and also returned is computed once."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kmerflow.config import K, W, table
-from kmerflow.functions.text import file_format
 from kmerflow.operators import coverage as cv
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.index import target_catalog
@@ -119,10 +118,6 @@ def sampled_mapping_rate(spark: SparkSession, tables_dir: str, p: float = 0.01,
                         F.when(F.col("n_sampled") > 0, F.col("n_mapped") / F.col("n_sampled"))))
 
 
-def accepted(col):
-    return file_format(col).isNotNull()
-
-
 def _file_containment_sql() -> str:
     from kmerflow.plans.assembly import FILTER_REPEATS_SQL
     from kmerflow.plans.mapping import READ_MINIMIZERS_SQL
