@@ -8,7 +8,9 @@ The join is an equi-join on hash. The repeat filter caps every hash at
 index rows; a hash that is frequent among the queries is spread by adaptive
 skew-join splitting. Anchors are then grouped per query (a query's anchors
 are bounded by its minimizers times ``max_occ``), and one Arrow task runs
-chaining and primary selection for many queries at once.
+chaining and primary selection for many queries at once. When the number of
+query files is within a fixed bound, a broadcast (file, id) table turns the
+query key into one long for both shuffles.
 """
 
 from __future__ import annotations
@@ -35,22 +37,57 @@ HIT_COLUMNS = ["query_file", "query_line", "query_name", "query_len", "query_sta
                "n_anchors", "score", "second_score", "shard_id"]
 
 
-def query_minimizers(clean: DataFrame, k: int = K, w: int = 10) -> DataFrame:
-    """Minimizers of clean query records keyed by (query_file, query_line)."""
+# Query files get a dense id when their number is within this bound; the
+# (file, id) table is then broadcast and one long replaces the file name in
+# the seed join and chaining shuffles.
+MAX_BROADCAST_FILES = 1 << 18
+_FID_SHIFT = 1 << 40
+
+
+def file_ids(files: DataFrame):
+    """``(file, _fid)`` dense ids of the distinct files in ``files``, or None
+    when there are more than ``MAX_BROADCAST_FILES`` (the string key is kept).
+
+    The distinct names are a bounded, size-checked list, numbered once and
+    returned as a small local table for broadcasting.
+    """
+    names = [r[0] for r in files.select("file").distinct().limit(MAX_BROADCAST_FILES + 1).collect()]
+    if len(names) > MAX_BROADCAST_FILES:
+        return None
+    rows = [(name, i) for i, name in enumerate(sorted(names))]
+    return files.sparkSession.createDataFrame(rows, "file string, _fid long")
+
+
+def _query_key(df: DataFrame) -> list[str]:
+    return ["qid"] if "qid" in df.columns else QUERY_KEY
+
+
+def _with_qid(clean: DataFrame, files: DataFrame) -> DataFrame:
+    return clean.join(F.broadcast(files), "file").withColumn(
+        "qid", F.col("_fid") * F.lit(_FID_SHIFT) + F.col("first_line"))
+
+
+def query_minimizers(clean: DataFrame, k: int = K, w: int = 10, files: DataFrame | None = None) -> DataFrame:
+    """Minimizers of clean query records keyed by (query_file, query_line),
+    or by a compact ``qid`` when a file-id table is given."""
     from kmerflow.operators.sketch import minimizers
+    if files is not None:
+        return minimizers(_with_qid(clean, files).select("qid", "seq"), ["qid"], k=k, w=w,
+                          len_col="query_len")
     q = clean.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"), "seq")
     return minimizers(q, QUERY_KEY, k=k, w=w, len_col="query_len")
 
 
 def seed_anchors(qmin: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
     """Pairs of a query minimizer and an index row with equal hash."""
-    q = qmin.select("query_file", "query_line", "query_len", "hash",
+    key = _query_key(qmin)
+    q = qmin.select(*key, "query_len", "hash",
                     F.col("pos").alias("_qpos"), F.col("rev").alias("_qrev"))
     t = index.select("hash", "shard_id", "target_file", "target_line", "tid",
                      F.col("pos").alias("x"), F.col("rev").alias("_trev"))
     plus = F.col("_qrev") == F.col("_trev")
     return (q.join(t, "hash")
-            .select("query_file", "query_line", "query_len", "shard_id", "target_file",
+            .select(*key, "query_len", "shard_id", "target_file",
                     "target_line", "tid",
                     F.when(plus, F.lit("+")).otherwise(F.lit("-")).alias("strand"),
                     "x",
@@ -58,9 +95,7 @@ def seed_anchors(qmin: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
                     .otherwise(F.col("query_len") - F.col("_qpos") - k).alias("y")))
 
 
-_CHAIN_SCHEMA = T.StructType([
-    T.StructField("query_file", T.StringType()),
-    T.StructField("query_line", T.LongType()),
+_CHAIN_REST = T.StructType([
     T.StructField("query_len", T.LongType()),
     T.StructField("tid", T.LongType()),
     T.StructField("shard_id", T.IntegerType()),
@@ -77,18 +112,24 @@ _CHAIN_SCHEMA = T.StructType([
     T.StructField("mapq", T.IntegerType()),
     T.StructField("second_score", T.LongType()),
 ])
-_CHAIN_ARROW = pa.schema([pa.field(f.name, {
-    T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
-    T.BooleanType: pa.bool_()}[type(f.dataType)]) for f in _CHAIN_SCHEMA.fields])
+_ARROW_TYPES = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
+                T.BooleanType: pa.bool_()}
 
 
-def _chain_table(t: pa.Table, k: int, params: dict, scope: str | None):
+def _chain_schema(key_fields: list) -> tuple[T.StructType, pa.Schema]:
+    schema = T.StructType(list(key_fields) + list(_CHAIN_REST.fields))
+    return schema, pa.schema([pa.field(f.name, _ARROW_TYPES[type(f.dataType)]) for f in schema.fields])
+
+
+def _chain_table(t: pa.Table, key: list[str], arrow_schema: pa.Schema, k: int, params: dict,
+                 scope: str | None):
     """Chains of the whole queries in ``t`` (rows of one query contiguous)."""
-    qf = t.column("query_file").to_numpy(zero_copy_only=False)
-    ql = t.column("query_line").to_numpy(zero_copy_only=False).astype(np.int64)
-    n = ql.size
-    starts = np.ones(n, dtype=bool)
-    starts[1:] = (ql[1:] != ql[:-1]) | (qf[1:] != qf[:-1])
+    n = t.num_rows
+    starts = np.zeros(n, dtype=bool)
+    starts[:1] = True
+    for c in key:
+        v = t.column(c).to_numpy(zero_copy_only=False)
+        starts[1:] |= v[1:] != v[:-1]
     gid = np.cumsum(starts) - 1
     first = np.nonzero(starts)[0]
 
@@ -116,9 +157,7 @@ def _chain_table(t: pa.Table, k: int, params: dict, scope: str | None):
         is_p, mapq, s2 = select_primary(group, ch["score"], ch["tid"], ch["strand"],
                                         ts, qs, te, qe, ch["n_anchors"])
     take = pa.array(src)
-    cols = [
-        t.column("query_file").take(take).combine_chunks(),
-        t.column("query_line").take(take).combine_chunks(),
+    cols = [t.column(c).take(take).combine_chunks() for c in key] + [
         pa.array(qlen), pa.array(ch["tid"]), pa.array(ch["shard"].astype(np.int32)),
         pa.array(np.where(minus, "-", "+")),
         pa.array(qs), pa.array(qe), pa.array(ts), pa.array(te),
@@ -128,12 +167,17 @@ def _chain_table(t: pa.Table, k: int, params: dict, scope: str | None):
         pa.array(mapq.astype(np.int32)) if scope else pa.nulls(row.size, pa.int32()),
         pa.array(s2, mask=s2 < 0) if scope else pa.nulls(row.size, pa.int64()),
     ]
-    return pa.RecordBatch.from_arrays(cols, schema=_CHAIN_ARROW)
+    return pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
 
-def _chain_stream(k: int, params: dict, scope: str | None, min_rows: int = 1 << 16):
+def _chain_stream(k: int, params: dict, scope: str | None, key: list[str] = QUERY_KEY,
+                  arrow_schema: pa.Schema | None = None, min_rows: int = 1 << 16):
     """Consume anchor batches sorted by query; a query split across batches
     is carried into the next one, so every query is chained whole."""
+    if arrow_schema is None:
+        arrow_schema = _chain_schema([T.StructField("query_file", T.StringType()),
+                                      T.StructField("query_line", T.LongType())])[1]
+
     def run(batches):
         pending = []
         size = 0
@@ -145,19 +189,21 @@ def _chain_stream(k: int, params: dict, scope: str | None, min_rows: int = 1 <<
             if size < min_rows:
                 continue
             t = pa.Table.from_batches(pending)
-            qf, ql = t.column("query_file"), t.column("query_line")
-            last_f, last_l = qf[t.num_rows - 1], ql[t.num_rows - 1]
-            tail = pc.and_(pc.equal(qf, last_f), pc.equal(ql, last_l))
+            tail = None
+            for c in key:
+                v = t.column(c)
+                eq = pc.equal(v, v[t.num_rows - 1])
+                tail = eq if tail is None else pc.and_(tail, eq)
             cut = t.num_rows - int(pc.sum(tail).as_py())
             if cut == 0:
                 continue
-            out = _chain_table(t.slice(0, cut), k, params, scope)
+            out = _chain_table(t.slice(0, cut), key, arrow_schema, k, params, scope)
             if out is not None:
                 yield out
             rest = t.slice(cut)
             pending, size = rest.to_batches(), rest.num_rows
         if pending:
-            out = _chain_table(pa.Table.from_batches(pending), k, params, scope)
+            out = _chain_table(pa.Table.from_batches(pending), key, arrow_schema, k, params, scope)
             if out is not None:
                 yield out
     return run
@@ -174,26 +220,35 @@ def chain_and_select(anchors: DataFrame, k: int = K, scope: str | None = "global
     task but are never packed into one row, and the sort spills as needed.
     """
     p = {**CHAIN_DEFAULTS, **params}
+    key = _query_key(anchors)
     flat = (anchors
-            .select("query_file", "query_line", "query_len", "tid", "shard_id",
+            .select(*key, "query_len", "tid", "shard_id",
                     F.when(F.col("strand") == "+", 0).otherwise(1).alias("strand"), "x", "y")
-            .repartition("query_file", "query_line")
-            .sortWithinPartitions("query_file", "query_line"))
-    return flat.mapInArrow(_chain_stream(k, p, scope), _CHAIN_SCHEMA)
+            .repartition(*key)
+            .sortWithinPartitions(*key))
+    schema, arrow_schema = _chain_schema([flat.schema[c] for c in key])
+    return flat.mapInArrow(_chain_stream(k, p, scope, key, arrow_schema), schema)
 
 
-def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame) -> DataFrame:
+def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame,
+              files: DataFrame | None = None) -> DataFrame:
     """Attach target and query keys, names (cut at whitespace) and lengths."""
     tg = catalog_tid.select("tid", "target_file", "target_line",
                             cut_name(F.col("target_name")).alias("target_name"), "target_len")
+    if "qid" in chains.columns:
+        qn = _with_qid(clean, files).select(
+            "qid", F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
+            cut_name(F.col("name")).alias("query_name"))
+        return chains.join(tg, "tid").join(qn, "qid").select(*HIT_COLUMNS)
     qn = clean.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
                       cut_name(F.col("name")).alias("query_name"))
     return chains.join(tg, "tid").join(qn, QUERY_KEY).select(*HIT_COLUMNS)
 
 
 def map_reads(clean: DataFrame, tg: DataFrame, index: DataFrame, k: int = K, w: int = 10,
-              scope: str = "global", **params) -> DataFrame:
-    """Typed hits of clean query records against a filtered index."""
-    anchors = seed_anchors(query_minimizers(clean, k, w), index, k)
+              scope: str = "global", files: DataFrame | None = None, **params) -> DataFrame:
+    """Typed hits of clean query records against a filtered index. With a
+    file-id table (see ``file_ids``) queries travel as one long id."""
+    anchors = seed_anchors(query_minimizers(clean, k, w, files), index, k)
     chains = chain_and_select(anchors, k, scope, **params)
-    return name_hits(chains, tg, clean)
+    return name_hits(chains, tg, clean, files)
