@@ -1,12 +1,14 @@
-"""Families of targets linked through shared minimizer hashes.
+"""Connected components, and families of targets linked through shared minimizer hashes.
+
+Components come from alternating star steps over the edges: every vertex
+hands the smallest vertex it knows to its larger neighbours, then to its
+smaller ones. Paths shorten by a factor in each round, so the rounds grow
+with the logarithm of the longest path; they end when the edges stay the same.
 
 Two targets are linked when at least ``min_shared`` distinct hashes occur in
 both. Pairs are counted from the repeat-filtered index, where every hash has
 at most ``max_occ`` rows, so a hash contributes at most ``max_occ`` choose 2
 pairs and only hashes seen in two or more targets contribute at all.
-Families are connected components, found by iterated minimum-label
-propagation over the link edges; the label table is checkpointed to the
-shared folder every few rounds so lineage stays short.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kmerflow.config import shared_dir
+from kmerflow.config import materialize
 
 
 def shared_hash_links(index: DataFrame, min_shared: int = 20) -> DataFrame:
@@ -30,31 +32,33 @@ def shared_hash_links(index: DataFrame, min_shared: int = 20) -> DataFrame:
             .filter(F.col("n_shared") >= min_shared).select("src", "dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
-    """``(tid, component)`` for every vertex of ``edges``, component being
-    the smallest vertex id reachable from it."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                                 F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = (both.groupBy(F.col("src").alias("tid"))
-              .agg(F.least(F.col("src"), F.min("dst")).alias("component")))
-    for rnd in range(max_rounds):
-        nbr = (both.join(labels.withColumnRenamed("tid", "dst").withColumnRenamed("component", "_c"), "dst")
-               .groupBy(F.col("src").alias("tid")).agg(F.min("_c").alias("_m")))
-        new = (labels.join(nbr, "tid", "left")
-               .select("tid", F.least("component", F.coalesce("_m", "component")).alias("component")))
-        if rnd % checkpoint_every == checkpoint_every - 1:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "tid") \
-            .filter(F.col("component") != F.col("_old")).take(1)
-        labels = new
-        if not changed:
+def _linked_to_smallest(edges: DataFrame) -> DataFrame:
+    """One round over edges ``(v, u)`` with ``v > u``: both star steps."""
+    both = edges.unionByName(edges.select(F.col("u").alias("v"), F.col("v").alias("u")))
+    least = both.groupBy("v").agg(F.least("v", F.min("u")).alias("m"))
+    larger = (both.filter("u > v").join(least, "v")
+              .select(F.col("u").alias("v"), F.col("m").alias("u")).distinct())
+    least = larger.groupBy("v").agg(F.min("u").alias("m"))
+    smaller = larger.join(least, "v").filter("u <> m").select(F.col("u").alias("v"), F.col("m").alias("u"))
+    return smaller.unionByName(least.select("v", F.col("m").alias("u"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(tid, component)`` for every vertex of ``edges (src, dst)``, component
+    being the smallest vertex id reachable from it."""
+    links = materialize(edges.filter("src <> dst").select(
+        F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("u")).distinct())
+    state = None
+    while True:
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("v", "u")), F.sum("u")).first()
+        if seen == state:
             break
-    else:
-        raise RuntimeError("component labels did not settle")
-    return labels
+        state = seen
+        links = materialize(_linked_to_smallest(links))
+    alone = edges.filter("src = dst").select(F.col("src").alias("tid"), F.col("src").alias("component"))
+    return (links.select(F.col("v").alias("tid"), F.col("u").alias("component"))
+            .unionByName(links.select(F.col("u").alias("tid"), F.col("u").alias("component")))
+            .unionByName(alone).groupBy("tid").agg(F.min("component").alias("component")))
 
 
 def linked_families(index: DataFrame, min_shared: int = 20) -> DataFrame:
