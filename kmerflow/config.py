@@ -48,3 +48,11 @@ def materialize(df: DataFrame) -> DataFrame:
     result that is written and also returned is computed once."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new shared folder and read it again: a
+    lineage cut like ``materialize``, but compressed and read by column."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -46,6 +46,7 @@ def _linked_to_smallest(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(tid, component)`` for every vertex of ``edges (src, dst)``, component
     being the smallest vertex id reachable from it."""
+    edges = materialize(edges.select("src", "dst"))
     links = materialize(edges.filter("src <> dst").select(
         F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("u")).distinct())
     state = None
