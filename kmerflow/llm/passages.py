@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kmerflow.config import materialize
+from kmerflow.config import stored
 from kmerflow.llm.text_arrays import mixed, span_hashes, text_parts
 
 LENGTH = 200
@@ -168,11 +168,12 @@ def _spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
                     strict=True))
 
 
-def _cut_out(length: int):
+def _cut_out(length: int, text_col: str):
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            texts = batch.column(0).field(text_col)
             for i in range(batch.num_rows):
-                text, parts = batch.column(0)[i].as_py().encode(), batch.column(1)[i].values
+                text, parts = (texts[i].as_py() or "").encode(), batch.column(1)[i].values
                 start, windows = (parts.field(k).to_numpy() for k in ("start", "windows"))
                 yield pa.RecordBatch.from_arrays(
                     [parts.field("least"), parts.field("content"),
@@ -184,6 +185,9 @@ def _cut_out(length: int):
 def _compare(length: int):
     """Rows arrive sorted by hash; a hash cut by a batch's end waits for the next batch."""
     def settled(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Rows that share an id have each given the same string.
+        content = rows["content"].to_numpy()
+        rows = rows.filter(pa.array(np.append(True, content[1:] != content[:-1])))
         least = rows["least"].to_numpy()
         sizes = np.cumsum([len(s) for s in rows["string"].to_pylist()])
         ends = np.append(np.flatnonzero(least[1:] != least[:-1]) + 1, len(least))
@@ -218,21 +222,24 @@ def _compare(length: int):
     return compared
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(id, from, to)`` byte spans covered by repeated windows of ``docs (id, text)``; spans may overlap."""
-    stretches = materialize(docs.mapInArrow(
-        _stretches(length), "id long, start long, windows long, least long, content long, twice boolean"))
+def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH) -> DataFrame:
+    """``(id, from, to)`` byte spans covered by repeated windows; spans may overlap.
+
+    ``docs`` has an ``id`` and a struct ``row`` with the text in ``text_col``.
+    """
+    stretches = stored(docs.select("id", f"row.`{text_col}`").mapInArrow(
+        _stretches(length), "id long, start long, windows long, least long, content long, twice boolean"), "stretches")
     shared = (stretches.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"),
                                              F.max("content").alias("b"), F.bool_or("twice").alias("inner"))
               .filter("n > 1 OR inner").select("least", ((F.col("a") != F.col("b")) | F.col("inner")).alias("differ")))
-    hits = materialize(stretches.drop("twice").join(shared, "least"))
+    hits = stored(stretches.drop("twice").join(shared, "least"), "shared_stretches")
     whole = hits.filter("NOT differ")
     strings = (hits.filter("differ").groupBy("least", "content")
                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows")).alias("one")))
     cut = (strings.groupBy("one.id").agg(F.collect_list(F.struct("one.start", "one.windows", "least", "content")).alias("parts"))
-           .join(docs.dropDuplicates(["id"]), "id").select("text", "parts")
-           .mapInArrow(_cut_out(length), "least long, content long, string binary"))
-    partly = (cut.repartition("least").sortWithinPartitions("least")
+           .join(docs, "id").select("row", "parts")
+           .mapInArrow(_cut_out(length, text_col), "least long, content long, string binary"))
+    partly = (cut.repartition("least").sortWithinPartitions("least", "content")
               .mapInArrow(_compare(length), "least long, content long, from long, to long"))
     again = strings.filter("n > 1").select("least", "content")
     everywhere = whole.unionByName(hits.filter("differ").join(again, ["least", "content"], "left_semi")
@@ -242,29 +249,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 "id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))))
 
 
-def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed, runs = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            text, spans = text.as_py().encode(), spans.values
-            at, parts, gone, n = 0, [], 0, 0
-            if spans is not None and len(spans):
-                pairs = np.stack([spans.field("from").to_numpy(), spans.field("to").to_numpy()], axis=1)
-                end = -1
-                for a, b in pairs[np.argsort(pairs[:, 0], kind="stable")].tolist():
-                    if a > end:
-                        parts.append(text[at:a])
-                        n += 1
-                        end = a
-                    if b > end:
-                        gone, end = gone + b - max(a, end), b
-                    at = end
-            kept.append(b"".join([*parts, text[at:]]))
-            removed.append(gone)
-            runs.append(n)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-            names=["row", "kept", "n_removed", "n_spans"])
+def _remaining(text_col: str):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, removed, runs = [], [], []
+            for text, spans in zip(batch.column("row").field(text_col), batch.column("spans"), strict=True):
+                text, spans = (text.as_py() or "").encode(), spans.values
+                at, parts, gone, n = 0, [], 0, 0
+                if spans is not None and len(spans):
+                    pairs = np.stack([spans.field("from").to_numpy(), spans.field("to").to_numpy()], axis=1)
+                    end = -1
+                    for a, b in pairs[np.argsort(pairs[:, 0], kind="stable")].tolist():
+                        if a > end:
+                            parts.append(text[at:a])
+                            n += 1
+                            end = a
+                        if b > end:
+                            gone, end = gone + b - max(a, end), b
+                        at = end
+                kept.append(b"".join([*parts, text[at:]]))
+                removed.append(gone)
+                runs.append(n)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                names=["row", "kept", "n_removed", "n_spans"])
+    return cut
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -272,11 +281,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # A row without an id is known by its text.
     key = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.xxhash64(text))
-    rows = docs.select(key.alias("id"), text.alias("text"), F.struct("*").alias("row"))
-    spans = (repeated_spans(rows.select("id", "text"), length).groupBy("id")
+    # Both joins below take the same columns, so the texts are shuffled once.
+    rows = docs.select(key.alias("id"), F.struct("*").alias("row"))
+    spans = (repeated_spans(rows, text_col, length).groupBy("id")
              .agg(F.collect_set(F.struct("from", "to")).alias("spans")))
     schema = rows.select("row").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
-    return (rows.join(spans, "id", "left").select("row", "text", "spans").mapInArrow(_remaining, schema))
+    return (rows.join(spans, "id", "left").select("row", "spans").mapInArrow(_remaining(text_col), schema))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chars_col: str = "n_chars",
