@@ -14,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kmerflow.config import stored
+
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 HASHES = float(2 ** 64)
-ORDER_BLOCK = 64
+ORDER_BLOCK = 256
 BLOCKS_TOGETHER = 1 << 16
+#: Up to so many first ids (16 bytes each) are sent to all executors; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -92,23 +96,26 @@ def with_next(rows: DataFrame, id_col: str, carried: list[str]) -> DataFrame:
     have no next row.
     """
     block = F.floor(F.col(id_col) / ORDER_BLOCK)
-    known = rows.filter(F.col(id_col).isNotNull())
-    firsts = (known.select(block.alias("_block"), F.col(id_col).alias("_first"))
+    firsts = (rows.filter(F.col(id_col).isNotNull()).select(block.alias("_block"), F.col(id_col).alias("_first"))
               .groupBy("_block").agg(F.min("_first").alias("_first"))
               .withColumn("_far", F.floor(F.col("_block") / BLOCKS_TOGETHER)))
     far = firsts.groupBy("_far").agg(F.min("_first").alias("_far_first"))
     far = far.select("_far", F.coalesce(F.lead("_far_first").over(Window.orderBy("_far")),
                                         F.min("_far_first").over(Window.partitionBy())).alias("_far_next"))
     # For each block's first row: the block whose last row it follows.
-    ahead = (firsts.join(far, "_far")
-             .withColumn("_next", F.coalesce(F.lead("_first").over(Window.partitionBy("_far").orderBy("_block")),
-                                             "_far_next"))
-             .select(F.col("_next").alias(id_col), F.col("_block").alias("_for")))
-    lent = known.join(ahead, id_col).select(*rows.columns, F.col("_for").alias("_block"), F.lit(1).alias("_lent"))
+    ahead = stored(firsts.join(far, "_far").select(
+        F.coalesce(F.lead("_first").over(Window.partitionBy("_far").orderBy("_block")), "_far_next").alias(id_col),
+        F.col("_block").alias("_for")), "first_ids")
+    if ahead.count() <= BROADCAST_ROWS:
+        ahead = F.broadcast(ahead)
     # Rows without an id get blocks of their own, spread by content.
     own = F.coalesce(block, F.xxhash64(*[F.col(c) for c in carried]))
-    every = rows.withColumn("_block", own).withColumn("_lent", F.lit(0)).unionByName(lent)
-    window = Window.partitionBy("_block", F.col(id_col).isNull()).orderBy("_lent", id_col)
-    for c in carried:
-        every = every.withColumn(f"next_{c}", F.when(F.col(id_col).isNotNull(), F.lead(c).over(window)))
-    return every.filter("_lent = 0").drop("_block", "_lent")
+    places = F.array(F.struct(own.alias("block"), F.lit(0).alias("lent")),
+                     F.struct(F.col("_for").alias("block"), F.lit(1).alias("lent")))
+    every = (rows.join(ahead, id_col, "left")
+             .withColumn("_place", F.explode(F.filter(places, lambda p: p["block"].isNotNull())))
+             .select(*rows.columns, F.col("_place.block").alias("_block"), F.col("_place.lent").alias("_lent"),
+                     F.col(id_col).isNotNull().alias("_known")))
+    window = Window.partitionBy("_block", "_known").orderBy("_lent", id_col)
+    following = [F.when(F.col("_known"), F.lead(c).over(window)).alias(f"next_{c}") for c in carried]
+    return every.select(*rows.columns, "_lent", *following).filter("_lent = 0").drop("_lent")
