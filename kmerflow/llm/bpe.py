@@ -1,88 +1,119 @@
 """Encode and decode texts with a byte-pair tokenizer through a distinct-word table.
 
-Every task splits its texts into the tokenizer's words, numbers the distinct
-ones, encodes each distinct word once and puts the ids back at the words'
-positions. Decoding looks every id up in the table of pieces. No text leaves
-its task, so there is no shuffle and no hot word.
+Every task splits its texts into words at white space, encodes each distinct
+word once and puts the ids back at the words' positions. Decoding looks the ids
+up in the table of pieces, once for each distinct word too. No text leaves its
+task, so there is no shuffle and no hot word.
 
-The splitting rules are those of the tokenizer file itself: its normalizer and
-word pattern are run by the ``tokenizers`` library, special tokens in a text
-are found first. The word table of a task is emptied when it reaches
-``TABLE_WORDS``, which bounds memory and changes no result.
+This gives the ids of whole texts for tokenizers whose tokens never hold or
+depend on white space; others are refused. The word table of a task is emptied
+when it reaches ``TABLE_WORDS``, which bounds memory and changes no result.
 
 Null and empty texts have no ids and decode to the empty string.
 """
 
 from __future__ import annotations
 
+import json
+import os
 from collections.abc import Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 TABLE_WORDS = 500_000
+MARKS = ".,;:!?%&$*#"
+
+
+class Encoded:
+    """A text's ids, written out with one space between them, and its decoded text."""
+
+    __slots__ = ("words",)
+
+    def __init__(self, words: list[tuple[int, str, str]]):
+        self.words = words
+
+    @property
+    def ids(self) -> list[int]:
+        return list(map(int, self.ids_text.split()))
+
+    @property
+    def n_tokens(self) -> int:
+        return sum([n for n, _, _ in self.words])
+
+    @property
+    def ids_text(self) -> str:
+        return " ".join([written for _, written, _ in self.words])
+
+    @property
+    def decoded(self) -> str:
+        return " ".join([pieces for _, _, pieces in self.words])
 
 
 class WordTable:
     """Distinct words and their ids under one tokenizer, given as its JSON text."""
 
     def __init__(self, tokenizer_json: str):
+        refuse_space(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, list[int]] = {}
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.special = {t.content: i for i, t in special.items()}
-        names = sorted(self.special, key=len, reverse=True)
-        self.around_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.word = regex.compile(word_pattern(tokenizer_json))
+        # Numbers and strings only: Python's garbage collector need not visit such rows.
+        self.known: dict[str, tuple[int, str, str]] = {}
         pieces = self.tokenizer.get_vocab(with_added_tokens=True)
         self.pieces = dict(zip(pieces.values(), pieces.keys(), strict=True))
 
-    def words(self, text: str) -> list[str]:
-        """The text's words in order; special tokens are words of their own."""
-        parts = self.around_special.split(text) if self.around_special else [text]
-        found: list[str] = []
-        for i, part in enumerate(parts):
-            if i % 2:
-                found.append(part)
-            elif part:
-                found += self.word.findall(self.tokenizer.normalizer.normalize_str(part))
-        return found
-
     def add(self, words: set[str]) -> None:
-        """Encode the words that the table lacks."""
-        if len(self.ids) > TABLE_WORDS:
-            self.ids.clear()
-        new = [w for w in words if w not in self.ids]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[word] = encoded.ids
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of every text."""
-        split = [self.words(t) for t in texts]
+        """Encode the words that the table lacks, and look up the pieces of their ids.
+
+        A word of Latin letters with marks behind it is the lower-cased word and
+        the marks, which other words share.
+        """
+        if len(self.known) > TABLE_WORDS:
+            self.known.clear()
+        known, joined, new = self.known, [], set()
+        for word in words:
+            if word not in known:
+                letters = word.rstrip(MARKS)
+                if letters.isascii() and letters.isalpha():
+                    parts = letters.lower(), word[len(letters):]
+                    joined.append((word, *parts))
+                    new.update(p for p in parts if p not in known)
+                else:
+                    new.add(word)
+        new = list(new)
+        for word, ids in zip(new, [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)],
+                             strict=True):
+            known[word] = len(ids), " ".join(map(str, ids)), self.decode(ids)
+        for word, letters, marks in joined:
+            (n, ids, text), (more, more_ids, more_text) = known[letters], known[marks]
+            known[word] = (n + more, f"{ids} {more_ids}", f"{text} {more_text}") if marks else (n, ids, text)
+
+    def encode(self, texts: list[str]) -> list[Encoded]:
+        """Encode every text from the table."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
         self.add(set().union(*split))
-        return [[i for w in words for i in self.ids[w]] for words in split]
+        known = self.known
+        return [Encoded([found for w in words if (found := known[w])[0]]) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The pieces of the ids, one space between them, as a file without a decoder asks for."""
         return " ".join([self.pieces[i] for i in ids if i in self.pieces])
 
 
-def word_pattern(tokenizer_json: str) -> str:
-    """The pattern whose matches are the words, from a file that splits by one pattern and keeps the matches."""
-    import json
+def refuse_space(tokenizer_json: str) -> None:
+    """Raise unless words can be encoded one by one and decoded ids are joined by spaces."""
     steps = json.loads(tokenizer_json)
     if steps.get("decoder") or steps.get("post_processor"):
         raise ValueError("only tokenizers without decoder and post-processor are supported")
-    for step in steps["pre_tokenizer"]["pretokenizers"]:
-        if step["type"] == "Split" and step["behavior"] == "Removed" and step["invert"]:
-            return step["pattern"]["Regex"]
-    raise ValueError("the tokenizer file has no word pattern")
+    if any(t["lstrip"] or t["rstrip"] or " " in t["content"] or t["content"][-1] in MARKS or t["content"].isalpha() for t in steps["added_tokens"]):
+        raise ValueError("special tokens must not take white space, be plain words or end in a mark")
+    if not any(step["type"] == "Split" and step["behavior"] == "Removed" and step["invert"]
+               and "\\s\\p{L}" in step["pattern"]["Regex"] for step in steps["pre_tokenizer"]["pretokenizers"]):
+        raise ValueError("the tokenizer must drop white space between words")
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -90,26 +121,27 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """``id_col``, ``ids`` and ``decoded`` for every document.
 
     ``derive`` replaces these two by columns of your own, each
-    ``name: (type, function of the ids and the decoded text)``, so that long
-    arrays need not leave the task.
+    ``name: (type, function of an Encoded)``, so that long arrays need not leave
+    the task.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    derive = derive or {"ids": (ArrayType(IntegerType()), lambda ids, text: ids),
-                        "decoded": (StringType(), lambda ids, text: text)}
+    derive = derive or {"ids": (ArrayType(IntegerType()), lambda e: e.ids),
+                        "decoded": (StringType(), lambda e: e.decoded)}
     rows = docs.select(F.col(f"`{id_col}`").alias(id_col), F.coalesce(f"`{text_col}`", F.lit("")).alias("_text"))
     schema = StructType([rows.schema[id_col], *[StructField(n, t) for n, (t, _) in derive.items()]])
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One thread for each task: Spark has shared out the cores already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table = WordTable(tokenizer_json)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 out = {n: [] for n in derive}
-                for ids in table.encode(part["_text"].tolist()):
-                    text = table.decode(ids)
+                for encoded in table.encode(part["_text"].tolist()):
                     for name, (_, f) in derive.items():
-                        out[name].append(f(ids, text))
+                        out[name].append(f(encoded))
                 yield pd.DataFrame({id_col: part[id_col].array, **out})
 
-    return rows.mapInPandas(encoded, schema)
+    return rows.mapInPandas(encode, schema)
