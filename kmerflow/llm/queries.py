@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from kmerflow.config import table
+from kmerflow.config import stored, table
 from kmerflow.llm import bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, sharding, toxicity, url_reputation
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -19,7 +19,8 @@ URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all documents takes from each, by source targets."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
+    # The mix reads its rows several times; their words are counted once.
+    sized = stored(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "document_sizes")
     return (mixing.mix_to_targets(sized, size_col="size")
             .select("row.doc_id", "size", "source_size", "target",
                     (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies"))
@@ -79,9 +80,9 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-TOKEN_COLUMNS = {"n_tokens": (LongType(), lambda ids, text: len(ids)),
-                 "ids_sha256": (StringType(), lambda ids, text: _digest(" ".join(map(str, ids)))),
-                 "decoded_sha256": (StringType(), lambda ids, text: _digest(text))}
+TOKEN_COLUMNS = {"n_tokens": (LongType(), lambda e: e.n_tokens),
+                 "ids_sha256": (StringType(), lambda e: _digest(e.ids_text)),
+                 "decoded_sha256": (StringType(), lambda e: _digest(e.decoded))}
 
 
 def tokenizer_path() -> str:

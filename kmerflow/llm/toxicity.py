@@ -135,7 +135,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> F
 
     rows = (docs.join(chosen, "id").select("text", F.col("toxic").cast("int").alias("toxic"))
             .mapInArrow(binned, "bins array<int>, toxic int").toArrow())
-    sets = [s for part in rows["bins"].chunks
+    sets = [s for part in rows["bins"].chunks if len(part)
             for s in np.split(part.flatten().to_numpy(), np.cumsum(part.value_lengths().to_numpy())[:-1])]
     # In an order of their own, so that the fit doesn't depend on how tasks ended.
     order = sorted(range(len(sets)), key=lambda i: sets[i].tobytes())
