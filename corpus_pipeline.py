@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with their number and digests."""
-    ids = {"ids": (ArrayType(IntegerType()), lambda ids, text: ids)}
+    ids = {"ids": (ArrayType(IntegerType()), lambda e: e.ids)}
     return bpe.encode_texts(docs, queries.tokenizer_path(), derive=queries.TOKEN_COLUMNS | ids)
 
 
