@@ -41,26 +41,13 @@ def native_hits(spark: SparkSession, tables_dir: str, scope: str = "global") ->
     return map_reads(clean_queries(spark, tables_dir), tg, index, scope=scope, files=files)
 
 
-MAX_SHARDS = 1 << 16
-
-
 def with_each_shard(df: DataFrame, shard_files: DataFrame) -> DataFrame:
     """Repeat each row once per index shard, adding shard_id and index_path.
 
-    The shard list is a fixed, small table (one row per shard); it is read
-    once, its size checked, and attached as a literal array.
+    Every row with every shard is the wanted result, so this is a product.
     """
-    shards = (shard_files.groupBy("shard_id").agg(F.min("index_path").alias("index_path"))
-              .orderBy("shard_id").take(MAX_SHARDS + 1))
-    if len(shards) > MAX_SHARDS:
-        raise ValueError(f"more than {MAX_SHARDS} shards")
-    arr = F.array(*[F.struct(F.lit(r["shard_id"]).cast("int").alias("shard_id"),
-                             F.lit(r["index_path"]).alias("index_path")) for r in shards])
-    if not shards:
-        arr = F.array().cast("array<struct<shard_id:int,index_path:string>>")
-    return (df.withColumn("_shard", F.explode(arr))
-            .withColumn("shard_id", F.col("_shard.shard_id"))
-            .withColumn("index_path", F.col("_shard.index_path")).drop("_shard"))
+    return df.crossJoin(shard_files.groupBy(F.col("shard_id").cast("int").alias("shard_id"))
+                        .agg(F.min("index_path").alias("index_path")))
 
 
 def primaries(hits: DataFrame) -> DataFrame:

@@ -22,17 +22,21 @@ INGEST_SCHEMA = ("run_id long, shard_id int, chunk_id int, attempt int, line_no
 
 
 def read_hits_table(spark: SparkSession, path: str) -> DataFrame:
-    """A written hits table; an empty one (no data files yet) reads as empty."""
-    return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
+    """A written hits table; an empty one (no data files yet) reads as empty.
+
+    Rows without an attempt only mark that a run's partition was rewritten."""
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).select(*INGEST_COLUMNS).filter("attempt IS NOT NULL")
 
 
 def _tables(spark, tables_dir):
     return table(spark, tables_dir, "aligner_output"), table(spark, tables_dir, "unit_runs")
 
 
-def read_paf(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_paf(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Typed hits of the aligner's raw output; malformed lines go to ``dest/bad_lines`` with their reason."""
     out, _ = _tables(spark, tables_dir)
-    hits, _ = parse_paf(out, "line", farm.LINE_KEY)
+    hits, bad = parse_paf(out, "line", farm.LINE_KEY)
+    bad.write.mode("overwrite").parquet(os.path.join(dest or job_dir(spark, "read_paf"), "bad_lines"))
     return hits
 
 
@@ -89,9 +93,12 @@ def merge_unit_hits(spark: SparkSession, aligner_output: DataFrame, unit_runs: D
     kept = (current.join(runs, "run_id", "left_semi")
             .join(changed.select(*farm.UNIT), farm.UNIT, "left_anti"))
     stage = os.path.join(dest, "_stage", uuid.uuid4().hex)
-    kept.select(*INGEST_COLUMNS).unionByName(fresh.select(*INGEST_COLUMNS)) \
+    # A run whose units have no hits left still replaces its partition.
+    marks = runs.select([F.col(c) if c == "run_id" else F.lit(None).cast(fresh.schema[c].dataType).alias(c)
+                         for c in INGEST_COLUMNS])
+    kept.select(*INGEST_COLUMNS).unionByName(fresh.select(*INGEST_COLUMNS)).unionByName(marks) \
         .write.mode("errorifexists").partitionBy("run_id").parquet(stage)
-    read_hits_table(spark, stage).write.option(
+    spark.read.schema(INGEST_SCHEMA).parquet(stage).select(*INGEST_COLUMNS).write.option(
         "partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("run_id").parquet(hits_path)
     return read_hits_table(spark, hits_path)
 

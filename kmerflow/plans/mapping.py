@@ -14,7 +14,7 @@ from kmerflow.plans.common import (assembly, clean_queries, native_hits, query_r
                                    with_each_shard)
 from kmerflow.sources import fastx
 from kmerflow.sources.paf import paf_line
-from kmerflow.sources.writers import record_lines, write_text
+from kmerflow.sources.writers import RECORD_LINES, record_lines, write_text
 
 CHAIN_COLUMNS = ["query_file", "query_line", "query_len", "shard_id", "target_file", "target_line",
                  "strand", "query_start", "query_end", "target_start", "target_end", "n_match",
@@ -209,7 +209,7 @@ def write_unmapped_reads(spark: SparkSession, tables_dir: str, dest: str | None
     ranked = rank_in_order(un, ["file"], "first_line", "_r")
     lines = materialize(record_lines(ranked, "_r", ["file"]))
     path = dest or job_dir(spark, "write_unmapped_reads")
-    write_text(lines, path, ["file"], "line_no")
+    write_text(lines, path, ["file"], "line_no", lines_together=RECORD_LINES)
     return lines
 
 

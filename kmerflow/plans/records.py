@@ -17,7 +17,7 @@ from kmerflow.functions.text import file_format
 from kmerflow.operators.chunks import balanced_parts
 from kmerflow.plans.common import query_records
 from kmerflow.sources import fastx
-from kmerflow.sources.writers import record_lines, write_text
+from kmerflow.sources.writers import RECORD_LINES, record_lines, write_text
 
 SEQ_COLUMNS = ["file", "first_line", "name", "description", "seq", "quality", "error"]
 CLEAN_COLUMNS = ["file", "first_line", "format", "name", "description", "seq", "quality"]
@@ -40,8 +40,10 @@ def read_fasta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fastx.fasta_records(genome.unionByName(reads)).select(*SEQ_COLUMNS)
 
 
-def read_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, _ = query_records(spark, tables_dir)
+def read_sequences(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Records of all query files; files of other kinds are listed in ``dest/rejected_files``."""
+    records, rejected = query_records(spark, tables_dir)
+    rejected.write.mode("overwrite").parquet(os.path.join(dest or job_dir(spark, "read_sequences"), "rejected_files"))
     return records.select(*SEQ_COLUMNS, "format")
 
 
@@ -54,9 +56,12 @@ def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fastx.assemble_records(fastx.fastq_lines(_read_lines(spark, tables_dir)), 4)
 
 
-def validate_records(spark: SparkSession, tables_dir: str, mode: str = "drop") -> DataFrame:
+def validate_records(spark: SparkSession, tables_dir: str, mode: str = "drop",
+                     dest: str | None = None) -> DataFrame:
+    """Well-formed query records; bad ones go to ``dest/quarantine`` with reason and raw lines."""
     records, _ = query_records(spark, tables_dir)
-    kept, _ = fastx.validate_records(records, mode)
+    kept, bad = fastx.validate_records(records, mode)
+    bad.write.mode("overwrite").parquet(os.path.join(dest or job_dir(spark, "validate_records"), "quarantine"))
     cols = CLEAN_COLUMNS + (["error"] if mode == "permissive" else [])
     return kept.select(*cols)
 
@@ -92,7 +97,7 @@ def write_sequences(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
     recs = recs.join(first, ["file", "chunk_id"]).withColumn("_r", F.col("_rank") - F.col("_r0"))
     lines = record_lines(recs, "_r", ["file", "chunk_id"])
     path = dest or job_dir(spark, "write_sequences")
-    write_text(lines, path, ["file", "chunk_id"], "line_no")
+    write_text(lines, path, ["file", "chunk_id"], "line_no", lines_together=RECORD_LINES)
     return lines
 
 
