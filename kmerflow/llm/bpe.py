@@ -84,7 +84,13 @@ class WordTable:
                     new.update(p for p in parts if p not in known)
                 else:
                     new.add(word)
-        new = list(new)
+        # Lower-cased Latin letters are one word to the tokenizer and need no other step than its merges.
+        plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
+        merge = self.tokenizer.model.tokenize
+        for word in plain:
+            found = merge(word)
+            known[word] = len(found), " ".join([str(t.id) for t in found]), " ".join([t.value for t in found])
+        new = list(new.difference(plain))
         for word, ids in zip(new, [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)],
                              strict=True):
             known[word] = len(ids), " ".join(map(str, ids)), self.decode(ids)
