@@ -170,14 +170,13 @@ def identify_languages(docs: DataFrame, learn: Column, id_col: str = "doc_id", t
 
     Models learn from the rows where ``learn`` is true.
     """
-    spark = docs.sparkSession
     counts = gram_counts(docs.filter(learn), f"`{lang_col}`", f"`{text_col}`").toPandas()
-    models = spark.sparkContext.broadcast(LanguageModels.of(counts))
+    models = LanguageModels.of(counts)
     rows = docs.select(F.col(f"`{id_col}`").alias(id_col), F.col(f"`{text_col}`").alias("_text"))
 
     def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            said = [models.value.predict(t) for t in batch["_text"]]
+            said = [models.predict(t) for t in batch["_text"]]
             out = pd.DataFrame(said, columns=["language", "score", "cross_entropy", "rejected"])
             out.insert(0, id_col, batch[id_col].array)
             yield out

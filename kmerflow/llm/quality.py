@@ -224,14 +224,13 @@ def judge_quality(docs: DataFrame, field: LineField, id_col: str = "doc_id", tex
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words or with over
     ``MAX_REPEAT_PERCENT`` percent of their words in repeated three-word windows.
     """
-    model = docs.sparkSession.sparkContext.broadcast(field)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, bounds in text_parts(batch.column(1)):
                 seen = describe(data, bounds)
-                content = model.value.content(seen.features, seen.firsts)
+                content = field.content(seen.features, seen.firsts)
                 share = _counts(content * seen.line_words, seen.firsts[:-1], seen.firsts[1:]) / np.maximum(seen.n_words, 1)
                 failed = (seen.n_words < MIN_WORDS) | (100 * seen.n_repeat_words > MAX_REPEAT_PERCENT * seen.n_words)
                 yield pa.RecordBatch.from_arrays(

@@ -7,7 +7,6 @@ megabytes, so memory depends on the longest text and not on the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ PART_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _NEXT_WORD = np.uint64(0xD6E8FEB86659FD93)
+_KEPT: dict[str, np.ndarray] = {}
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -55,13 +55,13 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    ones = np.ones(size, np.uint64)
-    ones[0] = 1
-    up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+    """Powers of the base and of its inverse; the longest ones so far are kept."""
+    if size > len(_KEPT.get("up", ())):
+        up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
+        up[0] = down[0] = 1
+        _KEPT.update(up=np.cumprod(up), down=np.cumprod(down))
+    return _KEPT["up"], _KEPT["down"]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -145,12 +145,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> F
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``id_col`` and ``score`` (0 to 1) for every document."""
-    model = docs.sparkSession.sparkContext.broadcast(machine)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(term_bins(batch.column(1)))
-            scores = [model.value.scores(sets[i:i + 64]) for i in range(0, len(sets), 64)]
+            scores = [machine.scores(sets[i:i + 64]) for i in range(0, len(sets), 64)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *scores]))],
                                              names=[id_col, "score"])
 
@@ -161,12 +160,12 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str =
 def without_toxic(docs: DataFrame, machine: FactorizationMachine, text_col: str = "text",
                   limit: float = 0.5) -> DataFrame:
     """The documents that score below ``limit``, with all their columns."""
-    model, at = docs.sparkSession.sparkContext.broadcast(machine), docs.columns.index(text_col)
+    at = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(term_bins(batch.column(at)))
-            scores = [model.value.scores(sets[i:i + 64]) for i in range(0, len(sets), 64)]
+            scores = [machine.scores(sets[i:i + 64]) for i in range(0, len(sets), 64)]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
 
     return docs.mapInArrow(clean, docs.schema)
