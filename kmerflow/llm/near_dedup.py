@@ -38,6 +38,8 @@ BANDS = 32
 BAND_ROWS = 4
 LOW_BITS = 2
 BLOCK = 4096
+#: A block's shingles take eight bytes each in a task.
+BLOCK_SHINGLES = 1 << 22
 #: How far an estimate may lie below the limit: five standard deviations of 128 minima.
 ESTIMATE_MARGIN = 0.23
 
@@ -166,14 +168,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = sets.groupBy("n_shingles", "sum", "xor").agg(F.min("id").alias("class_id"))
     members = sets.select("id", "n_shingles", "sum", "xor").join(classes, ["n_shingles", "sum", "xor"]).select("id", "class_id")
     firsts = materialize(sets.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-                         .select("id", "bands", "signature").dropDuplicates(["id"]))
+                         .select("id", "n_shingles", "bands", "signature").dropDuplicates(["id"]))
 
-    keyed = firsts.select("id", F.explode("bands").alias("bucket"))
+    keyed = firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     # Bands that hold the same texts are one bucket.
     buckets = (keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"),
-                                           F.bit_xor(F.xxhash64("id")).alias("who"))
-               .filter("n > 1").groupBy("n", "least", "who").agg(F.min("bucket").alias("bucket")))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+                                           F.bit_xor(F.xxhash64("id")).alias("who"),
+                                           F.sum("n_shingles").alias("shingles"))
+               .filter("n > 1").groupBy("n", "least", "who", "shingles").agg(F.min("bucket").alias("bucket")))
+    full = F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)
+    blocks = F.least(F.col("n"), F.ceil(full)).cast("int")
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     filled = (keyed.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
               .withColumn("mine", mine)

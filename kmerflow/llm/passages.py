@@ -11,7 +11,9 @@ place too, in the same text or in another.
 2. Where all stretches of a hash are the same string, they repeat as a whole.
 3. Otherwise the distinct strings of a hash meet in one task. A suffix array
    by two-stage sorting orders their suffixes, and neighbours with a common
-   prefix of ``length`` bytes are repeated windows.
+   prefix of ``length`` bytes are repeated windows. If a hash has more
+   than ``GROUP_BYTES`` of such strings, as a phrase in very many texts has,
+   the hashes of their windows are counted over all tasks instead.
 
 Null texts are empty. Texts shorter than ``length`` stay as they are. Repeated
 rows repeat each other, so both lose their text if it is long enough. Rows that
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kmerflow.config import stored
@@ -33,6 +35,8 @@ from kmerflow.llm.text_arrays import mixed, span_hashes, text_parts
 LENGTH = 200
 GRAM = 32
 SORT_BYTES = 1 << 19
+#: Sorting takes about 100 bytes of a task's memory for each byte.
+GROUP_BYTES = 4 << 20
 
 
 def _rolling(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -222,7 +226,35 @@ def _compare(length: int):
     return compared
 
 
-def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH) -> DataFrame:
+def _window_hashes(length: int):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strings = batch.column("string").to_pylist()
+            sizes = np.array([len(s) for s in strings], np.int64)
+            windows = sizes - length + 1
+            row = np.repeat(np.arange(len(strings)), windows)
+            at = np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
+            starts = (np.cumsum(sizes) - sizes)[row] + at
+            hashes = span_hashes(np.frombuffer(b"".join(strings), np.uint8), starts, starts + length)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("least").take(pa.array(row)), batch.column("content").take(pa.array(row)), pa.array(at),
+                 pa.array(hashes.view(np.int64))], names=["least", "content", "at", "window"])
+    return hashed
+
+
+def counted_windows(strings: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``(least, content, from, to)`` spans of windows that start at another place in the strings too."""
+    windows = stored(strings.dropDuplicates(["least", "content"]).mapInArrow(
+        _window_hashes(length), "least long, content long, at long, window long"), "windows")
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    in_string = Window.partitionBy("least", "content").orderBy("at")
+    # Neighbouring windows keep the same distance to their row number.
+    return (windows.join(again, "window", "left_semi")
+            .withColumn("run", F.col("at") - F.row_number().over(in_string)).groupBy("least", "content", "run")
+            .agg(F.min("at").alias("from"), (F.max("at") + length).alias("to")).drop("run"))
+
+
+def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(id, from, to)`` byte spans covered by repeated windows; spans may overlap.
 
     ``docs`` has an ``id`` and a struct ``row`` with the text in ``text_col``.
@@ -234,13 +266,22 @@ def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH) -> Data
               .filter("n > 1 OR inner").select("least", ((F.col("a") != F.col("b")) | F.col("inner")).alias("differ")))
     hits = stored(stretches.drop("twice").join(shared, "least"), "shared_stretches")
     whole = hits.filter("NOT differ")
-    strings = (hits.filter("differ").groupBy("least", "content")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows")).alias("one")))
-    cut = (strings.groupBy("one.id").agg(F.collect_list(F.struct("one.start", "one.windows", "least", "content")).alias("parts"))
-           .join(docs, "id").select("row", "parts")
-           .mapInArrow(_cut_out(length, text_col), "least long, content long, string binary"))
-    partly = (cut.repartition("least").sortWithinPartitions("least", "content")
+    strings = stored(hits.filter("differ").groupBy("least", "content")
+                     .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows")).alias("one")), "strings")
+    large = stored(strings.groupBy("least").agg(F.sum(F.col("one.windows") + length - 1).alias("bytes"))
+                   .filter(F.col("bytes") > group_bytes).select("least"), "large_groups")
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        parts = F.collect_list(F.struct("one.start", "one.windows", "least", "content")).alias("parts")
+        return (chosen.groupBy("one.id").agg(parts).join(docs, "id").select("row", "parts")
+                .mapInArrow(_cut_out(length, text_col), "least long, content long, string binary"))
+
+    some_large = not large.isEmpty()
+    partly = (cut(strings.join(large, "least", "left_anti") if some_large else strings)
+              .repartition("least").sortWithinPartitions("least", "content")
               .mapInArrow(_compare(length), "least long, content long, from long, to long"))
+    if some_large:
+        partly = partly.unionByName(counted_windows(cut(strings.join(large, "least", "left_semi")), length))
     again = strings.filter("n > 1").select("least", "content")
     everywhere = whole.unionByName(hits.filter("differ").join(again, ["least", "content"], "left_semi")
                                    .select(*whole.columns))
@@ -276,14 +317,18 @@ def _remaining(text_col: str):
     return cut
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """``row`` (a struct of all input columns), ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``."""
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """``row`` (a struct of all input columns), ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``.
+
+    ``group_bytes`` changes how repeats are found, not which.
+    """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # A row without an id is known by its text.
     key = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.xxhash64(text))
     # Both joins below take the same columns, so the texts are shuffled once.
     rows = docs.select(key.alias("id"), F.struct("*").alias("row"))
-    spans = (repeated_spans(rows, text_col, length).groupBy("id")
+    spans = (repeated_spans(rows, text_col, length, group_bytes).groupBy("id")
              .agg(F.collect_set(F.struct("from", "to")).alias("spans")))
     schema = rows.select("row").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
     return (rows.join(spans, "id", "left").select("row", "spans").mapInArrow(_remaining(text_col), schema))

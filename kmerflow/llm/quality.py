@@ -8,7 +8,8 @@ stays if at least half of its words stand in content lines.
 
 The field learns from documents labelled good or bad: their lines count as
 content or boilerplate. At most ``SAMPLE`` documents are used, chosen by a hash
-of their id.
+of their id. Long ones are cut into chains of ``CHAIN_LINES`` lines, and at most
+``SAMPLE_CHAINS`` chains are used, chosen by a hash of their lines.
 
 Null, empty and blank texts have no lines to label and no content. Without
 labels of both kinds every line is content.
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from kmerflow.llm.text_arrays import run_hashes, span_hashes, text_parts, word_spans
 
 SAMPLE = 5_000
-SAMPLE_LINES = 500
+CHAIN_LINES = 500
+SAMPLE_CHAINS = 10_000
 STEPS = 400
 RATE = 0.1
 SHRINK = 1e-4
@@ -193,25 +195,25 @@ class LineField:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LineField:
-    """Fit on the texts of ``docs (id, text)`` with ``labels (id, quality)``, at most ``sample`` of them.
-
-    Of a sampled text, the first ``SAMPLE_LINES`` lines are used.
-    """
+    """Fit on the texts of ``docs (id, text)`` with ``labels (id, quality)``, at most ``sample`` of them."""
     chosen = labels.filter("quality IN (0, 1)").orderBy(F.xxhash64("id"), "quality").limit(sample)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for _, data, bounds in text_parts(batch.column(0)):
+            chains, texts = [], []
+            for first, data, bounds in text_parts(batch.column(0)):
                 seen = describe(data, bounds)
-                rows += [seen.features[a:min(b, a + SAMPLE_LINES)].ravel()
-                         for a, b in zip(seen.firsts[:-1], seen.firsts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)],
-                                             names=["features", "quality"])
+                for text, (a, b) in enumerate(zip(seen.firsts[:-1], seen.firsts[1:], strict=True), first):
+                    cuts = range(a, b, CHAIN_LINES)
+                    chains += [seen.features[at:min(b, at + CHAIN_LINES)].ravel() for at in cuts]
+                    texts += [text] * len(cuts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chains, pa.list_(pa.float64())), batch.column(1).take(pa.array(texts, pa.int64()))],
+                names=["features", "quality"])
 
     rows = (docs.join(chosen, "id").select("text", F.col("quality").cast("int").alias("quality"))
-            .mapInArrow(described, "features array<double>, quality int").toPandas())
-    rows = rows[rows["features"].map(len) > 0]
+            .mapInArrow(described, "features array<double>, quality int")
+            .orderBy(F.xxhash64("features"), "quality").limit(SAMPLE_CHAINS).toPandas())
     rows = rows.iloc[sorted(range(len(rows)), key=lambda i: np.asarray(rows["features"].iloc[i]).tobytes())]
     firsts = np.cumsum([0, *(len(f) // len(FEATURES) for f in rows["features"])])
     flat = np.concatenate([np.zeros(0), *rows["features"]]).reshape(-1, len(FEATURES))

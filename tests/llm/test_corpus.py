@@ -72,10 +72,13 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert ids.count(None) == 2 and len(set(ids)) == len(ids) - 1
 
 
-def test_repeated_passages_equal_all_windows(docs, rows):
+@pytest.mark.parametrize("group_bytes", [passages.GROUP_BYTES, 0])
+def test_repeated_passages_equal_all_windows(docs, rows, group_bytes):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
-    for r in passages.remove_repeats(docs).select("row.doc_id", "kept", "n_removed", "n_spans").collect():
+    again = docs.unionByName(docs.filter("doc_id = 3"))
+    assert passages.remove_repeats(again, group_bytes=group_bytes).count() == len(rows) + 1
+    for r in passages.remove_repeats(docs, group_bytes=group_bytes).select("row.doc_id", "kept", "n_removed", "n_spans").collect():
         text, gone = texts[r.doc_id], set()
         for i in range(len(text) - 199):
             if seen[text[i:i + 200]] > 1:
