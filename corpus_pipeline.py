@@ -7,7 +7,6 @@ by itself which rows and texts go on. Run all of them with ``run``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, IntegerType
 
 from kmerflow.config import job_dir, table
 from kmerflow.llm import bpe, mixing, near_dedup, passages, queries, toxicity
@@ -35,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with their number and digests."""
-    ids = {"ids": (ArrayType(IntegerType()), lambda e: e.ids)}
+    ids = {"ids": ("array<int>", lambda e: e.ids)}
     return bpe.encode_texts(docs, queries.tokenizer_path(), derive=queries.TOKEN_COLUMNS | ids)
 
 

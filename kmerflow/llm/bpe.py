@@ -1,9 +1,9 @@
 """Encode and decode texts with a byte-pair tokenizer through a distinct-word table.
 
 Every task splits its texts into words at white space, encodes each distinct
-word once and puts the ids back at the words' positions. Decoding looks the ids
-up in the table of pieces, once for each distinct word too. No text leaves its
-task, so there is no shuffle and no hot word.
+word once and puts the ids back at the words' positions. Decoding looks up every
+id in the table of pieces. No text leaves its task, so there is no shuffle and no
+hot word.
 
 This gives the ids of whole texts for tokenizers whose tokens never hold or
 depend on white space; others are refused. The word table of a task is emptied
@@ -18,23 +18,27 @@ import json
 import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from kmerflow.llm.text_arrays import small_batches
+
 TABLE_WORDS = 500_000
 MARKS = ".,;:!?%&$*#"
+ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
 
 
 class Encoded:
-    """A text's ids, written out with one space between them, and its decoded text."""
+    """A text's ids, written out with one space between them, and the pieces they stand for."""
 
-    __slots__ = ("words",)
+    __slots__ = ("ids_text", "pieces")
 
-    def __init__(self, words: list[tuple[int, str, str]]):
-        self.words = words
+    def __init__(self, ids_text: str, pieces: dict[str, str]):
+        self.ids_text = ids_text
+        self.pieces = pieces
 
     @property
     def ids(self) -> list[int]:
@@ -42,32 +46,27 @@ class Encoded:
 
     @property
     def n_tokens(self) -> int:
-        return sum([n for n, _, _ in self.words])
-
-    @property
-    def ids_text(self) -> str:
-        return " ".join([written for _, written, _ in self.words])
+        return self.ids_text.count(" ") + 1 if self.ids_text else 0
 
     @property
     def decoded(self) -> str:
-        return " ".join([pieces for _, _, pieces in self.words])
+        """The pieces of the ids, one space between them, as a file without a decoder asks for."""
+        return " ".join(map(self.pieces.__getitem__, self.ids_text.split()))
 
 
 class WordTable:
     """Distinct words and their ids under one tokenizer, given as its JSON text."""
 
     def __init__(self, tokenizer_json: str):
-        refuse_space(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # Numbers and strings only: Python's garbage collector need not visit such rows.
-        self.known: dict[str, tuple[int, str, str]] = {}
-        pieces = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.pieces = dict(zip(pieces.values(), pieces.keys(), strict=True))
+        # Ids as text: one string for each word takes little memory and joins fast.
+        self.known: dict[str, str] = {}
+        self.pieces = {str(i): piece for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
     def add(self, words: set[str]) -> None:
-        """Encode the words that the table lacks, and look up the pieces of their ids.
+        """Encode the words that the table lacks.
 
         A word of Latin letters with marks behind it is the lower-cased word and
         the marks, which other words share.
@@ -88,26 +87,19 @@ class WordTable:
         plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
         merge = self.tokenizer.model.tokenize
         for word in plain:
-            found = merge(word)
-            known[word] = len(found), " ".join([str(t.id) for t in found]), " ".join([t.value for t in found])
+            known[word] = " ".join([str(t.id) for t in merge(word)])
         new = list(new.difference(plain))
-        for word, ids in zip(new, [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)],
-                             strict=True):
-            known[word] = len(ids), " ".join(map(str, ids)), self.decode(ids)
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[word] = " ".join(map(str, found.ids))
         for word, letters, marks in joined:
-            (n, ids, text), (more, more_ids, more_text) = known[letters], known[marks]
-            known[word] = (n + more, f"{ids} {more_ids}", f"{text} {more_text}") if marks else (n, ids, text)
+            known[word] = f"{known[letters]} {known[marks]}" if marks else known[letters]
 
     def encode(self, texts: list[str]) -> list[Encoded]:
         """Encode every text from the table."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         self.add(set().union(*split))
-        known = self.known
-        return [Encoded([found for w in words if (found := known[w])[0]]) for words in split]
-
-    def decode(self, ids: list[int]) -> str:
-        """The pieces of the ids, one space between them, as a file without a decoder asks for."""
-        return " ".join([self.pieces[i] for i in ids if i in self.pieces])
+        ids = self.known.__getitem__
+        return [Encoded(" ".join(filter(None, map(ids, words))), self.pieces) for words in split]
 
 
 def refuse_space(tokenizer_json: str) -> None:
@@ -127,27 +119,25 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """``id_col``, ``ids`` and ``decoded`` for every document.
 
     ``derive`` replaces these two by columns of your own, each
-    ``name: (type, function of an Encoded)``, so that long arrays need not leave
-    the task.
+    ``name: (type, function of an Encoded)`` with a type of ``ARROW_TYPES``, so that
+    long arrays need not leave the task.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    derive = derive or {"ids": (ArrayType(IntegerType()), lambda e: e.ids),
-                        "decoded": (StringType(), lambda e: e.decoded)}
+    refuse_space(tokenizer_json)
+    derive = derive or {"ids": ("array<int>", lambda e: e.ids), "decoded": ("string", lambda e: e.decoded)}
     rows = docs.select(F.col(f"`{id_col}`").alias(id_col), F.coalesce(f"`{text_col}`", F.lit("")).alias("_text"))
-    schema = StructType([rows.schema[id_col], *[StructField(n, t) for n, (t, _) in derive.items()]])
+    derived = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, (kind, _) in derive.items()))
+    schema = StructType([rows.schema[id_col], *derived.fields])
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One thread for each task: Spark has shared out the cores already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table = WordTable(tokenizer_json)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                out = {n: [] for n in derive}
-                for encoded in table.encode(part["_text"].tolist()):
-                    for name, (_, f) in derive.items():
-                        out[name].append(f(encoded))
-                yield pd.DataFrame({id_col: part[id_col].array, **out})
-
-    return rows.mapInPandas(encode, schema)
+        for batch in small_batches(batches):
+            encoded = table.encode(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array([f(e) for e in encoded], ARROW_TYPES[kind]) for kind, f in derive.values())],
+                names=[id_col, *derive])
+
+    return rows.mapInArrow(encode, schema)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.config import materialize
-from kmerflow.llm.text_arrays import mixed, shingle_sets
+from kmerflow.llm.text_arrays import mixed, shingle_sets, small_batches
 from kmerflow.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -141,7 +141,7 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
     waiting = None
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = pa.Table.from_batches([batch])
         rows = rows if waiting is None else pa.concat_tables([waiting, rows])
         buckets = rows["bucket"].to_numpy()

@@ -30,13 +30,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kmerflow.config import stored
-from kmerflow.llm.text_arrays import mixed, span_hashes, text_parts
+from kmerflow.llm.text_arrays import mixed, small_batches, span_hashes, text_parts
 
 LENGTH = 200
 GRAM = 32
 SORT_BYTES = 1 << 19
 #: Sorting takes about 100 bytes of a task's memory for each byte.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 
 
 def _rolling(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -292,7 +292,7 @@ def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH, group_b
 
 def _remaining(text_col: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kept, removed, runs = [], [], []
             for text, spans in zip(batch.column("row").field(text_col), batch.column("spans"), strict=True):
                 text, spans = (text.as_py() or "").encode(), spans.values

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
 from kmerflow.config import stored, table
 from kmerflow.llm import bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, sharding, toxicity, url_reputation
@@ -80,9 +79,9 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-TOKEN_COLUMNS = {"n_tokens": (LongType(), lambda e: e.n_tokens),
-                 "ids_sha256": (StringType(), lambda e: _digest(e.ids_text)),
-                 "decoded_sha256": (StringType(), lambda e: _digest(e.decoded))}
+TOKEN_COLUMNS = {"n_tokens": ("long", lambda e: e.n_tokens),
+                 "ids_sha256": ("string", lambda e: _digest(e.ids_text)),
+                 "decoded_sha256": ("string", lambda e: _digest(e.decoded))}
 
 
 def tokenizer_path() -> str:

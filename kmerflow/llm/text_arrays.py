@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PART_BYTES = 1 << 20
+BATCH_ROWS = 512
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _NEXT_WORD = np.uint64(0xD6E8FEB86659FD93)
@@ -40,6 +41,13 @@ def text_parts(column: pa.Array, part_bytes: int = PART_BYTES) -> Iterator[tuple
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for work that takes several times a batch's memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A-Z lower-cased, all else as it is."""
     return _LOWER[data]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kmerflow.llm.text_arrays import lower_ascii, span_hashes, text_parts, word_spans
+from kmerflow.llm.text_arrays import lower_ascii, small_batches, span_hashes, text_parts, word_spans
 
 BINS = 1 << 18
 FACTORS = 8
@@ -163,7 +163,7 @@ def without_toxic(docs: DataFrame, machine: FactorizationMachine, text_col: str
     at = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(term_bins(batch.column(at)))
             scores = [machine.scores(sets[i:i + 64]) for i in range(0, len(sets), 64)]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
