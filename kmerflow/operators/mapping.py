@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,38 @@ def seed_anchors(qmin: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
                     .otherwise(F.col("query_len") - F.col("_qpos") - k).alias("y")))
 
 
+def gap_runs(anchors: DataFrame, max_gap: int = CHAIN_DEFAULTS["max_gap"]) -> DataFrame:
+    """Per query, target and strand: anchors, runs that no gap over ``max_gap`` splits, and the largest run."""
+    group = [*QUERY_KEY, "target_file", "target_line", "strand"]
+    in_order = Window.partitionBy(*group).orderBy("x")
+    # Anchors at one place count together, which shortens the scan.
+    places = anchors.groupBy(*group, "x").agg(F.count(F.lit(1)).alias("_n"))
+    splits = (F.col("x") - F.lag("x").over(in_order) > max_gap).cast("int")
+    runs = (places.withColumn("_split", F.coalesce(splits, F.lit(0)))
+            .withColumn("_run", F.sum("_split").over(in_order))
+            .groupBy(*group, "_run").agg(F.sum("_n").alias("_n")))
+    return runs.groupBy(*group).agg(F.sum("_n").alias("n_anchors"), F.count(F.lit(1)).alias("n_runs"),
+                                    F.max("_n").alias("max_run_anchors"))
+
+
+def linked_blocks(primaries: DataFrame) -> DataFrame:
+    """Number each query's primary hits along the query and compare each with the one before it.
+
+    ``link`` is ``first``, ``other_target``, ``inverted``, ``colinear`` or ``moved``.
+    """
+    along = Window.partitionBy(*QUERY_KEY).orderBy("query_start", "query_end", "target_file", "target_line",
+                                                   "target_start", "target_end", "strand")
+    before = {c: F.lag(c).over(along) for c in ("target_file", "target_line", "strand", "target_start")}
+    forward = F.col("target_start") >= before["target_start"]
+    backward = F.col("target_start") <= before["target_start"]
+    link = (F.when(before["strand"].isNull(), "first")
+            .when((F.col("target_file") != before["target_file"]) | (F.col("target_line") != before["target_line"]),
+                  "other_target")
+            .when(F.col("strand") != before["strand"], "inverted")
+            .when(F.when(F.col("strand") == "+", forward).otherwise(backward), "colinear").otherwise("moved"))
+    return primaries.withColumn("block_no", F.row_number().over(along) - 1).withColumn("link", link)
+
+
 _CHAIN_REST = T.StructType([
     T.StructField("query_len", T.LongType()),
     T.StructField("tid", T.LongType()),

@@ -33,6 +33,33 @@ def seed_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "target_line", "strand", "x", "y")
 
 
+def chain_gap_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes of the chaining work: per query, target and strand, the largest run of anchors without a gap."""
+    return mp.gap_runs(_anchors(spark, tables_dir)[2])
+
+
+def compare_assemblies(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Matching blocks of a draft assembly's scaffolds on the current assembly, in order along each scaffold.
+
+    Bad draft records, scaffolds without a primary hit and the hits as PAF text
+    go to ``quarantine``, ``unplaced`` and ``paf`` below ``dest``.
+    """
+    path = dest or job_dir(spark, "compare_assemblies")
+    draft = fastx.fasta_records(table(spark, tables_dir, "draft_lines")).withColumn("format", F.lit("fasta"))
+    clean, bad = fastx.validate_records(draft, "drop")
+    bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
+    tg, _, idx = assembly(spark, tables_dir)
+    hits = materialize(mp.map_reads(clean, tg, idx).filter("is_primary"))
+    placed = hits.select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
+    (clean.select("file", "first_line", "name").join(placed, ["file", "first_line"], "left_anti")
+     .write.mode("errorifexists").parquet(os.path.join(path, "unplaced")))
+    hits.select(paf_line(hits).alias("line")).write.mode("errorifexists").text(os.path.join(path, "paf"))
+    return mp.linked_blocks(hits).select(
+        "query_file", "query_line", "block_no", "query_name", "query_len", "query_start", "query_end", "strand",
+        "target_file", "target_line", "target_name", "target_len", "target_start", "target_end", "n_match", "mapq",
+        "score", "link")
+
+
 def _chains(spark, tables_dir, scope):
     tg, _, anchors = _anchors(spark, tables_dir)
     chains = mp.chain_and_select(anchors, K, scope)

@@ -8,6 +8,8 @@ folder and also return the written rows.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -145,6 +147,47 @@ def duplicate_read_names(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.col("_first.first_line").alias("first_line")))
 
 
+def name_collisions(reads: DataFrame) -> DataFrame:
+    """Repeated names per run and sample from ``(delivery, file, run_name, sample, name)``, one row for each read.
+
+    A file of the same name in another delivery is another file.
+    """
+    group = ["run_name", "sample"]
+    in_file = reads.groupBy(*group, "name", "delivery", "file").agg(F.count(F.lit(1)).alias("n"))
+    names = in_file.groupBy(*group, "name").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_files"))
+    totals = (reads.groupBy(*group, "delivery", "file").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(*group).agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_reads")))
+    repeated = names.groupBy(*group).agg(F.count(F.when(F.col("n") >= 2, 1)).alias("n_repeated_names"),
+                                         F.count(F.when(F.col("n_files") >= 2, 1)).alias("n_shared_names"))
+
+    def joined(a: DataFrame, b: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+        """Join on keys where null equals null."""
+        b = b.withColumnsRenamed({c: f"_{c}" for c in keys})
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+        return a.join(b, same, how).drop(*[f"_{c}" for c in keys])
+
+    shared = names.filter("n_files >= 2").select(*group, "name")
+    files = (joined(in_file, shared, [*group, "name"], "left_semi").select(*group, "file").distinct()
+             .groupBy(*group).agg(F.sort_array(F.collect_list("file")).alias("shared_files")))
+    return joined(joined(totals, repeated, group), files, group, "left").select(
+        *group, "n_files", "n_reads", "n_repeated_names", "n_shared_names",
+        F.coalesce("shared_files", F.array().cast("array<string>")).alias("shared_files"))
+
+
+def read_name_collisions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated read names per run and sample over both deliveries, as lanes delivered again leave them."""
+    def delivered(delivery: str, lines: str, notices: str) -> DataFrame:
+        clean, _ = fastx.validate_records(fastx.read_sequences(table(spark, tables_dir, lines))[0], "drop")
+        notes = table(spark, tables_dir, notices).groupBy("file").agg(
+            F.first("run_name").alias("run_name"), F.first("sample").alias("sample"))
+        return (clean.select("file", "name").join(notes, "file", "left")
+                .select(F.lit(delivery).alias("delivery"), "file", "run_name", "sample", "name"))
+
+    # Stored once: names, files and totals are counted from the same rows.
+    return name_collisions(materialize(delivered("first", "read_lines", "read_files").unionByName(
+        delivered("later", "later_lines", "later_files"))))
+
+
 def sample_records(clean: DataFrame, p: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample decided by a hash of (seed, file, first_line) alone."""
     u = F.xxhash64(F.lit(seed), "file", "first_line").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
