@@ -71,30 +71,23 @@ def chain_scores(x: np.ndarray, y: np.ndarray, gstart: np.ndarray, glen: np.ndar
 
 
 def backtrack(f: np.ndarray, pred: np.ndarray, gid: np.ndarray):
-    """Cut anchors into chains; returns per-anchor chain id and per-chain end/stop."""
+    """Cut anchors into chains; returns per-anchor chain id and per-chain end/stop.
+
+    An anchor belongs to the best end among all anchors whose predecessors lead
+    to it. These are found by jumps of doubling length along the predecessors.
+    """
     n = f.size
-    order = np.lexsort((np.arange(n), -f, gid)).tolist()
-    pl = pred.tolist()
-    used = bytearray(n)
-    chain_of = np.full(n, -1, dtype=np.int64)
-    ends, stops = [], []
-    members: list[int] = []
-    owners: list[int] = []
-    for a in order:
-        if used[a]:
-            continue
-        cid = len(ends)
-        cur = a
-        while cur != -1 and not used[cur]:
-            used[cur] = 1
-            members.append(cur)
-            owners.append(cid)
-            cur = pl[cur]
-        ends.append(a)
-        stops.append(cur)
-    if members:
-        chain_of[np.array(members)] = np.array(owners)
-    return chain_of, np.array(ends, dtype=np.int64), np.array(stops, dtype=np.int64)
+    order = np.lexsort((np.arange(n), -f, gid))
+    best = np.empty(n, dtype=np.int64)
+    best[order] = np.arange(n)
+    ahead = pred.copy()
+    while (at := np.flatnonzero(ahead >= 0)).size:
+        np.minimum.at(best, ahead[at], best[at])
+        ahead[at] = ahead[ahead[at]]
+    places, chain_of = np.unique(best, return_inverse=True)
+    first = np.full(places.size, n, dtype=np.int64)
+    np.minimum.at(first, chain_of, np.arange(n))
+    return chain_of, order[places], pred[first]
 
 
 def chain_groups(row, tid, shard, strand, x, y, k=15, max_gap=5000, lookback=50,

@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kmerflow.config import materialize
+
 
 def sketch_shape(eps: float, delta: float) -> tuple[int, int]:
     return math.ceil(math.e / eps), math.ceil(math.log(1.0 / delta))
@@ -42,9 +44,11 @@ def heavy_hashes(values: DataFrame, min_count: int, eps: float = 0.0005, delta:
                  col: str = "hash") -> DataFrame:
     """Values whose sketch estimate is at least ``min_count``, with the estimate."""
     width, depth = sketch_shape(eps, delta)
-    sk = count_min_sketch(values, col, eps, delta)
+    # Both are read once for each row of the sketch.
+    values = materialize(values.select(col))
+    sk = materialize(count_min_sketch(values, col, eps, delta))
     # Estimate every row map-side, then de-duplicate only the heavy candidates.
-    est = values.select(col)
+    est = values
     for r in range(depth):
         part = F.broadcast(sk.filter(F.col("row") == r)
                            .select(F.col("counter").alias(f"_k{r}"), F.col("count").alias(f"_c{r}")))

@@ -1,20 +1,22 @@
 """Seed-and-chain mapping of query sequences against a minimizer index.
 
-    query minimizers --join on hash--> anchors --group by query--> chains
-    chains --primary selection (same task)--> hits --names--> typed hits
+    query minimizers --join on hash--> anchors --group by query and target--> chains
+    chains --group by query, primary selection--> hits --names--> typed hits
 
 The join is an equi-join on hash. The repeat filter caps every hash at
 ``max_occ`` index rows, so each query minimizer meets a bounded number of
 index rows; a hash that is frequent among the queries is spread by adaptive
-skew-join splitting. Anchors are then grouped per query (a query's anchors
-are bounded by its minimizers times ``max_occ``), and one Arrow task runs
-chaining and primary selection for many queries at once. When the number of
-query files is within a fixed bound, a broadcast (file, id) table turns the
-query key into one long for both shuffles.
+skew-join splitting. Anchors are then chained per query, target and strand, so
+a contig as query is spread over tasks by its targets, and a task holds one run
+of anchors without a large gap at a time. Primaries are selected in a second
+step from the far fewer chains. A table that numbers the query files can replace
+their names in these shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kmerflow.config import K
+from kmerflow.config import K, materialize
 from kmerflow.functions.chaining import chain_groups, select_primary
 from kmerflow.functions.text import cut_name
 
@@ -37,42 +39,28 @@ HIT_COLUMNS = ["query_file", "query_line", "query_name", "query_len", "query_sta
                "n_anchors", "score", "second_score", "shard_id"]
 
 
-# Query files get a dense id when their number is within this bound; the
-# (file, id) table is then broadcast and one long replaces the file name in
-# the seed join and chaining shuffles.
-MAX_BROADCAST_FILES = 1 << 18
-_FID_SHIFT = 1 << 40
-
+NUMBERED_KEY = ["query_no", "query_line"]
 
-def file_ids(files: DataFrame):
-    """``(file, _fid)`` dense ids of the distinct files in ``files``, or None
-    when there are more than ``MAX_BROADCAST_FILES`` (the string key is kept).
 
-    The distinct names are a bounded, size-checked list, numbered once and
-    returned as a small local table for broadcasting.
-    """
-    names = [r[0] for r in files.select("file").distinct().limit(MAX_BROADCAST_FILES + 1).collect()]
-    if len(names) > MAX_BROADCAST_FILES:
-        return None
-    rows = [(name, i) for i, name in enumerate(sorted(names))]
-    return files.sparkSession.createDataFrame(rows, "file string, _fid long")
+def file_numbers(files: DataFrame) -> DataFrame:
+    """``(file, query_no)``: a number for each distinct file, fixed once for all uses."""
+    return materialize(files.select("file").distinct().withColumn("query_no", F.monotonically_increasing_id()))
 
 
 def _query_key(df: DataFrame) -> list[str]:
-    return ["qid"] if "qid" in df.columns else QUERY_KEY
+    return NUMBERED_KEY if "query_no" in df.columns else QUERY_KEY
 
 
-def _with_qid(clean: DataFrame, files: DataFrame) -> DataFrame:
-    return clean.join(F.broadcast(files), "file").withColumn(
-        "qid", F.col("_fid") * F.lit(_FID_SHIFT) + F.col("first_line"))
+def _numbered(clean: DataFrame, files: DataFrame) -> DataFrame:
+    return clean.join(files, "file").withColumn("query_line", F.col("first_line"))
 
 
 def query_minimizers(clean: DataFrame, k: int = K, w: int = 10, files: DataFrame | None = None) -> DataFrame:
     """Minimizers of clean query records keyed by (query_file, query_line),
-    or by a compact ``qid`` when a file-id table is given."""
+    or by (query_no, query_line) when a table of file numbers is given."""
     from kmerflow.operators.sketch import minimizers
     if files is not None:
-        return minimizers(_with_qid(clean, files).select("qid", "seq"), ["qid"], k=k, w=w,
+        return minimizers(_numbered(clean, files).select(*NUMBERED_KEY, "seq"), NUMBERED_KEY, k=k, w=w,
                           len_col="query_len")
     q = clean.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"), "seq")
     return minimizers(q, QUERY_KEY, k=k, w=w, len_col="query_len")
@@ -127,117 +115,87 @@ def linked_blocks(primaries: DataFrame) -> DataFrame:
     return primaries.withColumn("block_no", F.row_number().over(along) - 1).withColumn("link", link)
 
 
-_CHAIN_REST = T.StructType([
-    T.StructField("query_len", T.LongType()),
-    T.StructField("tid", T.LongType()),
-    T.StructField("shard_id", T.IntegerType()),
-    T.StructField("strand", T.StringType()),
-    T.StructField("query_start", T.LongType()),
-    T.StructField("query_end", T.LongType()),
-    T.StructField("target_start", T.LongType()),
-    T.StructField("target_end", T.LongType()),
-    T.StructField("n_match", T.LongType()),
-    T.StructField("block_len", T.LongType()),
-    T.StructField("n_anchors", T.IntegerType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("is_primary", T.BooleanType()),
-    T.StructField("mapq", T.IntegerType()),
-    T.StructField("second_score", T.LongType()),
-])
-_ARROW_TYPES = {T.StringType: pa.string(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
-                T.BooleanType: pa.bool_()}
-
-
-def _chain_schema(key_fields: list) -> tuple[T.StructType, pa.Schema]:
-    schema = T.StructType(list(key_fields) + list(_CHAIN_REST.fields))
-    return schema, pa.schema([pa.field(f.name, _ARROW_TYPES[type(f.dataType)]) for f in schema.fields])
-
-
-def _chain_table(t: pa.Table, key: list[str], arrow_schema: pa.Schema, k: int, params: dict,
-                 scope: str | None):
-    """Chains of the whole queries in ``t`` (rows of one query contiguous)."""
-    n = t.num_rows
-    starts = np.zeros(n, dtype=bool)
-    starts[:1] = True
-    for c in key:
-        v = t.column(c).to_numpy(zero_copy_only=False)
-        starts[1:] |= v[1:] != v[:-1]
-    gid = np.cumsum(starts) - 1
-    first = np.nonzero(starts)[0]
-
-    def col(name):
-        return t.column(name).to_numpy(zero_copy_only=False).astype(np.int64)
-
-    ch = chain_groups(gid, col("tid"), col("shard_id"), col("strand"), col("x"), col("y"),
-                      k=k, **params)
-    row = ch["row"]
-    if row.size == 0:
-        return None
-    src = first[row]
-    qlen = col("query_len")[src]
-    minus = ch["strand"] == 1
-    a, e = ch["y0"], ch["y1"] + k
-    qs = np.where(minus, qlen - e, a)
-    qe = np.where(minus, qlen - a, e)
-    ts, te = ch["x0"], ch["x1"] + k
-    if scope is None:
-        is_p = np.zeros(row.size, dtype=bool)
-        mapq = np.zeros(row.size, dtype=np.int64)
-        s2 = np.full(row.size, -1, dtype=np.int64)
-    else:
-        group = row if scope == "global" else row * (1 << 31) + ch["shard"]
-        is_p, mapq, s2 = select_primary(group, ch["score"], ch["tid"], ch["strand"],
-                                        ts, qs, te, qe, ch["n_anchors"])
-    take = pa.array(src)
-    cols = [t.column(c).take(take).combine_chunks() for c in key] + [
-        pa.array(qlen), pa.array(ch["tid"]), pa.array(ch["shard"].astype(np.int32)),
-        pa.array(np.where(minus, "-", "+")),
-        pa.array(qs), pa.array(qe), pa.array(ts), pa.array(te),
-        pa.array(ch["n_match"]), pa.array(np.maximum(te - ts, qe - qs)),
-        pa.array(ch["n_anchors"].astype(np.int32)), pa.array(ch["score"]),
-        pa.array(is_p) if scope else pa.nulls(row.size, pa.bool_()),
-        pa.array(mapq.astype(np.int32)) if scope else pa.nulls(row.size, pa.int32()),
-        pa.array(s2, mask=s2 < 0) if scope else pa.nulls(row.size, pa.int64()),
-    ]
-    return pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
-
-
-def _chain_stream(k: int, params: dict, scope: str | None, key: list[str] = QUERY_KEY,
-                  arrow_schema: pa.Schema | None = None, min_rows: int = 1 << 16):
-    """Consume anchor batches sorted by query; a query split across batches
-    is carried into the next one, so every query is chained whole."""
-    if arrow_schema is None:
-        arrow_schema = _chain_schema([T.StructField("query_file", T.StringType()),
-                                      T.StructField("query_line", T.LongType())])[1]
-
-    def run(batches):
-        pending = []
-        size = 0
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            pending.append(b)
-            size += b.num_rows
-            if size < min_rows:
-                continue
-            t = pa.Table.from_batches(pending)
-            tail = None
-            for c in key:
-                v = t.column(c)
-                eq = pc.equal(v, v[t.num_rows - 1])
-                tail = eq if tail is None else pc.and_(tail, eq)
-            cut = t.num_rows - int(pc.sum(tail).as_py())
-            if cut == 0:
+def _group_starts(rows: pa.Table, columns: list[str], max_gap: int | None) -> np.ndarray:
+    """Whether a row differs from the one before in ``columns`` or lies over ``max_gap`` behind it."""
+    new = np.ones(rows.num_rows, dtype=bool)
+    new[1:] = False
+    for c in columns:
+        v = rows.column(c).combine_chunks()
+        new[1:] |= pc.not_equal(v[1:], v[:-1]).to_numpy(zero_copy_only=False)
+    if max_gap is not None:
+        new[1:] |= np.diff(rows.column("x").to_numpy()) > max_gap
+    return new
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str], max_gap: int | None = None,
+                 min_rows: int = 1 << 16) -> Iterator[pa.Table]:
+    """Join sorted batches into tables of about ``min_rows`` rows that never cut a group.
+
+    A group ends where ``columns`` change or, with ``max_gap``, where ``x`` jumps further.
+    """
+    waiting, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        size += batch.num_rows
+        if size >= min_rows:
+            last = [w.slice(w.num_rows - 1) for w in waiting[-1:]]
+            starts = np.flatnonzero(_group_starts(pa.Table.from_batches([*last, batch]), columns, max_gap))
+            cut = int(starts[-1]) - len(last)
+            if cut > 0 or (cut == 0 and waiting):
+                yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+                waiting, batch = [], batch.slice(cut)
+                size = batch.num_rows
+        waiting.append(batch)
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+_CHAIN_FIELDS = ("query_len long, tid long, shard_id int, strand string, query_start long, query_end long, "
+                 "target_start long, target_end long, n_match long, block_len long, n_anchors int, score long")
+_PRIMARY_FIELDS = "is_primary boolean, mapq int, second_score long"
+
+
+def _ints(rows: pa.Table, column: str) -> np.ndarray:
+    return rows.column(column).to_numpy().astype(np.int64)
+
+
+def _chain(key: list[str], k: int, params: dict, min_rows: int = 1 << 16):
+    """Chains of anchors that arrive sorted by query, target, strand and ``x``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, [*key, "tid", "strand"], params["max_gap"], min_rows):
+            new_query = _group_starts(rows, key, None)
+            found = chain_groups(np.cumsum(new_query) - 1, *(_ints(rows, c) for c in ("tid", "shard_id", "strand", "x", "y")),
+                                 k=k, **params)
+            if not found["row"].size:
                 continue
-            out = _chain_table(t.slice(0, cut), key, arrow_schema, k, params, scope)
-            if out is not None:
-                yield out
-            rest = t.slice(cut)
-            pending, size = rest.to_batches(), rest.num_rows
-        if pending:
-            out = _chain_table(pa.Table.from_batches(pending), key, arrow_schema, k, params, scope)
-            if out is not None:
-                yield out
+            at = np.flatnonzero(new_query)[found["row"]]
+            query_len, minus = _ints(rows, "query_len")[at], found["strand"] == 1
+            a, e = found["y0"], found["y1"] + k
+            query = np.where(minus, query_len - e, a), np.where(minus, query_len - a, e)
+            target = found["x0"], found["x1"] + k
+            columns = {c: rows.column(c).take(pa.array(at)).combine_chunks() for c in key} | {
+                "query_len": query_len, "tid": found["tid"], "shard_id": found["shard"].astype(np.int32),
+                "strand": np.where(minus, "-", "+"), "query_start": query[0], "query_end": query[1],
+                "target_start": target[0], "target_end": target[1], "n_match": found["n_match"],
+                "block_len": np.maximum(target[1] - target[0], query[1] - query[0]),
+                "n_anchors": found["n_anchors"].astype(np.int32), "score": found["score"]}
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+    return run
+
+
+def _mark_primaries(group: list[str], min_rows: int = 1 << 16):
+    """Add primary flag, mapq and second score to chains that arrive sorted by ``group``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, group, None, min_rows):
+            minus = pc.equal(rows.column("strand"), "-").to_numpy().astype(np.int64)
+            primary, mapq, second = select_primary(
+                np.cumsum(_group_starts(rows, group, None)), _ints(rows, "score"), _ints(rows, "tid"), minus,
+                *(_ints(rows, c) for c in ("target_start", "query_start", "target_end", "query_end", "n_anchors")))
+            marked = (rows.append_column("is_primary", pa.array(primary))
+                      .append_column("mapq", pa.array(mapq.astype(np.int32)))
+                      .append_column("second_score", pa.array(second, mask=second < 0)))
+            yield from marked.combine_chunks().to_batches()
     return run
 
 
@@ -245,21 +203,22 @@ def chain_and_select(anchors: DataFrame, k: int = K, scope: str | None = "global
                      **params) -> DataFrame:
     """Chains of anchors per (query, target, strand), with primaries per query
     (``scope='global'``) or per (query, shard) (``scope='shard'``); ``scope=None``
-    returns bare chains.
-
-    Anchors are hash-partitioned by query and sorted within partitions, then
-    streamed to the kernel as flat Arrow batches; a query's anchors stay in one
-    task but are never packed into one row, and the sort spills as needed.
+    returns bare chains without the primary columns.
     """
-    p = {**CHAIN_DEFAULTS, **params}
+    if scope not in (None, "global", "shard"):
+        raise ValueError(f"unknown scope {scope!r}")
     key = _query_key(anchors)
-    flat = (anchors
-            .select(*key, "query_len", "tid", "shard_id",
-                    F.when(F.col("strand") == "+", 0).otherwise(1).alias("strand"), "x", "y")
-            .repartition(*key)
-            .sortWithinPartitions(*key))
-    schema, arrow_schema = _chain_schema([flat.schema[c] for c in key])
-    return flat.mapInArrow(_chain_stream(k, p, scope, key, arrow_schema), schema)
+    run = [*key, "tid", "strand"]
+    sorted_anchors = (anchors.select(*key, "query_len", "tid", "shard_id",
+                                     F.when(F.col("strand") == "+", 0).otherwise(1).alias("strand"), "x", "y")
+                      .repartition(*run).sortWithinPartitions(*run, "x"))
+    fields = T.StructType([sorted_anchors.schema[c] for c in key] + T.StructType.fromDDL(_CHAIN_FIELDS).fields)
+    chains = sorted_anchors.mapInArrow(_chain(key, k, {**CHAIN_DEFAULTS, **params}), fields)
+    if scope is None:
+        return chains
+    group = key if scope == "global" else [*key, "shard_id"]
+    marked = T.StructType(fields.fields + T.StructType.fromDDL(_PRIMARY_FIELDS).fields)
+    return chains.repartition(*group).sortWithinPartitions(*group).mapInArrow(_mark_primaries(group), marked)
 
 
 def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame,
@@ -267,11 +226,10 @@ def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame,
     """Attach target and query keys, names (cut at whitespace) and lengths."""
     tg = catalog_tid.select("tid", "target_file", "target_line",
                             cut_name(F.col("target_name")).alias("target_name"), "target_len")
-    if "qid" in chains.columns:
-        qn = _with_qid(clean, files).select(
-            "qid", F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
-            cut_name(F.col("name")).alias("query_name"))
-        return chains.join(tg, "tid").join(qn, "qid").select(*HIT_COLUMNS)
+    if files is not None:
+        qn = _numbered(clean, files).select(*NUMBERED_KEY, F.col("file").alias("query_file"),
+                                            cut_name(F.col("name")).alias("query_name"))
+        return chains.join(tg, "tid").join(qn, NUMBERED_KEY).select(*HIT_COLUMNS)
     qn = clean.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
                       cut_name(F.col("name")).alias("query_name"))
     return chains.join(tg, "tid").join(qn, QUERY_KEY).select(*HIT_COLUMNS)
@@ -279,8 +237,8 @@ def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame,
 
 def map_reads(clean: DataFrame, tg: DataFrame, index: DataFrame, k: int = K, w: int = 10,
               scope: str = "global", files: DataFrame | None = None, **params) -> DataFrame:
-    """Typed hits of clean query records against a filtered index. With a
-    file-id table (see ``file_ids``) queries travel as one long id."""
+    """Typed hits of clean query records against a filtered index. With a table
+    of ``file_numbers``, queries travel without their files' names."""
     anchors = seed_anchors(query_minimizers(clean, k, w, files), index, k)
     chains = chain_and_select(anchors, k, scope, **params)
     return name_hits(chains, tg, clean, files)

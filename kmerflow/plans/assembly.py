@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, MAX_OCC, W, job_dir, table
+from kmerflow.config import K, MAX_OCC, W, job_dir, materialize, table
 from kmerflow.operators import index as ix
 from kmerflow.operators.chunks import balanced_parts
 from kmerflow.plans.common import assembly
@@ -55,7 +55,7 @@ def write_index(spark: SparkSession, genome_lines: DataFrame, shard_files: DataF
     ix.target_catalog(tg).write.mode(mode).partitionBy("shard_id").parquet(os.path.join(dest, "catalog"))
     # The unfiltered index is computed once and kept; counts and the filtered
     # index are read from it instead of re-deriving minimizers.
-    ix.build_index(tg, k, w).write.mode(mode).partitionBy("shard_id").parquet(
+    ix.build_index(tg, k, w).select(*INDEX_COLUMNS).write.mode(mode).partitionBy("shard_id").parquet(
         os.path.join(dest, "raw_index"))
     raw = spark.read.parquet(os.path.join(dest, "raw_index"))
     ix.repeat_counts(raw, "shard").write.mode(mode).partitionBy("shard_id").parquet(
@@ -123,8 +123,10 @@ def rebuild_index_shards(spark: SparkSession, genome_lines: DataFrame, shard_fil
     """
     load_index(spark, dest, k, w, max_occ)
     chosen = [int(s) for s in shards]
-    tg = ix.targets(genome_lines, shard_files)
-    new_raw = ix.build_index(tg.filter(F.col("shard_id").isin(chosen)), k, w)
+    # Only the chosen shards' files are parsed.
+    files = shard_files.filter(F.col("shard_id").isin(chosen)).select(F.col("fasta_file").alias("file"))
+    tg = ix.targets(genome_lines.join(files, "file", "left_semi"), shard_files)
+    new_raw = materialize(ix.build_index(tg.filter(F.col("shard_id").isin(chosen)), k, w).select(*INDEX_COLUMNS))
     new_counts = ix.repeat_counts(new_raw, "shard")
     old_counts = spark.read.parquet(os.path.join(dest, "hash_counts"))
     kept_counts = old_counts.filter(~F.col("shard_id").isin(chosen))
@@ -144,6 +146,7 @@ def rebuild_index_shards(spark: SparkSession, genome_lines: DataFrame, shard_fil
         raise ValueError(f"shards {empty} would have no index rows; rebuild the whole index")
     over = {"partitionOverwriteMode": "dynamic"}
     rows.write.options(**over).mode("overwrite").partitionBy("shard_id").parquet(os.path.join(dest, "index"))
+    new_raw.write.options(**over).mode("overwrite").partitionBy("shard_id").parquet(os.path.join(dest, "raw_index"))
     new_counts.write.options(**over).mode("overwrite").partitionBy("shard_id").parquet(
         os.path.join(dest, "hash_counts"))
     ix.target_catalog(tg.filter(F.col("shard_id").isin(chosen))).write.options(**over) \

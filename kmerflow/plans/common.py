@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kmerflow.config import K, MAX_OCC, W, table
 from kmerflow.operators.index import index_genome
-from kmerflow.operators.mapping import file_ids, map_reads
+from kmerflow.operators.mapping import file_numbers, map_reads
 from kmerflow.sources.fastx import read_sequences, validate_records
 
 
@@ -37,7 +37,7 @@ def assembly(spark: SparkSession, tables_dir: str, scope: str = "global", k: int
 def native_hits(spark: SparkSession, tables_dir: str, scope: str = "global") -> DataFrame:
     """Hits of every clean query read against the assembly."""
     tg, _, index = assembly(spark, tables_dir, scope)
-    files = file_ids(table(spark, tables_dir, "read_lines"))
+    files = file_numbers(table(spark, tables_dir, "read_lines"))
     return map_reads(clean_queries(spark, tables_dir), tg, index, scope=scope, files=files)
 
 

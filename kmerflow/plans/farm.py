@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from kmerflow.config import job_dir, table
 from kmerflow.operators import farm
-from kmerflow.plans.common import native_hits
+from kmerflow.operators.mapping import map_reads
+from kmerflow.plans.common import assembly, clean_queries
 from kmerflow.sources.paf import HIT_FIELDS, parse_paf
 
 INGEST_COLUMNS = farm.LINE_KEY + HIT_FIELDS
@@ -36,7 +37,7 @@ def read_paf(spark: SparkSession, tables_dir: str, dest: str | None = None) -> D
     """Typed hits of the aligner's raw output; malformed lines go to ``dest/bad_lines`` with their reason."""
     out, _ = _tables(spark, tables_dir)
     hits, bad = parse_paf(out, "line", farm.LINE_KEY)
-    bad.write.mode("overwrite").parquet(os.path.join(dest or job_dir(spark, "read_paf"), "bad_lines"))
+    bad.write.mode("errorifexists").parquet(os.path.join(dest or job_dir(spark, "read_paf"), "bad_lines"))
     return hits
 
 
@@ -154,7 +155,10 @@ def aligner_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ext = hits.filter(F.col("is_primary")).select("run_id", "query_name", "target_name", "strand",
                                                   "target_start", "target_end")
     run_files = runs.select("run_id", F.col("query_file")).distinct()
-    nat = (native_hits(spark, tables_dir).filter(F.col("is_primary"))
+    # Only the runs' own files are mapped.
+    reads = clean_queries(spark, tables_dir).join(run_files.select(F.col("query_file").alias("file")), "file", "left_semi")
+    targets, _, index = assembly(spark, tables_dir)
+    nat = (map_reads(reads, targets, index).filter(F.col("is_primary"))
            .join(run_files, "query_file")
            .select("run_id", "query_name", "target_name", "strand", "target_start", "target_end"))
     key = ["run_id", "query_name"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmerflow.config import K, N_CHUNKS, W, job_dir, materialize, table
+from kmerflow.functions.text import cut_name
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.chunks import balanced_parts, rank_in_order
 from kmerflow.plans.common import (assembly, clean_queries, native_hits, query_records,
@@ -121,11 +122,23 @@ def hits_in_region(spark: SparkSession, tables_dir: str, target_name: str = "ctg
     """Hits on targets named ``target_name`` overlapping ``[start, end)``."""
     if not 0 <= start < end:
         raise ValueError("need 0 <= start < end")
-    h = map_sequences(spark, tables_dir)
+    tg, _, idx = assembly(spark, tables_dir)
+    clean = clean_queries(spark, tables_dir)
+    named = tg.filter(cut_name(F.col("target_name")) == target_name).select("tid")
+    hashes = idx.join(named, "tid", "left_semi").select("hash").distinct()
+    # A read without a seed on the target has no hit there and need not be mapped.
+    seeded = materialize(_seeded(clean, hashes))
+    h = mp.map_reads(clean.join(seeded, ["file", "first_line"], "left_semi"), tg, idx)
     return h.filter((F.col("target_name") == target_name) & (F.col("target_start") < end)
                     & (F.col("target_end") > start))
 
 
+def _seeded(clean: DataFrame, hashes: DataFrame) -> DataFrame:
+    """``(file, first_line)`` of the reads with a minimizer among ``hashes``."""
+    return (mp.query_minimizers(clean, K, W).join(hashes, "hash", "left_semi")
+            .select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line")).distinct())
+
+
 def paf_rows(hits: DataFrame) -> DataFrame:
     return hits.select(*mp.HIT_KEY, paf_line(hits).alias("line"))
 
@@ -211,14 +224,14 @@ def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
 
 def unmapped_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reads without any hit, with the reason and their record fields."""
-    tg, clean, anchors = _anchors(spark, tables_dir)
-    hits = mp.name_hits(mp.chain_and_select(anchors, K, "global"), tg, clean)
+    _, _, idx = assembly(spark, tables_dir)
+    clean = clean_queries(spark, tables_dir)
     key = ["file", "first_line"]
-    mapped = hits.select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
-    seeded = anchors.select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
+    chains = mp.chain_and_select(mp.seed_anchors(mp.query_minimizers(clean, K, W), idx, K), K, None)
+    mapped = chains.select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
     seq_len = F.length("seq").cast("long")
-    un = clean.join(mapped, key, "left_anti")
-    seeded_flag = un.select(*key).join(seeded, key, "left_semi").withColumn("_seeded", F.lit(True))
+    un = materialize(clean.select(*key, "name", "format", "description", "seq", "quality").join(mapped, key, "left_anti"))
+    seeded_flag = _seeded(un, idx.select("hash").distinct()).withColumn("_seeded", F.lit(True))
     reason = (F.when(seq_len < K + W - 1, F.lit("short"))
               .when(F.col("_seeded").isNull(), F.lit("no_seed")).otherwise(F.lit("no_chain")))
     return (un.join(seeded_flag, key, "left")

@@ -45,7 +45,7 @@ def read_fasta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_sequences(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Records of all query files; files of other kinds are listed in ``dest/rejected_files``."""
     records, rejected = query_records(spark, tables_dir)
-    rejected.write.mode("overwrite").parquet(os.path.join(dest or job_dir(spark, "read_sequences"), "rejected_files"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(dest or job_dir(spark, "read_sequences"), "rejected_files"))
     return records.select(*SEQ_COLUMNS, "format")
 
 
@@ -63,7 +63,7 @@ def validate_records(spark: SparkSession, tables_dir: str, mode: str = "drop",
     """Well-formed query records; bad ones go to ``dest/quarantine`` with reason and raw lines."""
     records, _ = query_records(spark, tables_dir)
     kept, bad = fastx.validate_records(records, mode)
-    bad.write.mode("overwrite").parquet(os.path.join(dest or job_dir(spark, "validate_records"), "quarantine"))
+    bad.write.mode("errorifexists").parquet(os.path.join(dest or job_dir(spark, "validate_records"), "quarantine"))
     cols = CLEAN_COLUMNS + (["error"] if mode == "permissive" else [])
     return kept.select(*cols)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, W, table
+from kmerflow.config import K, W, materialize, table
 from kmerflow.operators import coverage as cv
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.index import target_catalog
@@ -17,14 +17,19 @@ def _primaries(spark, tables_dir):
     return native_hits(spark, tables_dir, "global").filter(F.col("is_primary"))
 
 
+def _primary_spans(spark, tables_dir):
+    """Target spans of the primary hits, computed once for the several uses coverage has for them."""
+    return materialize(_primaries(spark, tables_dir).select(*cv.TKEY, "target_start", "target_end"))
+
+
 def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     tg, _, _ = assembly(spark, tables_dir)
-    return cv.target_coverage(target_catalog(tg), _primaries(spark, tables_dir))
+    return cv.target_coverage(target_catalog(tg), _primary_spans(spark, tables_dir))
 
 
 def coverage_windows(spark: SparkSession, tables_dir: str, size: int = 10000) -> DataFrame:
     tg, _, _ = assembly(spark, tables_dir)
-    return cv.coverage_windows(target_catalog(tg), _primaries(spark, tables_dir), size)
+    return cv.coverage_windows(target_catalog(tg), _primary_spans(spark, tables_dir), size)
 
 
 def strand_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

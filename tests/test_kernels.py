@@ -113,7 +113,7 @@ def test_two_identical_targets_give_one_primary_and_one_secondary():
 def test_chain_stream_carries_queries_across_batches():
     import pyarrow as pa
 
-    from kmerflow.operators.mapping import CHAIN_DEFAULTS, _chain_stream
+    from kmerflow.operators.mapping import CHAIN_DEFAULTS, QUERY_KEY, _chain, _mark_primaries
 
     rng = random.Random(5)
     rows = []
@@ -125,11 +125,31 @@ def test_chain_stream_carries_queries_across_batches():
     table = pa.table({n: [r[i] for r in rows] for i, n in enumerate(names)})
 
     def run(batch_rows, min_rows):
-        fn = _chain_stream(15, CHAIN_DEFAULTS, "global", min_rows=min_rows)
-        out = list(fn(iter(table.to_batches(max_chunksize=batch_rows))))
+        chains = _chain(QUERY_KEY, 15, CHAIN_DEFAULTS, min_rows)(iter(table.to_batches(max_chunksize=batch_rows)))
+        out = _mark_primaries(QUERY_KEY, min_rows)(chains)
         return sorted(tuple(r.values()) for b in out for r in b.to_pylist())
 
     whole = run(len(rows), 1 << 20)
     assert whole
     for size, min_rows in [(1, 1), (7, 5), (33, 40), (100, 1)]:
         assert run(size, min_rows) == whole
+
+
+def test_long_query_is_chained_in_parts_at_gaps():
+    import pyarrow as pa
+
+    from kmerflow.operators.mapping import CHAIN_DEFAULTS, QUERY_KEY, _chain, whole_groups
+
+    # One contig on one target: 50 blocks of anchors with gaps that no chain crosses.
+    x = np.concatenate([i * 20_000 + 100 * np.arange(40) for i in range(50)])
+    n = len(x)
+    table = pa.table({"query_file": ["f"] * n, "query_line": np.zeros(n, int), "query_len": np.full(n, 2_000_000),
+                      "tid": np.ones(n, int), "shard_id": np.zeros(n, int), "strand": np.zeros(n, int), "x": x, "y": x})
+    batches = table.to_batches(max_chunksize=64)
+    parts = list(whole_groups(iter(batches), [*QUERY_KEY, "tid", "strand"], 5000, 100))
+    assert max(p.num_rows for p in parts) < 200 and sum(p.num_rows for p in parts) == n
+
+    def run(min_rows):
+        return [tuple(r.values()) for b in _chain(QUERY_KEY, 15, CHAIN_DEFAULTS, min_rows)(iter(batches)) for r in b.to_pylist()]
+
+    assert len(run(100)) == 50 and sorted(run(100)) == sorted(run(1 << 20))

@@ -143,3 +143,22 @@ def test_mapping_from_written_index(spark, data_dir, tmp_out):
                          assembly.table(spark, d, "shard_files"), bad, max_occ=50)
     with pytest.raises(ValueError):
         assembly.indexed_assembly(spark, bad)
+
+
+def test_one_contig_is_chained_in_several_tasks(spark):
+    """A contig made of all targets: its anchors are spread over tasks, and each part maps to its source."""
+    from kmerflow.operators import mapping as mp
+    contig = "".join(_genome()[:6])
+    genome, shard_files, clean, _ = _setup(spark, lambda i: 0, [("contig", contig)])
+    tg, _, idx = index_genome(genome, shard_files)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chains = mp.chain_and_select(mp.seed_anchors(mp.query_minimizers(clean), idx), scope=None)
+        assert chains.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    named = mp.map_reads(clean, tg, idx)
+    numbered = mp.map_reads(clean, tg, idx, files=mp.file_numbers(clean))
+    best = {r["target_name"]: r["query_start"] // 3000 for r in named.filter("is_primary AND score > 1000").collect()}
+    assert {k: v for k, v in best.items() if k not in ("t0", "t6")} == {f"t{i}": i for i in range(1, 6)}
+    assert _key_rows(named) == _key_rows(numbered)
