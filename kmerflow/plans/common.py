@@ -34,11 +34,12 @@ def assembly(spark: SparkSession, tables_dir: str, scope: str = "global", k: int
                         table(spark, tables_dir, "shard_files"), k, w, max_occ, scope)
 
 
-def native_hits(spark: SparkSession, tables_dir: str, scope: str = "global") -> DataFrame:
-    """Hits of every clean query read against the assembly."""
-    tg, _, index = assembly(spark, tables_dir, scope)
+def native_hits(spark: SparkSession, tables_dir: str, scope: str = "global", k: int = K, w: int = W,
+                max_occ: int = MAX_OCC, **chaining) -> DataFrame:
+    """Hits of every clean query read against the assembly; ``chaining`` changes ``CHAIN_DEFAULTS``."""
+    tg, _, index = assembly(spark, tables_dir, scope, k, w, max_occ)
     files = file_numbers(table(spark, tables_dir, "read_lines"))
-    return map_reads(clean_queries(spark, tables_dir), tg, index, scope=scope, files=files)
+    return map_reads(clean_queries(spark, tables_dir), tg, index, k, w, scope, files, **chaining)
 
 
 def with_each_shard(df: DataFrame, shard_files: DataFrame) -> DataFrame:

@@ -76,15 +76,18 @@ def select_primary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                         "second_score")
 
 
-def map_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits of every clean read against the whole assembly (global scope)."""
-    return native_hits(spark, tables_dir, "global")
+def map_sequences(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
+    """Hits of every clean read against the whole assembly (global scope).
+
+    ``settings`` are ``k``, ``w``, ``max_occ`` and the chaining thresholds.
+    """
+    return native_hits(spark, tables_dir, "global", **settings)
 
 
-def map_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
+def map_sharded(spark: SparkSession, tables_dir: str, **settings) -> DataFrame:
     """Every read against each shard on its own: repeat counts and primary
     selection are per shard, as when each shard is mapped separately."""
-    return native_hits(spark, tables_dir, "shard")
+    return native_hits(spark, tables_dir, "shard", **settings)
 
 
 def shard_scope_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

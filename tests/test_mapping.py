@@ -162,3 +162,11 @@ def test_one_contig_is_chained_in_several_tasks(spark):
     best = {r["target_name"]: r["query_start"] // 3000 for r in named.filter("is_primary AND score > 1000").collect()}
     assert {k: v for k, v in best.items() if k not in ("t0", "t6")} == {f"t{i}": i for i in range(1, 6)}
     assert _key_rows(named) == _key_rows(numbered)
+
+
+def test_mapping_settings_reach_the_chaining(spark, data_dir):
+    import os
+
+    from kmerflow.plans import mapping
+    strict = mapping.map_sequences(spark, os.path.join(data_dir, "sf0.001"), k=13, w=8, min_score=100).select("score").collect()
+    assert strict and min(r["score"] for r in strict) >= 100
