@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kmerflow.config import stored, table
+from kmerflow.config import job_dir, stored, table
 from kmerflow.llm import bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, sharding, toxicity, url_reputation
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -26,13 +26,15 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and slot of every document after a full random shuffle."""
-    text = F.coalesce("text", F.lit(""))
-    docs = table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
-    return sharding.shuffle_into_shards(docs).select(
-        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Write all documents into shards in random order; what the shards hold, by shard and slot."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
+    numbered = sharding.shuffle_into_shards(table(spark, tables_dir, "documents"), size_col=size)
+    shards = sharding.write_shards(numbered, job_dir(spark, "document_shards"))
+    text = F.coalesce("row.text", F.lit(""))
+    return shards.select(
+        "row.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,23 +13,24 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARDS = 24
 BUCKET_BYTES = 16 << 20
 
 
-def shuffle_into_shards(records: DataFrame, id_col: str = "doc_id", size_col: str = "size",
+def shuffle_into_shards(records: DataFrame, id_col: str = "doc_id", size_col: str | Column = "size",
                         shards: int = SHARDS, seed: int = 7, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Number ``records`` at random: ``row`` (a struct of all columns), ``shard`` and ``slot``.
 
-    ``size_col`` holds each record's bytes in the shard; buckets hold about
-    ``bucket_bytes`` of them.
+    ``size_col`` names or computes each record's bytes in the shard; buckets hold
+    about ``bucket_bytes`` of them.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
-    total = records.agg(F.sum(F.col(f"`{size_col}`")).alias("b")).first()["b"] or 0
+    size = F.col(f"`{size_col}`") if isinstance(size_col, str) else size_col
+    total = records.agg(F.sum(size).alias("b")).first()["b"] or 0
     buckets = int(total) // bucket_bytes + 1
     others = [F.col(f"`{c}`") for c in records.columns if c != id_col]
     key = F.when(F.col(f"`{id_col}`").isNull(), F.xxhash64(F.lit(seed), *others)).otherwise(
@@ -39,21 +40,22 @@ def shuffle_into_shards(records: DataFrame, id_col: str = "doc_id", size_col: st
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (scattered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
               .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    # Neighbouring buckets share a task, so that tasks hold the numbers in order and can write shards at once.
     # Sorted first, so that a bucket built again after a lost executor gets the same order.
-    filled = (scattered.groupBy("_bucket")
+    filled = (scattered.repartitionByRange("_bucket").groupBy("_bucket")
               .agg(F.sort_array(F.collect_list(F.struct("_key", "row"))).alias("_rows"))
-              .join(starts, "_bucket").sortWithinPartitions("_bucket"))
+              .join(F.broadcast(starts), "_bucket").sortWithinPartitions("_bucket"))
     number = F.col("_start") + F.col("_at")
     return (filled.select("_start", F.posexplode(F.shuffle("_rows", seed)).alias("_at", "_record"))
             .select("_record.row", F.pmod(number, F.lit(shards)).cast("int").alias("shard"),
                     F.floor(number / shards).cast("long").alias("slot")))
 
 
-def write_shards(numbered: DataFrame, path: str, parts: int) -> None:
-    """Write numbered records below ``path``, one folder for each shard, in slot order.
+def write_shards(numbered: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``shuffle_into_shards`` below ``path`` and read it again.
 
-    ``parts`` bounds how many tasks share the work; a shard's files are in
-    order by name.
+    Each shard has a folder, with records in slot order and files in order by
+    name. The result has the columns of ``numbered``.
     """
-    (numbered.select("shard", "slot", "row.*").repartitionByRange(parts, "shard", "slot")
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
+    numbered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return numbered.sparkSession.read.schema(numbered.schema).parquet(path).select(numbered.columns)

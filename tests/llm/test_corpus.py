@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -147,6 +148,36 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def shard_files(shards):
+    """Records of each shard in the order of its files."""
+    folders = defaultdict(list)
+    for file in sorted(shards.inputFiles()):
+        folders[int(re.search(r"/shard=(\d+)/", file)[1])] += shards.sparkSession.read.parquet(file).select("slot", "row.*").collect()
+    assert all([r.slot for r in part] == list(range(len(part))) for part in folders.values())
+    return folders
+
+
+def test_shards_hold_whole_records(spark, tmp_out, docs, rows):
+    docs.write.parquet(f"{tmp_out}/documents.parquet")
+    said = queries.shard_documents(spark, tmp_out)
+    folders = shard_files(said)
+    assert sorted(tuple(r)[1:] for part in folders.values() for r in part) == sorted(rows)
+    at = {r.doc_id: (shard, r.slot, (r.text or "").encode()) for shard, part in folders.items() for r in part}
+    assert {r.doc_id: (r.shard, r.slot, r.size, r.text_crc32) for r in said.collect()} == {
+        i: (shard, slot, len(text) + 8, zlib.crc32(text)) for i, (shard, slot, text) in at.items()}
+
+
+def test_shards_of_many_tasks_are_in_order(spark, tmp_out, docs, rows):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = sharding.shuffle_into_shards(docs, size_col=F.lit(100), shards=2, bucket_bytes=500)
+        shards = sharding.write_shards(numbered, f"{tmp_out}/shards")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(shards.inputFiles()) > 2 and sum(map(len, shard_files(shards).values())) == len(rows)
+    assert sharding.write_shards(sharding.shuffle_into_shards(docs.limit(0), size_col=F.lit(1)), f"{tmp_out}/none").count() == 0
+
+
 def test_fingerprints_estimate_resemblance(spark, tmp_out, docs, rows):
     docs.write.parquet(f"{tmp_out}/documents.parquet")
     got = {r.doc_id: r for r in queries.fingerprint_documents(spark, tmp_out).collect()}
