@@ -6,8 +6,10 @@ product of two terms' factors for each pair, so an insult next to a mention of
 a group can weigh more than both alone.
 
 The machine is fitted on at most ``SAMPLE`` labelled texts, chosen by a hash of
-their id. Only bins whose texts are toxic more or less often than chance explains
-get weights, so rare ordinary words teach nothing.
+their id. Bins get weights and factors if their texts are toxic more or less often
+than chance explains. Others get them if they tell something next to another bin:
+a first fit misjudges the texts that hold both. So words that are harmless alone
+and toxic together count, while rare ordinary words teach nothing.
 
 Null and empty texts get the score of a text without terms. Rows without a
 label, or labelled twice, teach nothing or twice. If the labels lack one of the
@@ -31,6 +33,7 @@ FACTORS = 8
 SAMPLE = 20_000
 MIN_TEXTS = 3
 MIN_ERRORS = 4.0
+MIN_PAIR_TEXTS = 10
 EPOCHS = 100
 BATCH = 256
 RATE = 0.1
@@ -59,6 +62,40 @@ def telling_bins(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return np.flatnonzero((texts >= MIN_TEXTS) & (errors >= MIN_ERRORS))
 
 
+def telling_pairs(sets: list[np.ndarray], wrong: np.ndarray, spread: float) -> np.ndarray:
+    """Bins that stand next to another one in more of the ``wrong`` texts than chance explains.
+
+    ``spread`` is the standard deviation of one label. All pairs of bins that share
+    ``MIN_PAIR_TEXTS`` wrong texts are looked at.
+    """
+    missed = [s for s, w in zip(sets, wrong, strict=True) if w]
+    if len(missed) < MIN_PAIR_TEXTS:
+        return np.zeros(0, int)
+    some = np.flatnonzero(np.bincount(np.concatenate(missed), minlength=BINS) >= MIN_PAIR_TEXTS)
+    place = np.full(BINS, -1)
+    place[some] = np.arange(len(some))
+
+    def table(part: list[np.ndarray], rows: int) -> np.ndarray:
+        held = np.zeros((rows, len(some)), bool)
+        for row, bins in zip(held, part, strict=False):
+            row[place[bins][place[bins] >= 0]] = True
+        return held
+
+    # One bit for each text, so that the texts of two bins are counted without a table of all pairs.
+    bits = np.concatenate([np.packbits(table(sets[at:at + 1024], 1024), axis=0) for at in range(0, len(sets), 1024)])
+    bits = np.ascontiguousarray(bits.T).view(np.uint64)
+    held, telling = table(missed, len(missed)).astype(np.float32), np.zeros(len(some), bool)
+    for at in range(0, len(some), 256):
+        common = held[:, at:at + 256].T @ held[:, at:]
+        left, right = np.nonzero(np.triu(common >= MIN_PAIR_TEXTS, 1))
+        for first in range(0, len(left), 1 << 14):
+            a, b = left[first:first + (1 << 14)], right[first:first + (1 << 14)]
+            texts = np.bitwise_count(bits[at + a] & bits[at + b]).sum(axis=1, dtype=np.int64)
+            found = common[a, b] - wrong.mean() * texts >= MIN_ERRORS * spread * np.sqrt(texts)
+            telling[at + a[found]] = telling[at + b[found]] = True
+    return some[telling]
+
+
 @dataclass
 class FactorizationMachine:
     """``bias``, one ``weight`` and ``FACTORS`` factors for each bin."""
@@ -89,14 +126,25 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, sets: list[np.ndarray], labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
-        """Logistic loss, minimised in small batches with a step size for each parameter (AdaGrad)."""
+        """Fit on the bins that tell something alone, then also on those that do so in pairs."""
+        share = float(labels.mean()) if len(labels) else 0.0
+        if share in (0.0, 1.0):
+            return cls.fit_bins(sets, labels, np.zeros(0, int), seed)
+        alone = telling_bins(sets, labels)
+        machine = cls.fit_bins(sets, labels, alone, seed)
+        wrong = np.concatenate([machine.scores(sets[at:at + BATCH]) for at in range(0, len(sets), BATCH)]) >= 0.5
+        used = np.union1d(alone, telling_pairs(sets, wrong != (labels == 1), np.sqrt(share * (1 - share))))
+        return machine if len(used) == len(alone) else cls.fit_bins(sets, labels, used, seed)
+
+    @classmethod
+    def fit_bins(cls, sets: list[np.ndarray], labels: np.ndarray, used: np.ndarray, seed: int) -> FactorizationMachine:
+        """Logistic loss over the ``used`` bins, minimised in small batches with a step size for each parameter (AdaGrad)."""
         rng = np.random.default_rng(seed)
         share = float(labels.mean()) if len(labels) else 0.0
         machine = cls(float(np.log((share + 1e-6) / (1 - share + 1e-6))), np.zeros(BINS, np.float32),
                       np.zeros((BINS, FACTORS), np.float32))
-        if share in (0.0, 1.0):
+        if not len(used):
             return machine
-        used = telling_bins(sets, labels)
         place = np.full(BINS, -1)
         place[used] = np.arange(len(used))
         sets = [place[s][place[s] >= 0] for s in sets]

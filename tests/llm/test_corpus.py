@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -228,6 +229,18 @@ def test_toxic_texts_are_found(spark):
     assert toxicity.without_toxic(docs, machine).count() == 602 - 120
 
 
+def test_words_that_are_toxic_only_together():
+    # Made-up words: "grumf" stands for an insult, "plim" and "dorv" are harmless unless both are there.
+    rng = np.random.default_rng(4)
+    texts, labels = [], np.array([i % 20 in (0, 5, 10, 11) for i in range(1600)], float)
+    for i in range(len(labels)):
+        more = ["grumf"] * (i % 20 in (0, 10, 11)) + ["plim"] * (1 <= i % 20 <= 5) + ["dorv"] * (5 <= i % 20 <= 9)
+        texts.append(" ".join([*rng.choice([f"w{k}" for k in range(300)], 40), *more]))
+    sets = list(toxicity.term_bins(pa.array(texts)))
+    scores = toxicity.FactorizationMachine.fit(sets[:1200], labels[:1200]).scores(sets[1200:])
+    assert ((scores >= 0.5) == (labels[1200:] == 1)).all()
+
+
 def test_quality_counts_and_verdict(spark, docs, rows, data_dir):
     for r in quality.judge_quality(docs, quality.LineField(np.eye(len(quality.FEATURES))[0], np.zeros((2, 2)))).collect():
         text = next(x[1] for x in rows if x[0] == r.doc_id) or ""
