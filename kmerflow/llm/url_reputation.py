@@ -7,6 +7,10 @@ follows from how much the rates of one level differ among themselves. A URL is
 blocked if the lower bound of its host's posterior rate is over the limit, so
 a host with few judged pages is not blocked for one bad page.
 
+A suffix is the last label of a host, or the longest listed one that ends it, such
+as ``co.uk``; a registered domain has one label more. ``SUFFIXES`` lists common
+ones only: pass a full list for hosts from everywhere.
+
 Null URLs and URLs without ``://`` have an empty host and path. No rule fits
 them and they are allowed. Hosts nobody has judged get their domain's
 posterior, or that of their suffix. Without any judged page all are allowed.
@@ -14,6 +18,8 @@ posterior, or that of their suffix. Without any judged page all are allowed.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +27,8 @@ MAX_BAD_RATE = 0.5
 BOUND_SDS = 1.645
 STRENGTHS = (1.0, 1000.0)
 LEVELS = ("suffix", "domain", "host")
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp",
+            "com.br", "com.ar", "com.mx", "com.cn", "com.tr", "co.in", "co.kr", "co.za", "co.il")
 
 
 def host_of(url: Column) -> Column:
@@ -48,19 +56,24 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return name, verdict
 
 
-def _places(hosts: DataFrame) -> DataFrame:
-    """Add ``domain`` (last two labels) and ``suffix`` (last label) to a host."""
-    return (hosts.withColumn("domain", F.substring_index("host", ".", -2))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
+def _places(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
+    """Add ``suffix`` and the registered ``domain`` to a host."""
+    labels = F.lit(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        same = [s for s in suffixes if s.count(".") + 1 == n]
+        labels = F.when(F.substring_index("host", ".", -n).isin(same), n).otherwise(labels)
+    return (hosts.withColumn("_labels", labels)
+            .withColumn("domain", F.expr("substring_index(host, '.', -_labels - 1)"))
+            .withColumn("suffix", F.expr("substring_index(host, '.', -_labels)")).drop("_labels"))
 
 
-def host_reputation(judged: DataFrame) -> dict[str, DataFrame]:
+def host_reputation(judged: DataFrame, suffixes: Collection[str] = SUFFIXES) -> dict[str, DataFrame]:
     """Posterior rates from judged pages ``(host, bad)``, one table for each level.
 
     Each table has the level's name as key, and ``rate`` and ``weight`` (pages
     judged plus the prior's strength, as if so many pages had been judged).
     """
-    counts = _places(judged.groupBy("host").agg(F.count("bad").alias("n"), F.sum("bad").alias("b")))
+    counts = _places(judged.groupBy("host").agg(F.count("bad").alias("n"), F.sum("bad").alias("b")), suffixes)
     overall = counts.agg((F.sum("b") + 0.5) / (F.sum("n") + 1.0)).first()[0]
     tables: dict[str, DataFrame] = {}
     above = None
@@ -92,16 +105,17 @@ def _prior_strength(seen: DataFrame) -> float:
 
 
 def judge_urls(pages: DataFrame, judged: DataFrame, rules: list[tuple[str, str, str]],
-               id_col: str = "page_id", url_col: str = "url", max_bad_rate: float = MAX_BAD_RATE) -> DataFrame:
+               id_col: str = "page_id", url_col: str = "url", max_bad_rate: float = MAX_BAD_RATE,
+               suffixes: Collection[str] = SUFFIXES) -> DataFrame:
     """``id_col, host, path, rule, verdict, bad_rate_bound`` for every page.
 
     ``judged`` has a column ``url`` and ``bad`` (1 or 0) for pages with a known outcome.
     """
     known = (judged.filter("bad IS NOT NULL").select(host_of(F.col("url")).alias("host"), "bad")
              .filter("host <> ''"))
-    rates = host_reputation(known)
+    rates = host_reputation(known, suffixes)
     rows = _places(pages.select(F.col(f"`{id_col}`").alias(id_col), host_of(F.col(f"`{url_col}`")).alias("host"),
-                                path_of(F.col(f"`{url_col}`")).alias("path")))
+                                path_of(F.col(f"`{url_col}`")).alias("path")), suffixes)
     hosts = rows.select("host", "domain", "suffix").distinct()
     for level in LEVELS:
         hosts = hosts.join(rates[level].select(level, F.struct("rate", "weight").alias(f"_{level}")), level, "left")

@@ -208,6 +208,14 @@ def test_url_rules_and_reputation(spark):
                    6: ("", "", None, "allow"), 7: ("a.org", "/fr/", "org/fr/", "allow"), 8: ("q.net", "", None, "allow")}
 
 
+def test_sites_under_a_long_suffix_are_judged_apart(spark):
+    judged = spark.createDataFrame([(f"http://{h}.co.uk/{i}", int(h == "www.bad")) for h in ("www.bad", "a.good", "b.fine") for i in range(40)],
+                                   "url string, bad int")
+    pages = spark.createDataFrame([(1, "http://new.bad.co.uk/"), (2, "http://new.good.co.uk/"), (3, "http://other.co.uk/")], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_reputation.judge_urls(pages, judged, []).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_languages_are_told_apart(spark, data_dir):
     got = queries.document_languages(spark, f"{data_dir}/sf0.01")
     held = got.filter("held_out").join(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), "doc_id")
