@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmerflow.config import job_dir, stored, table
-from kmerflow.llm import bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, sharding, toxicity, url_reputation
+from kmerflow.llm import (bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, sharding, token_files,
+                          toxicity, url_reputation)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -86,9 +87,15 @@ TOKEN_COLUMNS = {"n_tokens": ("long", lambda e: e.n_tokens),
                  "decoded_sha256": ("string", lambda e: _digest(e.decoded))}
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer as JSON text."""
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +143,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), "quality")
     return quality.judge_quality(docs, quality.fit_on_labels(docs.withColumnRenamed("doc_id", "id"), labels))
+
+
+def pack_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents, each ended by id 0, as compact files; what the files hold."""
+    tokens = token_files.encode_texts(table(spark, tables_dir, "documents"), byte_tokenizer(), end_id=0)
+    stored_tokens = stored(tokens, "document_tokens", compression="zstd")
+    path = job_dir(spark, "token_files")
+    token_files.write_tokens(stored_tokens, path)
+    return token_files.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
