@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmerflow.config import job_dir, stored, table
-from kmerflow.llm import (bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, sharding, token_files,
+from kmerflow.llm import (bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, search, sharding, token_files,
                           toxicity, url_reputation)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -153,3 +153,9 @@ def pack_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_tokens(stored_tokens, path)
     return token_files.read_tokens(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
