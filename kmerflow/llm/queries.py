@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmerflow.config import job_dir, stored, table
-from kmerflow.llm import (bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, search, sharding, token_files,
-                          toxicity, url_reputation)
+from kmerflow.llm import (bpe, fingerprints, language_id, mixing, near_dedup, passages, quality, search, sharding,
+                          token_alignment, token_files, toxicity, url_reputation)
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -159,3 +159,14 @@ def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     found = search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of a byte-level and a sentencepiece tokenizer end together in every document."""
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    aligned = stored(token_alignment.align_tokens(table(spark, tables_dir, "documents"), byte_tokenizer(), model),
+                     "aligned_tokens", compression="zstd")
+    links = token_alignment.judge_links(aligned, token_alignment.count_links(aligned))
+    return links.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))

@@ -163,6 +163,9 @@ class SentencePieces:
     def __call__(self, pieces: list[bytes]) -> list[Sequence[int]]:
         """The model puts a space before every text, which stands for the one that is taken off here."""
         found = self.model.encode([p[1:].decode() for p in pieces], num_threads=1)
+        # A text that is only that space would have no ids, unlike a space at the end of a text.
+        space = [self.model.piece_to_id(SPACE_MARK)]
+        found = [space if p == b" " else ids for p, ids in zip(pieces, found, strict=True)]
         return [ids if b"".join(map(self.bytes_of.__getitem__, ids)) == p else [LOST]
                 for p, ids in zip(pieces, found, strict=True)]
 
