@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.llm.text_arrays import small_batches, text_parts
-from kmerflow.llm.token_table import LOST, ByteLevelPieces, SentencePieces, TokenTable, piece_starts
+from kmerflow.llm.token_table import LOST, ByteLevelPieces, SentencePieces, kept_table, packed, piece_starts, unpacked
 
 LANE_PIECES = 64
-ALIGNED_PART_BYTES = 1 << 22
+#: How ids and sizes of groups are stored.
+ID_TYPE, SIZE_TYPE = "<u2", "<u4"
+TYPES = {"a": ID_TYPE, "b": ID_TYPE, "a_sizes": SIZE_TYPE, "b_sizes": SIZE_TYPE}
 
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_firsts: np.ndarray, b_firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,21 +54,20 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_firsts: np.ndarray, b_
         going = a < last
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(values, pa.int32()))
-
-
 def align_tokens(docs: DataFrame, tokenizer_json: str, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, a, b, a_sizes, b_sizes`` of every text: both tokenizers' ids, and how many of them each group holds."""
-    ByteLevelPieces(tokenizer_json), SentencePieces(model)
+    """``id, a, b, a_sizes, b_sizes`` of every text: both tokenizers' ids, and how many of them each group holds.
+
+    All but ``id`` are binary values that hold numbers of ``TYPES``.
+    """
+    if max(len(ByteLevelPieces(tokenizer_json).sizes()), len(SentencePieces(model).sizes())) > np.iinfo(ID_TYPE).max:
+        raise ValueError("a vocabulary is too large")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_pieces, b_pieces = ByteLevelPieces(tokenizer_json, special_as_text=True), SentencePieces(model)
-        a_table, b_table = TokenTable(a_pieces), TokenTable(b_pieces)
-        a_size, b_size = a_pieces.sizes(), np.append(b_pieces.sizes(), 0)  # the last one is for lost pieces
+        a_table, b_table = kept_table(ByteLevelPieces, tokenizer_json, True), kept_table(SentencePieces, model, True)
+        a_size, b_size = a_table.encode.sizes(), np.append(b_table.encode.sizes(), 0)  # the last one is for lost pieces
         for batch in batches:
-            for first, data, bounds in text_parts(batch.column(1), ALIGNED_PART_BYTES):
-                a_starts = piece_starts(data, bounds, marks=a_pieces.marks)
+            for first, data, bounds in text_parts(batch.column(1)):
+                a_starts = piece_starts(data, bounds, marks=a_table.encode.marks)
                 b_starts = piece_starts(data, bounds, blanks=b" ")
                 b_ends = np.append(b_starts, len(data))[1:]
                 a, a_counts = a_table.lookup(data, a_starts, np.append(a_starts, len(data))[1:])
@@ -88,32 +89,34 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, model: bytes, id_col: str
                 for ids, cut, ends in ((a, a_cut, a_bounds), (b, b_cut, b_bounds)):
                     last = np.flatnonzero(cut)
                     groups = np.diff(np.searchsorted(last, ends))
-                    columns.append((_lists(ids[np.repeat(kept, np.diff(ends))], np.diff(ends) * kept),
-                                    _lists(np.diff(last, prepend=-1)[np.repeat(kept, groups)], groups * kept)))
+                    columns.append((packed(ids[np.repeat(kept, np.diff(ends))], np.diff(ends) * kept, ID_TYPE),
+                                    packed(np.diff(last, prepend=-1)[np.repeat(kept, groups)], groups * kept, SIZE_TYPE)))
                 (a_ids, a_groups), (b_ids, b_groups) = columns
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(kept)), a_ids, b_ids, a_groups, b_groups],
                                                  names=["id", "a", "b", "a_sizes", "b_sizes"])
 
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"),
                        F.concat(F.lit(" "), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("text")).mapInArrow(
-        align, "id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>")
+        align, "id long, a binary, b binary, a_sizes binary, b_sizes binary")
 
 
-def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch.column(column).flatten().to_numpy().astype(np.int64)
+def _numbers(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The numbers of each column and how many each row has."""
+    both = {c: unpacked(batch.column(c), kind) for c, kind in TYPES.items()}
+    return {c: (numbers.astype(np.int64), counts) for c, (numbers, counts) in both.items()}
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
+def _links(rows: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """A number for the pair of ids of each link, larger for larger ids of ``b``."""
-    a, b = (_flat(batch, c)[np.cumsum(_flat(batch, f"{c}_sizes")) - 1] for c in "ab")
+    a, b = (rows[c][0][np.cumsum(rows[f"{c}_sizes"][0]) - 1] for c in "ab")
     return b << 32 | a
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """``a int, b int, n long``: how often each pair of ids is linked in all texts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4096):
-            pairs, n = np.unique(_links(batch), return_counts=True)
+        for batch in small_batches(batches, 2048):
+            pairs, n = np.unique(_links(_numbers(batch)), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array((pairs >> 32).astype(np.int32)), pa.array(n)],
                 names=["a", "b", "n"])
@@ -121,51 +124,51 @@ def count_links(aligned: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
-def _group_texts(batch: pa.RecordBatch, shown: pa.StringArray, n_a: int, n_b: int) -> pa.Array:
+def _group_texts(rows: dict[str, tuple[np.ndarray, np.ndarray]], shown: pa.Array) -> pa.Array:
     """Each row's groups as ``a1,a2|b1;a3|b2,b3``, joined from the written form of every id with what follows it."""
-    a, b, a_sizes, b_sizes = (_flat(batch, c) for c in ("a", "b", "a_sizes", "b_sizes"))
-    a_last, b_last = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    a[a_last - 1] += n_a
-    b[b_last - 1] += n_b
-    ends = np.cumsum(batch.column("b").value_lengths().to_numpy())
-    full = batch.column("b").value_lengths().to_numpy() > 0
-    b[ends[full] - 1] += n_b
+    (a, a_counts), (b, b_counts), (a_sizes, _), (b_sizes, _) = (rows[c] for c in ("a", "b", "a_sizes", "b_sizes"))
+    a_last, b_last, ends = np.cumsum(a_sizes), np.cumsum(b_sizes), np.cumsum(b_counts)
     codes = np.zeros(len(a) + len(b), np.int64)
-    codes[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = a
-    codes[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = b + 2 * n_a
+    mark = np.zeros(len(a), np.int64)
+    mark[a_last - 1] = 1
+    codes[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = len(FOLLOWING) * a + mark
+    mark = np.zeros(len(b), np.int64)
+    mark[b_last - 1] = 2
+    mark[ends[b_counts > 0] - 1] = 3
+    codes[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = len(FOLLOWING) * b + mark
     joined = shown.take(pa.array(codes))
     offsets = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)
-    bounds = np.append(0, ends + np.cumsum(batch.column("a").value_lengths().to_numpy()))
+    bounds = np.append(0, ends + np.cumsum(a_counts))
     texts = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets[bounds].tobytes()), joined.buffers()[2])
     return texts.cast(pa.string())
 
 
-def judge_links(aligned: DataFrame, counts: DataFrame, n_a: int = 1 << 16, n_b: int = 1 << 16) -> DataFrame:
+#: What may stand behind an id: another one of its group, the group's ids of the other side, another group, nothing.
+FOLLOWING = (",", "|", ";", "")
+
+
+def judge_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups`` of every text.
 
-    ``n_a`` and ``n_b`` are above every id of the two vocabularies.
     ``n_best`` counts links that no other id of ``a`` has more often with the same id
     of ``b``; ``count_sum`` adds up how often each link's pair occurs in ``counts``.
     """
     table = counts.select((F.shiftleft(F.col("b").cast("long"), 32) + F.col("a")).alias("pair"), "n").toArrow().sort_by("pair")
     pairs, n = table["pair"].to_numpy(), table["n"].to_numpy()
-    ids = pairs >> 32
-    firsts = np.flatnonzero(np.diff(ids, prepend=-1))
-    most = np.repeat(np.maximum.reduceat(n, firsts), np.diff(np.append(firsts, len(n)))) if len(n) else n
-    best = n == most
+    firsts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+    best = n == np.repeat(np.maximum.reduceat(n, firsts), np.diff(np.append(firsts, len(n)))) if len(n) else n
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shown = pa.array([f"{i}{mark}" for mark, size in ((",", n_a), ("|", n_a), (",", n_b), (";", n_b), ("", n_b))
-                          for i in range(size)], pa.large_string())
+        shown = pa.array([f"{i}{mark}" for i in range(1 + np.iinfo(ID_TYPE).max) for mark in FOLLOWING], pa.large_string())
         for batch in small_batches(batches):
-            at = np.searchsorted(pairs, _links(batch))
-            groups = batch.column("a_sizes").value_lengths().to_numpy()
+            rows = _numbers(batch)
+            at, groups = np.searchsorted(pairs, _links(rows)), rows["a_sizes"][1]
             ends = np.append(0, np.cumsum(groups))
             good, total = (np.append(0, np.cumsum(x[at])) for x in (best, n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(x, pa.int64()) for x in (
-                    batch.column("a").value_lengths().to_numpy(), batch.column("b").value_lengths().to_numpy(), groups, groups,
-                    np.diff(good[ends]), np.diff(total[ends]))), _group_texts(batch, shown, n_a, n_b)],
+                    rows["a"][1], rows["b"][1], groups, groups, np.diff(good[ends]), np.diff(total[ends]))),
+                 _group_texts(rows, shown)],
                 names=["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     return aligned.mapInArrow(judged, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "

@@ -25,38 +25,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kmerflow.llm.text_arrays import small_batches, text_parts
-from kmerflow.llm.token_table import ByteLevelPieces, TokenTable, piece_starts
+from kmerflow.llm.token_table import ByteLevelPieces, kept_table, packed, piece_starts, unpacked
 
 MAX_BITS = 20
 MARK = 128
 BLOCK_TOKENS = 1 << 16
 #: Tokens that one task joins into blocks.
 PART_TOKENS = 1 << 24
-ENCODED_PART_BYTES = 1 << 22
+#: How ids travel between steps: two bytes are enough for vocabularies of up to 65,536 tokens.
+ID_TYPE = "<u2"
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
                  end_id: int | None = None) -> DataFrame:
-    """``id long, tokens array<int>`` of every text, with ``end_id`` behind it if given; null texts are empty."""
-    ByteLevelPieces(tokenizer_json)
+    """``id long, tokens binary`` of every text: its ids as ``ID_TYPE`` numbers, with ``end_id`` behind them if given.
+
+    Null texts are empty.
+    """
+    if max(len(ByteLevelPieces(tokenizer_json).sizes()), end_id or 0) > np.iinfo(ID_TYPE).max:
+        raise ValueError("the vocabulary is too large")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = ByteLevelPieces(tokenizer_json)
-        table = TokenTable(pieces)
+        table = kept_table(ByteLevelPieces, tokenizer_json)
         for batch in batches:
-            for first, data, bounds in text_parts(batch.column(1), ENCODED_PART_BYTES):
-                starts = piece_starts(data, bounds, marks=pieces.marks)
+            for first, data, bounds in text_parts(batch.column(1)):
+                starts = piece_starts(data, bounds, marks=table.encode.marks)
                 ids, counts = table.lookup(data, starts, np.append(starts, len(data))[1:])
                 ends = np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
                 if end_id is not None:
                     ids = np.insert(ids, ends[1:], end_id)
                     ends = ends + np.arange(len(ends))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(bounds) - 1), pa.ListArray.from_arrays(ends.astype(np.int32), ids)],
+                    [batch.column(0).slice(first, len(bounds) - 1), packed(ids, np.diff(ends), ID_TYPE)],
                     names=["id", "tokens"])
 
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(
-        encode, "id long, tokens array<int>")
+        encode, "id long, tokens binary")
 
 
 def count_tokens(tokens: DataFrame, column: str = "tokens") -> DataFrame:
@@ -64,7 +68,7 @@ def count_tokens(tokens: DataFrame, column: str = "tokens") -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            one = np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(total))
+            one = np.bincount(unpacked(batch.column(0), ID_TYPE)[0], minlength=len(total))
             one[:len(total)] += total
             total = one
         used = np.flatnonzero(total)
@@ -166,10 +170,9 @@ def _code_documents(bits: np.ndarray, cuts: np.ndarray):
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(bits)
         for batch in small_batches(batches):
-            tokens = batch.column("tokens")
-            counts = tokens.value_lengths().to_numpy()
-            bounds = np.append(0, np.cumsum(counts, dtype=np.int64))
-            data, sizes, offsets = code.encode(tokens.flatten().to_numpy(), bounds)
+            tokens, counts = unpacked(batch.column("tokens"), ID_TYPE)
+            bounds = np.append(0, np.cumsum(counts))
+            data, sizes, offsets = code.encode(tokens, bounds)
             marked = (counts + MARK - 1) // MARK
             inside = np.arange(marked.sum()) - np.repeat(np.cumsum(marked) - marked, marked)
             marks = offsets[np.repeat(bounds[:-1], marked) + MARK * inside]
@@ -219,7 +222,7 @@ def _join_blocks(starts: np.ndarray, block_tokens: int):
 
 
 def write_tokens(tokens: DataFrame, path: str, part_tokens: int = PART_TOKENS, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Write ``id long, tokens array<int>`` as token files below ``path``, which must be new.
+    """Write what ``encode_texts`` gives as token files below ``path``, which must be new.
 
     The rows are read four times, so they should come from a stored table.
     """
@@ -246,7 +249,7 @@ def write_tokens(tokens: DataFrame, path: str, part_tokens: int = PART_TOKENS, b
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["part", "n"])
 
     held = np.zeros(len(cuts) + 1, np.int64)
-    for part, n in (tokens.select("id", F.size("tokens").cast("long")).mapInArrow(sizes, "part int, n long")
+    for part, n in (tokens.select("id", (F.length("tokens") / np.dtype(ID_TYPE).itemsize).cast("long")).mapInArrow(sizes, "part int, n long")
                     .groupBy("part").agg(F.sum("n")).collect()):
         held[part] = n
     (tokens.mapInArrow(_code_documents(bits, cuts), _CODED)

@@ -9,17 +9,20 @@ has met and puts them together with NumPy. The table is emptied when it holds
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kmerflow.llm.text_arrays import span_hashes
 
-TABLE_PIECES = 1 << 20
+TABLE_PIECES = 600_000
 MARKS = ".,;:!?"
 SPACE_MARK = "▁"
 #: Ids of a piece that the tokenizer can't give back byte by byte.
@@ -27,8 +30,6 @@ LOST = -1
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def _after_text(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -52,14 +53,36 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray, blanks: bytes = b" \t\n\v
     at = np.flatnonzero(blank[data])
     at = at[(at > 0) & _after_text(data, at)]
     after = np.flatnonzero(mark[data[1:]] & _LETTER[data[:-1]]) + 1 if marks else at[:0]
-    firsts = bounds[:-1][np.diff(bounds) > 0]
-    return np.unique(np.concatenate((firsts, at, after)))
+    start = np.zeros(len(data), bool)
+    start[bounds[:-1][np.diff(bounds) > 0]] = start[at] = start[after] = True
+    return np.flatnonzero(start)
+
+
+def packed(numbers: np.ndarray, counts: np.ndarray, kind: str) -> pa.Array:
+    """Numbers as binary values, ``counts[i]`` of them in the ``i``-th, which travel and compress better than lists."""
+    numbers = np.ascontiguousarray(numbers, kind)
+    offsets = np.append(0, np.cumsum(counts) * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+
+
+def unpacked(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all binary values, one after another, and how many each value holds."""
+    size = np.dtype(kind).itemsize
+    _, offsets, data = column.buffers()
+    if not len(column) or data is None:
+        return np.zeros(0, kind), np.zeros(len(column), np.int64)
+    offsets = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].view(kind), np.diff(offsets) // size
+
+
+#: The bytes of a part and the bounds of some pieces in it give the ids of each piece.
+Encode = Callable[[np.ndarray, np.ndarray, np.ndarray], list[Sequence[int]]]
 
 
 class TokenTable:
-    """Distinct pieces and their ids; ``encode`` gives the ids of each of a list of pieces."""
+    """Distinct pieces and their ids."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[Sequence[int]]], most: int = TABLE_PIECES):
+    def __init__(self, encode: Encode, most: int = TABLE_PIECES):
         self.encode = encode
         self.most = most
         self.clear()
@@ -77,26 +100,38 @@ class TokenTable:
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if new:
-            raw, at = data.tobytes(), first[new]
-            found = self.encode([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+            found = self.encode(data, starts[first[new]], ends[first[new]])
             counts = np.fromiter(map(len, found), np.int64, len(found))
             self.known.update(zip([keys[i] for i in new], range(len(self.counts), len(self.counts) + len(new)), strict=True))
             self.firsts = np.concatenate((self.firsts, len(self.ids) + np.cumsum(counts) - counts))
             self.counts = np.concatenate((self.counts, counts))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum()))))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))))
         row = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
         counts = self.counts[row]
         return self.ids[np.repeat(self.firsts[row] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
 
-def byte_alphabet() -> dict[int, str]:
+_TABLES: dict[tuple[type, str, bool], TokenTable] = {}
+
+
+def kept_table(pieces: type, tokenizer: str | bytes, special_as_text: bool = False) -> TokenTable:
+    """The table of a tokenizer. Spark gives later tasks to the same Python process, which goes on with its table."""
+    name = hashlib.sha256(tokenizer.encode() if isinstance(tokenizer, str) else tokenizer).hexdigest()
+    key = (pieces, name, special_as_text)
+    if key not in _TABLES:
+        _TABLES[key] = TokenTable(pieces(tokenizer, special_as_text))
+    return _TABLES[key]
+
+
+def byte_alphabet() -> np.ndarray:
     """The character that stands for each byte in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves, all others for the characters from 256 on.
     """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+    characters = np.arange(256, dtype="<u4")
+    hidden = [b for b in range(256) if not (0x21 <= b < 0x7F or 0xA1 <= b < 0xAD or 0xAE <= b)]
+    characters[hidden] = np.arange(256, 256 + len(hidden))
+    return characters
 
 
 class ByteLevelPieces:
@@ -124,19 +159,21 @@ class ByteLevelPieces:
         self.words = not any(t["content"].isalpha() for t in steps["added_tokens"])
         self.letters = byte_alphabet()
 
-    def __call__(self, pieces: list[bytes]) -> list[Sequence[int]]:
-        found: list[Sequence[int]] = [()] * len(pieces)
-        texts = [p.decode() for p in pieces]
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[Sequence[int]]:
         # Letters with one space before them at most are one word, which needs no other step than its merges.
-        merge, letters = self.tokenizer.model.tokenize, self.letters
-        rest = []
-        for i, text in enumerate(texts):
-            if self.words and text[text[0] == " ":].isalpha():
-                found[i] = [t.id for t in merge(pieces[i].decode("latin-1").translate(letters))]
+        letters = np.append(0, np.cumsum(_LETTER[data]))
+        first = starts + (data[starts] == 0x20)
+        word = (letters[ends] - letters[first] == ends - first) & (first < ends)
+        raw, written = data.tobytes(), self.letters[data].tobytes().decode("utf-32-le")
+        merge, found, rest, texts = self.tokenizer.model.tokenize, [], [], []
+        for i, (plain, a, b, c) in enumerate(zip(word.tolist(), starts.tolist(), first.tolist(), ends.tolist(), strict=True)):
+            if self.words and (plain or raw[b:c].decode().isalpha()):
+                found.append([t.id for t in merge(written[a:c])])
             else:
+                found.append(())
                 rest.append(i)
-        encoded = self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
-        for i, e in zip(rest, encoded, strict=True):
+                texts.append(raw[a:c].decode())
+        for i, e in zip(rest, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             found[i] = e.ids
         return found
 
@@ -152,7 +189,9 @@ class ByteLevelPieces:
 class SentencePieces:
     """Encodes pieces that start with a space with a sentencepiece model, given as its bytes."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, special_as_text: bool = True):
+        if not special_as_text:
+            raise ValueError("sentencepiece models take special tokens for text")
         self.model = SentencePieceProcessor(model_proto=model)
         shown = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in shown):
@@ -160,8 +199,10 @@ class SentencePieces:
         self.bytes_of = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                          for i, p in enumerate(shown)]
 
-    def __call__(self, pieces: list[bytes]) -> list[Sequence[int]]:
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[Sequence[int]]:
         """The model puts a space before every text, which stands for the one that is taken off here."""
+        raw = data.tobytes()
+        pieces = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         found = self.model.encode([p[1:].decode() for p in pieces], num_threads=1)
         # A text that is only that space would have no ids, unlike a space at the end of a text.
         space = [self.model.piece_to_id(SPACE_MARK)]
