@@ -24,6 +24,7 @@ second vector dimension.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, insort
 
 import numpy as np
 
@@ -149,6 +150,90 @@ def mapq_value(score: float, second: float, n_anchors: int) -> int:
     return min(60, math.floor(v))
 
 
+class PrimarySpans:
+    """The query spans of the primaries found so far, searchable by place.
+
+    Two primaries share less than half of the shorter one. So none lies inside
+    another, at most two cover one position, and in order of their starts they
+    are in order of their ends too. Of the primaries that a span meets, only the
+    two that reach over each of its edges need a comparison; those inside it are
+    all shared, and a tree over their starts tells which of them came first.
+    """
+
+    def __init__(self, starts: list[int]):
+        self.places = sorted(set(starts))
+        self.size = 1 << len(self.places).bit_length()
+        self.none = len(starts)
+        self.first = [self.none] * (2 * self.size)
+        self.spans: list[tuple[int, int, int]] = []
+
+    def owner(self, start: int, end: int) -> int:
+        """Number of the first primary that shares half of the shorter span with this one, or -1."""
+        low, high = bisect_left(self.spans, (start,)), bisect_left(self.spans, (end,))
+        found = [n for a, b, n in (*self.spans[max(0, low - 2):low], *self.spans[max(low, high - 2):high])
+                 if (shared := min(b, end) - max(a, start)) > 0 and 2 * shared >= min(b - a, end - start)]
+        if high - low > 2:
+            found.append(self._first_from(bisect_left(self.places, start),
+                                          bisect_left(self.places, self.spans[high - 2][0])))
+        return min(found, default=-1)
+
+    def _first_from(self, a: int, b: int) -> int:
+        a, b, least = a + self.size, b + self.size, self.none
+        while a < b:
+            if a & 1:
+                least, a = min(least, self.first[a]), a + 1
+            if b & 1:
+                b -= 1
+                least = min(least, self.first[b])
+            a, b = a >> 1, b >> 1
+        return least
+
+    def add(self, start: int, end: int, number: int) -> None:
+        """Numbers must rise from one call to the next."""
+        insort(self.spans, (start, end, number))
+        at = bisect_left(self.places, start) + self.size
+        while at and self.first[at] > number:
+            self.first[at] = number
+            at >>= 1
+
+
+def primary_owners(starts: list[int], ends: list[int]) -> list[int]:
+    """For the hits of one query in visiting order: the number of the primary that each is secondary to, or -1."""
+    if len(starts) == 1:
+        return [-1]
+    primaries, owners = PrimarySpans(starts), []
+    for n, (start, end) in enumerate(zip(starts, ends, strict=True)):
+        # An empty span shares no position with any other.
+        owner = primaries.owner(start, end) if end > start else -1
+        if owner < 0 and end > start:
+            primaries.add(start, end, n)
+        owners.append(owner)
+    return owners
+
+
+def settle_primaries(group: np.ndarray, score: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_anchors: np.ndarray):
+    """Primary flags, mapq and second score (-1 for secondary hits) of hits in visiting order, ``group`` after ``group``.
+
+    A primary with a score or number of anchors below 1 has mapq 0.
+    """
+    n = score.size
+    primary, mapq, second = np.zeros(n, bool), np.zeros(n, np.int64), np.full(n, -1, np.int64)
+    cuts = np.append(np.flatnonzero(np.diff(group, prepend=group[:1] - 1)), n).tolist()
+    starts, ends, scores = starts.tolist(), ends.tolist(), score.tolist()
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        best: dict[int, int] = {}
+        for i, owner in enumerate(primary_owners(starts[a:b], ends[a:b]), a):
+            if owner < 0:
+                best[i] = 0
+            elif scores[i] > best[a + owner]:
+                best[a + owner] = scores[i]
+        for i, other in best.items():
+            primary[i], second[i] = True, other
+            if scores[i] >= 1 and n_anchors[i] >= 1:
+                mapq[i] = mapq_value(scores[i], other, int(n_anchors[i]))
+    return primary, mapq, second
+
+
 def select_primary(group, score, tid, strand, ts, qs, te, qe, n_anchors):
     """Primary flags, mapq and second score for chains grouped by ``group``.
 
@@ -157,38 +242,10 @@ def select_primary(group, score, tid, strand, ts, qs, te, qe, n_anchors):
     secondary to the first primary it overlaps on the query by at least half
     the shorter query span; otherwise it is primary.
     """
-    n = score.size
-    is_primary = np.zeros(n, dtype=bool)
-    mapq = np.zeros(n, dtype=np.int64)
-    second = np.full(n, -1, dtype=np.int64)
-    if n == 0:
-        return is_primary, mapq, second
-    order = np.lexsort((qe, te, qs, ts, strand, tid, -score, group)).tolist()
-    gl, sl, qsl, qel, nal = group.tolist(), score.tolist(), qs.tolist(), qe.tolist(), n_anchors.tolist()
-    best2: dict[int, int] = {}
-    prim: list[int] = []
-    cur = None
-    for c in order:
-        if gl[c] != cur:
-            cur = gl[c]
-            prim = []
-        a0, a1 = qsl[c], qel[c]
-        owner = -1
-        for p in prim:
-            ov = min(a1, qel[p]) - max(a0, qsl[p])
-            if ov > 0 and 2 * ov >= min(a1 - a0, qel[p] - qsl[p]):
-                owner = p
-                break
-        if owner < 0:
-            prim.append(c)
-            is_primary[c] = True
-            best2[c] = 0
-        elif sl[c] > best2[owner]:
-            best2[owner] = sl[c]
-    for c, s2 in best2.items():
-        second[c] = s2
-        mapq[c] = mapq_value(sl[c], s2, nal[c])
-    return is_primary, mapq, second
+    order = np.lexsort((qe, te, qs, ts, strand, tid, -score, group))
+    results = settle_primaries(*(a[order] for a in (group, score, qs, qe, n_anchors)))
+    back = np.argsort(order)
+    return tuple(r[back] for r in results)
 
 
 def brute_force_chains(anchors, k=15, max_gap=5000, lookback=50, min_anchors=3, min_score=40):

@@ -77,7 +77,7 @@ def target_coverage(catalog: DataFrame, primaries: DataFrame, size: int = 1 << 1
                     (F.coalesce("span_sum", F.lit(0)) / F.col("target_len")).alias("mean_depth")))
 
 
-def best_hit_per_read(primaries: DataFrame) -> DataFrame:
+def best_hits(primaries: DataFrame) -> DataFrame:
     """One best primary per query: largest score, then larger mapq, then the
     smaller target key, target_start, strand and query_start. A struct
     minimum is a partially aggregated group-by, with no per-query sort."""
@@ -87,7 +87,12 @@ def best_hit_per_read(primaries: DataFrame) -> DataFrame:
         "score", "mapq")).alias("b")
     return (primaries.groupBy(*QKEY).agg(best, F.count(F.lit(1)).alias("n_primaries"))
             .select(*QKEY, "b.query_name", "b.target_file", "b.target_line", "b.target_name",
-                    "b.strand", "b.target_start", "b.target_end", "b.score", "b.mapq", "n_primaries"))
+                    "b.strand", "b.target_start", "b.target_end", "b.score", "b.mapq", "n_primaries", "b.query_start"))
+
+
+def best_hit_per_read(primaries: DataFrame) -> DataFrame:
+    """The best primary of every query, without its place on the query."""
+    return best_hits(primaries).drop("query_start")
 
 
 def strand_balance(primaries: DataFrame) -> DataFrame:

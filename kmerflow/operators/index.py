@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, MAX_OCC, W
+from kmerflow.config import K, MAX_OCC, W, stored
 from kmerflow.operators.sketch import minimizers
 from kmerflow.sources.fastx import fasta_records
 
@@ -69,9 +69,31 @@ def filter_repeats(index: DataFrame, max_occ: int = MAX_OCC, scope: str = "globa
     return index.join(frequent, keys, "left_anti")
 
 
+def coverage_gaps(tg: DataFrame, index: DataFrame, k: int = K, min_gap: int = 10_000) -> DataFrame:
+    """Maximal stretches of ``min_gap`` or more target positions without an index row over them.
+
+    A stretch that long leaves a whole block of half its length empty, so the first
+    and last row of each block are enough to find it, whatever the target's length.
+    """
+    block = F.expr(f"pos div {max(1, min_gap // 2)}").alias("_block")
+    blocks = index.groupBy("tid", block).agg(F.min("pos").alias("_first"), F.max("pos").alias("_last"))
+    ends = tg.select("tid", F.lit(-1).cast("long").alias("_block"), F.lit(None).cast("long").alias("_first"),
+                     F.lit(-k).cast("long").alias("_last")).unionByName(
+        tg.select("tid", F.lit((1 << 62)).alias("_block"), F.col("target_len").alias("_first"),
+                  F.lit(None).cast("long").alias("_last")))
+    before = F.lag("_last").over(Window.partitionBy("tid").orderBy("_block"))
+    gaps = (blocks.unionByName(ends).select("tid", (before + k).alias("gap_start"), F.col("_first").alias("gap_end"))
+            .withColumn("gap_len", F.col("gap_end") - F.col("gap_start")).filter(F.col("gap_len") >= min_gap))
+    return tg.select("tid", "target_file", "target_line", "target_name", "target_len").join(gaps, "tid").drop("tid")
+
+
 def index_genome(genome_lines: DataFrame, shard_files: DataFrame, k: int = K, w: int = W,
-                 max_occ: int = MAX_OCC, scope: str = "global"):
-    """Targets, unfiltered index and repeat-filtered index of an assembly."""
+                 max_occ: int = MAX_OCC, scope: str = "global", store: bool = False):
+    """Targets, unfiltered index and repeat-filtered index of an assembly.
+
+    Filtering reads the index twice, so ``store`` writes it to the shared folder first.
+    """
     tg = targets(genome_lines, shard_files)
     raw = build_index(tg, k, w)
+    raw = stored(raw, "unfiltered_index") if store else raw
     return tg, raw, filter_repeats(raw, max_occ, scope)

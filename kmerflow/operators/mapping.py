@@ -115,7 +115,7 @@ def linked_blocks(primaries: DataFrame) -> DataFrame:
     return primaries.withColumn("block_no", F.row_number().over(along) - 1).withColumn("link", link)
 
 
-def _group_starts(rows: pa.Table, columns: list[str], max_gap: int | None) -> np.ndarray:
+def group_starts(rows: pa.Table, columns: list[str], max_gap: int | None) -> np.ndarray:
     """Whether a row differs from the one before in ``columns`` or lies over ``max_gap`` behind it."""
     new = np.ones(rows.num_rows, dtype=bool)
     new[1:] = False
@@ -140,7 +140,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str], max_gap:
         size += batch.num_rows
         if size >= min_rows:
             last = [w.slice(w.num_rows - 1) for w in waiting[-1:]]
-            starts = np.flatnonzero(_group_starts(pa.Table.from_batches([*last, batch]), columns, max_gap))
+            starts = np.flatnonzero(group_starts(pa.Table.from_batches([*last, batch]), columns, max_gap))
             cut = int(starts[-1]) - len(last)
             if cut > 0 or (cut == 0 and waiting):
                 yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
@@ -164,7 +164,7 @@ def _chain(key: list[str], k: int, params: dict, min_rows: int = 1 << 16):
     """Chains of anchors that arrive sorted by query, target, strand and ``x``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, [*key, "tid", "strand"], params["max_gap"], min_rows):
-            new_query = _group_starts(rows, key, None)
+            new_query = group_starts(rows, key, None)
             found = chain_groups(np.cumsum(new_query) - 1, *(_ints(rows, c) for c in ("tid", "shard_id", "strand", "x", "y")),
                                  k=k, **params)
             if not found["row"].size:
@@ -190,7 +190,7 @@ def _mark_primaries(group: list[str], min_rows: int = 1 << 16):
         for rows in whole_groups(batches, group, None, min_rows):
             minus = pc.equal(rows.column("strand"), "-").to_numpy().astype(np.int64)
             primary, mapq, second = select_primary(
-                np.cumsum(_group_starts(rows, group, None)), _ints(rows, "score"), _ints(rows, "tid"), minus,
+                np.cumsum(group_starts(rows, group, None)), _ints(rows, "score"), _ints(rows, "tid"), minus,
                 *(_ints(rows, c) for c in ("target_start", "query_start", "target_end", "query_end", "n_anchors")))
             marked = (rows.append_column("is_primary", pa.array(primary))
                       .append_column("mapq", pa.array(mapq.astype(np.int32)))

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, MAX_OCC, W, job_dir, materialize, table
+from kmerflow.config import K, MAX_OCC, W, job_dir, materialize, stored, table
 from kmerflow.operators import index as ix
 from kmerflow.operators.chunks import balanced_parts
 from kmerflow.plans.common import assembly
@@ -36,10 +36,25 @@ def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_repeats(spark: SparkSession, tables_dir: str, scope: str = "global") -> DataFrame:
-    _, _, idx = assembly(spark, tables_dir, scope)
+    _, _, idx = assembly(spark, tables_dir, scope, store=True)
     return idx.select(*INDEX_COLUMNS)
 
 
+def index_coverage_gaps(spark: SparkSession, tables_dir: str, min_gap: int = 10_000) -> DataFrame:
+    """Stretches where no read can map, for the current assembly and for the draft, each indexed on its own."""
+    draft = table(spark, tables_dir, "draft_lines")
+    every_file = draft.select(F.col("file").alias("fasta_file")).distinct().withColumn("shard_id", F.lit(0))
+
+    def gaps(name: str, lines: DataFrame, shard_files: DataFrame) -> DataFrame:
+        tg, _, idx = ix.index_genome(lines, shard_files, store=True)
+        return ix.coverage_gaps(stored(tg.drop("seq"), "targets"), idx, K, min_gap).select(
+            F.lit(name).alias("assembly"), "target_file", "target_line", "target_name", "target_len", "gap_start",
+            "gap_end", "gap_len")
+
+    return gaps("current", table(spark, tables_dir, "genome_lines"), table(spark, tables_dir, "shard_files")).unionByName(
+        gaps("draft", draft, every_file))
+
+
 def write_index(spark: SparkSession, genome_lines: DataFrame, shard_files: DataFrame, dest: str,
                 k: int = K, w: int = W, max_occ: int = MAX_OCC, overwrite: bool = False) -> DataFrame:
     """Build, filter and write an index: ``index/`` (partitioned by shard_id),

@@ -28,18 +28,25 @@ def clean_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assembly(spark: SparkSession, tables_dir: str, scope: str = "global", k: int = K,
-             w: int = W, max_occ: int = MAX_OCC):
-    """``(targets, unfiltered index, filtered index)`` of the assembly."""
+             w: int = W, max_occ: int = MAX_OCC, store: bool = False):
+    """``(targets, unfiltered index, filtered index)`` of the assembly.
+
+    With ``store`` the minimizers are computed once now, for jobs that read the filtered index.
+    """
     return index_genome(table(spark, tables_dir, "genome_lines"),
-                        table(spark, tables_dir, "shard_files"), k, w, max_occ, scope)
+                        table(spark, tables_dir, "shard_files"), k, w, max_occ, scope, store)
 
 
 def native_hits(spark: SparkSession, tables_dir: str, scope: str = "global", k: int = K, w: int = W,
-                max_occ: int = MAX_OCC, **chaining) -> DataFrame:
-    """Hits of every clean query read against the assembly; ``chaining`` changes ``CHAIN_DEFAULTS``."""
-    tg, _, index = assembly(spark, tables_dir, scope, k, w, max_occ)
-    files = file_numbers(table(spark, tables_dir, "read_lines"))
-    return map_reads(clean_queries(spark, tables_dir), tg, index, k, w, scope, files, **chaining)
+                max_occ: int = MAX_OCC, clean: DataFrame | None = None, **chaining) -> DataFrame:
+    """Hits of every clean query read, or of the records ``clean``, against the assembly.
+
+    ``chaining`` changes ``CHAIN_DEFAULTS``.
+    """
+    tg, _, index = assembly(spark, tables_dir, scope, k, w, max_occ, store=True)
+    files = file_numbers(table(spark, tables_dir, "read_lines") if clean is None else clean)
+    clean = clean_queries(spark, tables_dir) if clean is None else clean
+    return map_reads(clean, tg, index, k, w, scope, files, **chaining)
 
 
 def with_each_shard(df: DataFrame, shard_files: DataFrame) -> DataFrame:
@@ -59,7 +66,7 @@ def materialized_assembly(spark: SparkSession, tables_dir: str, dest: str, scope
     """Write the catalog (with ``tid``) and filtered index once and read them
     back, so repeated uses scan Parquet instead of rebuilding the index."""
     import os
-    tg, _, idx = assembly(spark, tables_dir, scope)
+    tg, _, idx = assembly(spark, tables_dir, scope, store=True)
     tg.drop("seq").write.mode("errorifexists").parquet(os.path.join(dest, "targets"))
     idx.write.mode("errorifexists").parquet(os.path.join(dest, "index"))
     return (spark.read.parquet(os.path.join(dest, "targets")),

@@ -23,7 +23,7 @@ CHAIN_COLUMNS = ["query_file", "query_line", "query_len", "shard_id", "target_fi
 
 
 def _anchors(spark, tables_dir, scope="global"):
-    tg, _, idx = assembly(spark, tables_dir, scope)
+    tg, _, idx = assembly(spark, tables_dir, scope, store=True)
     clean = clean_queries(spark, tables_dir)
     return tg, clean, mp.seed_anchors(mp.query_minimizers(clean, K, W), idx, K)
 
@@ -49,7 +49,7 @@ def compare_assemblies(spark: SparkSession, tables_dir: str, dest: str | None =
     draft = fastx.fasta_records(table(spark, tables_dir, "draft_lines")).withColumn("format", F.lit("fasta"))
     clean, bad = fastx.validate_records(draft, "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    tg, _, idx = assembly(spark, tables_dir)
+    tg, _, idx = assembly(spark, tables_dir, store=True)
     hits = materialize(mp.map_reads(clean, tg, idx).filter("is_primary"))
     placed = hits.select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
     (clean.select("file", "first_line", "name").join(placed, ["file", "first_line"], "left_anti")
@@ -125,7 +125,7 @@ def hits_in_region(spark: SparkSession, tables_dir: str, target_name: str = "ctg
     """Hits on targets named ``target_name`` overlapping ``[start, end)``."""
     if not 0 <= start < end:
         raise ValueError("need 0 <= start < end")
-    tg, _, idx = assembly(spark, tables_dir)
+    tg, _, idx = assembly(spark, tables_dir, store=True)
     clean = clean_queries(spark, tables_dir)
     named = tg.filter(cut_name(F.col("target_name")) == target_name).select("tid")
     hashes = idx.join(named, "tid", "left_semi").select("hash").distinct()
@@ -163,7 +163,7 @@ def _map_and_write(spark, tables_dir, clean, dest, name, index_dir=None):
         from kmerflow.plans.assembly import indexed_assembly
         tg, idx = indexed_assembly(spark, index_dir)
     else:
-        tg, _, idx = assembly(spark, tables_dir)
+        tg, _, idx = assembly(spark, tables_dir, store=True)
     hits = mp.map_reads(clean, tg, idx)
     path = dest or job_dir(spark, name)
     hits.write.mode("errorifexists").partitionBy("query_file").parquet(os.path.join(path, "hits"))
@@ -210,7 +210,7 @@ def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
     chunked = materialize(balanced_parts(clean, ["file"], "first_line", "record_bytes", n_chunks))
     chunk_of = chunked.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
                               "chunk_id")
-    tg, _, idx = assembly(spark, tables_dir, "shard")
+    tg, _, idx = assembly(spark, tables_dir, "shard", store=True)
     hits = mp.map_reads(clean, tg, idx, scope="shard").join(chunk_of, ["query_file", "query_line"])
     hits.write.mode("errorifexists").parquet(os.path.join(path, "hits"))
     out = spark.read.parquet(os.path.join(path, "hits"))
@@ -227,7 +227,7 @@ def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
 
 def unmapped_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reads without any hit, with the reason and their record fields."""
-    _, _, idx = assembly(spark, tables_dir)
+    _, _, idx = assembly(spark, tables_dir, store=True)
     clean = clean_queries(spark, tables_dir)
     key = ["file", "first_line"]
     chains = mp.chain_and_select(mp.seed_anchors(mp.query_minimizers(clean, K, W), idx, K), K, None)
