@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, N_CHUNKS, W, job_dir, materialize, table
+from kmerflow.config import K, MAX_OCC, N_CHUNKS, W, job_dir, materialize, table
 from kmerflow.functions.text import cut_name
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.chunks import balanced_parts, rank_in_order
+from kmerflow.operators.index import index_genome
 from kmerflow.plans.common import (assembly, clean_queries, native_hits, query_records,
                                    with_each_shard)
 from kmerflow.sources import fastx
+from kmerflow.sources.files import numbered_lines
 from kmerflow.sources.paf import paf_line
 from kmerflow.sources.writers import RECORD_LINES, record_lines, write_text
 
@@ -156,47 +158,70 @@ def write_paf(spark: SparkSession, tables_dir: str, dest: str | None = None,
     return rows
 
 
-def _map_and_write(spark, tables_dir, clean, dest, name, index_dir=None):
+def _map_and_write(spark, tables_dir, clean, path, index_dir=None, k=K, w=W, max_occ=MAX_OCC, **chaining):
     """Map clean reads, write hits as a table and as PAF text. With
     ``index_dir`` the index written by ``index_genome`` there is used."""
     if index_dir:
         from kmerflow.plans.assembly import indexed_assembly
-        tg, idx = indexed_assembly(spark, index_dir)
+        tg, idx = indexed_assembly(spark, index_dir, k, w, max_occ)
     else:
-        tg, _, idx = assembly(spark, tables_dir, store=True)
-    hits = mp.map_reads(clean, tg, idx)
-    path = dest or job_dir(spark, name)
+        tg, _, idx = assembly(spark, tables_dir, "global", k, w, max_occ, store=True)
+    return _write_hits(mp.map_reads(clean, tg, idx, k, w, **chaining), path)
+
+
+def _write_hits(hits: DataFrame, path: str) -> DataFrame:
+    """Write hits as a table and as PAF text, and read the table again."""
     hits.write.mode("errorifexists").partitionBy("query_file").parquet(os.path.join(path, "hits"))
-    written = spark.read.parquet(os.path.join(path, "hits")).select(*mp.HIT_COLUMNS)
+    # The file names in the folders' names stay text, whatever they look like.
+    written = hits.sparkSession.read.schema(hits.schema).parquet(os.path.join(path, "hits")).select(*mp.HIT_COLUMNS)
     written.select(paf_line(written).alias("line")).write.mode("errorifexists").text(os.path.join(path, "paf"))
-    return written, path
+    return written
 
 
 def map_fastq_files(spark: SparkSession, tables_dir: str, dest: str | None = None,
-                    index_dir: str | None = None) -> DataFrame:
-    """Validate delivered FASTQ files, map their clean reads, write hits and PAF."""
+                    index_dir: str | None = None, **settings) -> DataFrame:
+    """Validate delivered FASTQ files, map their clean reads, write hits and PAF.
+
+    ``settings`` are those of ``map_sequences``.
+    """
     path = dest or job_dir(spark, "map_fastq_files")
     records, _ = query_records(spark, tables_dir)
     fq = records.filter(F.col("format") == "fastq")
     clean, bad = fastx.validate_records(fq, "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    hits, _ = _map_and_write(spark, tables_dir, clean, path, "map_fastq_files", index_dir)
-    return hits
+    return _map_and_write(spark, tables_dir, clean, path, index_dir, **settings)
 
 
 def map_fasta_queries(spark: SparkSession, tables_dir: str, dest: str | None = None,
-                      index_dir: str | None = None) -> DataFrame:
-    """Map the reads of delivered FASTA query files and write the hits."""
+                      index_dir: str | None = None, **settings) -> DataFrame:
+    """Map the reads of delivered FASTA query files and write the hits; ``settings`` are those of ``map_sequences``."""
     path = dest or job_dir(spark, "map_fasta_queries")
     records, _ = query_records(spark, tables_dir)
     clean, bad = fastx.validate_records(records.filter(F.col("format") == "fasta"), "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    hits, _ = _map_and_write(spark, tables_dir, clean, path, "map_fasta_queries", index_dir)
-    return hits
+    return _map_and_write(spark, tables_dir, clean, path, index_dir, **settings)
+
+
+def map_files(spark: SparkSession, reads_dir: str, assembly_dir: str, shard_files: DataFrame, dest: str | None = None,
+              k: int = K, w: int = W, max_occ: int = MAX_OCC, **chaining) -> DataFrame:
+    """Map the reads of all FASTA, FASTQ and gzip files of one folder against the assembly files of another.
+
+    Assembly files are FASTA whatever their suffix; ``shard_files`` names those to
+    index, by their path below the folder. Hits go to ``dest/hits`` and as text to
+    ``dest/paf``, bad records to ``dest/quarantine`` and files of unknown kind to
+    ``dest/rejected``. The settings are those of ``map_sequences``.
+    """
+    path = dest or job_dir(spark, "map_files")
+    records, rejected = fastx.read_sequences(numbered_lines(spark, reads_dir))
+    rejected.write.mode("errorifexists").parquet(os.path.join(path, "rejected"))
+    clean, bad = fastx.validate_records(records, "drop")
+    bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
+    tg, _, idx = index_genome(numbered_lines(spark, assembly_dir), shard_files, k, w, max_occ, store=True)
+    return _write_hits(mp.map_reads(clean, tg, idx, k, w, **chaining), path)
 
 
-def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUNKS,
-                    dest: str | None = None) -> DataFrame:
+def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUNKS, dest: str | None = None,
+                    k: int = K, w: int = W, max_occ: int = MAX_OCC, **chaining) -> DataFrame:
     """The sharded run natively: chunk clean reads, map every (chunk, shard)
     unit with per-shard scope, write one PAF output and a per-unit log."""
     path = dest or job_dir(spark, "map_run_sharded")
@@ -210,8 +235,8 @@ def map_run_sharded(spark: SparkSession, tables_dir: str, n_chunks: int = N_CHUN
     chunked = materialize(balanced_parts(clean, ["file"], "first_line", "record_bytes", n_chunks))
     chunk_of = chunked.select(F.col("file").alias("query_file"), F.col("first_line").alias("query_line"),
                               "chunk_id")
-    tg, _, idx = assembly(spark, tables_dir, "shard", store=True)
-    hits = mp.map_reads(clean, tg, idx, scope="shard").join(chunk_of, ["query_file", "query_line"])
+    tg, _, idx = assembly(spark, tables_dir, "shard", k, w, max_occ, store=True)
+    hits = mp.map_reads(clean, tg, idx, k, w, "shard", **chaining).join(chunk_of, ["query_file", "query_line"])
     hits.write.mode("errorifexists").parquet(os.path.join(path, "hits"))
     out = spark.read.parquet(os.path.join(path, "hits"))
     out.select(paf_line(out).alias("line")).write.mode("errorifexists").text(os.path.join(path, "paf"))
