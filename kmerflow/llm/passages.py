@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.config import stored
@@ -37,6 +37,8 @@ GRAM = 32
 SORT_BYTES = 1 << 19
 #: Sorting takes about 100 bytes of a task's memory for each byte.
 GROUP_BYTES = 2 << 20
+#: How many places of the smallest gram share a group when groups are too large, and when they still are.
+WIDTHS = (13, 1)
 
 
 def _rolling(least_or_most: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -226,32 +228,75 @@ def _compare(length: int):
     return compared
 
 
-def _window_hashes(length: int):
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            strings = batch.column("string").to_pylist()
+def _deal_by_place(length: int, width: int):
+    """Cut strings into windows whose smallest gram starts at one of ``width`` neighbouring offsets.
+
+    ``gram`` is the smallest hash of a string's windows, and ``at`` the gram's place if
+    it is known; else each window belongs to the first such gram in it.
+    """
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            strings, row, first, last, places = batch.column("string").to_pylist(), [], [], [], []
+            for i, (string, gram, known) in enumerate(zip(strings, batch.column("gram").to_numpy(), batch.column("at").to_pylist(),
+                                                          strict=True)):
+                found = [known]
+                if known is None:
+                    hashes = gram_hashes(np.frombuffer(string, np.uint8)).view(np.int64)
+                    found = np.flatnonzero(hashes == gram).tolist()
+                start = 0
+                for place in found:
+                    end = min(place, len(string) - length)
+                    start = max(start, place - length + GRAM)
+                    while start <= end:
+                        to = min(end, place - (place - start) // width * width)
+                        row.append(i)
+                        first.append(start)
+                        last.append(to)
+                        places.append(place)
+                        start = to + 1
             sizes = np.array([len(s) for s in strings], np.int64)
-            windows = sizes - length + 1
-            row = np.repeat(np.arange(len(strings)), windows)
-            at = np.arange(len(row)) - (np.cumsum(windows) - windows)[row]
-            starts = (np.cumsum(sizes) - sizes)[row] + at
-            hashes = span_hashes(np.frombuffer(b"".join(strings), np.uint8), starts, starts + length)
+            row, first, last, places = (np.array(x, np.int64) for x in (row, first, last, places))
+            data, begin = np.frombuffer(b"".join(strings), np.uint8), (np.cumsum(sizes) - sizes)[row]
+            # All windows of a part hold the bytes between its latest start and its earliest end.
+            least_offset = (places - last) // width * width
+            common = span_hashes(data, begin + places - least_offset, begin + places - least_offset - width + 1 + length)
+            content = span_hashes(data, begin + first, begin + last + length)
+            take = pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("least").take(pa.array(row)), batch.column("content").take(pa.array(row)), pa.array(at),
-                 pa.array(hashes.view(np.int64))], names=["least", "content", "at", "window"])
-    return hashed
+                [batch.column("least").take(take), batch.column("content").take(take), pa.array(first),
+                 pa.array(mixed(common + least_offset.astype(np.uint64)).view(np.int64)), pa.array(content.view(np.int64)),
+                 batch.column("gram").take(take), pa.array(places - first),
+                 pa.array([strings[i][a:b + length] for i, a, b in zip(row.tolist(), first.tolist(), last.tolist(), strict=True)],
+                          pa.binary())],
+                names=["whole_least", "whole_content", "shift", "least", "content", "gram", "at", "string"])
+    return dealt
+
 
+def repeated_in_groups(strings: DataFrame, length: int, group_bytes: int, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
+    """``(least, content, from, to)`` spans of windows that start at another place in strings of the same ``least`` too.
 
-def counted_windows(strings: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``(least, content, from, to)`` spans of windows that start at another place in the strings too."""
-    windows = stored(strings.dropDuplicates(["least", "content"]).mapInArrow(
-        _window_hashes(length), "least long, content long, at long, window long"), "windows")
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    in_string = Window.partitionBy("least", "content").orderBy("at")
-    # Neighbouring windows keep the same distance to their row number.
-    return (windows.join(again, "window", "left_semi")
-            .withColumn("run", F.col("at") - F.row_number().over(in_string)).groupBy("least", "content", "run")
-            .agg(F.min("at").alias("from"), (F.max("at") + length).alias("to")).drop("run"))
+    ``strings`` has ``least, content, gram, at, string``, one row for each different string.
+    """
+    strings = stored(strings, "strings")
+    large = stored(strings.groupBy("least").agg(F.sum(F.length("string")).alias("bytes"), F.count(F.lit(1)).alias("n"))
+                   .filter((F.col("bytes") > group_bytes) & (F.col("n") > 1)).select("least"), "large_groups")
+    split = bool(widths) and not large.isEmpty()
+    small = strings.join(large, "least", "left_anti") if split else strings
+    spans = (small.select("least", "content", "string").repartition("least").sortWithinPartitions("least", "content")
+             .mapInArrow(_compare(length), "least long, content long, from long, to long"))
+    if not split:
+        return spans
+    parts = stored(strings.join(large, "least", "left_semi").mapInArrow(
+        _deal_by_place(length, widths[0]), "whole_least long, whole_content long, shift long, least long, content long, "
+                                           "gram long, at long, string binary"), "dealt_strings")
+    different = parts.groupBy("least", "content").agg(
+        F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in ("gram", "at", "string")])
+    again = different.filter("n > 1").select("least", "content", F.lit(0).cast("long").alias("from"),
+                                             F.length("string").cast("long").alias("to"))
+    found = again.unionByName(repeated_in_groups(different.drop("n"), length, group_bytes, widths[1:]))
+    return spans.unionByName(parts.drop("string").join(found, ["least", "content"]).select(
+        F.col("whole_least").alias("least"), F.col("whole_content").alias("content"),
+        (F.col("from") + F.col("shift")).alias("from"), (F.col("to") + F.col("shift")).alias("to")))
 
 
 def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -261,27 +306,21 @@ def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH, group_b
     """
     stretches = stored(docs.select("id", f"row.`{text_col}`").mapInArrow(
         _stretches(length), "id long, start long, windows long, least long, content long, twice boolean"), "stretches")
-    shared = (stretches.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"),
-                                             F.max("content").alias("b"), F.bool_or("twice").alias("inner"))
+    # Counting and joining take the same exchange, so the stretches are shuffled once.
+    dealt = stretches.repartition("least")
+    shared = (dealt.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"),
+                                         F.max("content").alias("b"), F.bool_or("twice").alias("inner"))
               .filter("n > 1 OR inner").select("least", ((F.col("a") != F.col("b")) | F.col("inner")).alias("differ")))
-    hits = stored(stretches.drop("twice").join(shared, "least"), "shared_stretches")
+    hits = stored(dealt.drop("twice").hint("merge").join(shared, "least"), "shared_stretches")
     whole = hits.filter("NOT differ")
     strings = stored(hits.filter("differ").groupBy("least", "content")
-                     .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows")).alias("one")), "strings")
-    large = stored(strings.groupBy("least").agg(F.sum(F.col("one.windows") + length - 1).alias("bytes"))
-                   .filter(F.col("bytes") > group_bytes).select("least"), "large_groups")
-
-    def cut(chosen: DataFrame) -> DataFrame:
-        parts = F.collect_list(F.struct("one.start", "one.windows", "least", "content")).alias("parts")
-        return (chosen.groupBy("one.id").agg(parts).join(docs, "id").select("row", "parts")
-                .mapInArrow(_cut_out(length, text_col), "least long, content long, string binary"))
-
-    some_large = not large.isEmpty()
-    partly = (cut(strings.join(large, "least", "left_anti") if some_large else strings)
-              .repartition("least").sortWithinPartitions("least", "content")
-              .mapInArrow(_compare(length), "least long, content long, from long, to long"))
-    if some_large:
-        partly = partly.unionByName(counted_windows(cut(strings.join(large, "least", "left_semi")), length))
+                     .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows")).alias("one")), "different_strings")
+    parts = F.collect_list(F.struct("one.start", "one.windows", "least", "content")).alias("parts")
+    cut = (strings.groupBy("one.id").agg(parts).join(docs, "id").select("row", "parts")
+           .mapInArrow(_cut_out(length, text_col), "least long, content long, string binary"))
+    # Rows that share an id have each given the same strings, so one of each is enough.
+    cut = cut.select("least", "content", F.col("least").alias("gram"), F.lit(None).cast("long").alias("at"), "string")
+    partly = stored(repeated_in_groups(cut, length, group_bytes), "repeated_windows")
     again = strings.filter("n > 1").select("least", "content")
     everywhere = whole.unionByName(hits.filter("differ").join(again, ["least", "content"], "left_semi")
                                    .select(*whole.columns))

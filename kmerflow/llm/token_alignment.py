@@ -25,9 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.llm.text_arrays import small_batches, text_parts
-from kmerflow.llm.token_table import LOST, ByteLevelPieces, SentencePieces, kept_table, packed, piece_starts, unpacked
+from kmerflow.llm.token_table import (LOST, ByteLevelPieces, SentencePieces, kept_table, packed, piece_starts,
+                                      unpacked)
 
 LANE_PIECES = 64
+#: A task holds two tables of words.
+TABLE_PIECES = 400_000
 #: How ids and sizes of groups are stored.
 ID_TYPE, SIZE_TYPE = "<u2", "<u4"
 TYPES = {"a": ID_TYPE, "b": ID_TYPE, "a_sizes": SIZE_TYPE, "b_sizes": SIZE_TYPE}
@@ -63,7 +66,8 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, model: bytes, id_col: str
         raise ValueError("a vocabulary is too large")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a_table, b_table = kept_table(ByteLevelPieces, tokenizer_json, True), kept_table(SentencePieces, model, True)
+        a_table = kept_table(ByteLevelPieces, tokenizer_json, True, TABLE_PIECES)
+        b_table = kept_table(SentencePieces, model, True, TABLE_PIECES)
         a_size, b_size = a_table.encode.sizes(), np.append(b_table.encode.sizes(), 0)  # the last one is for lost pieces
         for batch in batches:
             for first, data, bounds in text_parts(batch.column(1)):

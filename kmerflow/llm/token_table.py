@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from kmerflow.llm.text_arrays import span_hashes
 
-TABLE_PIECES = 600_000
+TABLE_PIECES = 1_200_000
 MARKS = ".,;:!?"
 SPACE_MARK = "▁"
 #: Ids of a piece that the tokenizer can't give back byte by byte.
@@ -114,12 +114,12 @@ class TokenTable:
 _TABLES: dict[tuple[type, str, bool], TokenTable] = {}
 
 
-def kept_table(pieces: type, tokenizer: str | bytes, special_as_text: bool = False) -> TokenTable:
+def kept_table(pieces: type, tokenizer: str | bytes, special_as_text: bool = False, most: int = TABLE_PIECES) -> TokenTable:
     """The table of a tokenizer. Spark gives later tasks to the same Python process, which goes on with its table."""
     name = hashlib.sha256(tokenizer.encode() if isinstance(tokenizer, str) else tokenizer).hexdigest()
     key = (pieces, name, special_as_text)
     if key not in _TABLES:
-        _TABLES[key] = TokenTable(pieces(tokenizer, special_as_text))
+        _TABLES[key] = TokenTable(pieces(tokenizer, special_as_text), most)
     return _TABLES[key]
 
 

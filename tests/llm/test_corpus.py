@@ -74,6 +74,20 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert ids.count(None) == 2 and len(set(ids)) == len(ids) - 1
 
 
+def test_a_passage_of_many_texts_is_found_by_small_groups(spark):
+    """A made-up passage stands in hundreds of texts, with other words around it and slightly changed in some."""
+    rng = np.random.default_rng(9)
+    passage = "".join(rng.choice(list("abcdefgh "), 230))
+    texts = [f"{rng.integers(1 << 60)} {passage[:100]}{'x' if i % 5 == 0 else passage[100]}{passage[101:]} {rng.integers(1 << 60)}"
+             for i in range(700)]
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in passages.remove_repeats(docs, group_bytes=20_000).select("row.doc_id", "kept").collect():
+        t = texts[r.doc_id]
+        gone = {j for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for j in range(i, i + 200)}
+        assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
+
+
 @pytest.mark.parametrize("group_bytes", [passages.GROUP_BYTES, 0])
 def test_repeated_passages_equal_all_windows(docs, rows, group_bytes):
     texts = {r[0]: (r[1] or "").encode() for r in rows}
