@@ -2,13 +2,14 @@
 
 import datetime
 import os
+import random
 import sys
 
 from kmerflow.config import table
 from kmerflow.operators import farm
 from kmerflow.plans import external
 from kmerflow.plans.farm import ingest_aligner_output, upsert_unit_hits
-from kmerflow.streaming import jobs
+from kmerflow.streaming import jobs, sink
 
 from conftest import lines_df
 
@@ -37,21 +38,43 @@ def test_chosen_attempt_is_largest_success(spark):
     assert got == [(1, 0, 0, 2)]
 
 
-def test_stream_sequence_stats_restarts_without_repeats(spark, data_dir, tmp_out):
-    from kmerflow.plans.records import sequence_stats
-    d = os.path.join(data_dir, "sf0.001")
-    lines = table(spark, d, "read_lines")
-    names = sorted(r[0] for r in lines.select("file").distinct().collect())
-    landing = os.path.join(tmp_out, "landing")
-    out, ckpt = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt")
-    for i, name in enumerate(names):
-        lines.filter(lines.file == name).coalesce(1).write.parquet(os.path.join(landing, f"{i:04d}"))
-        if i in (2, len(names) - 1):
-            jobs.stream_sequence_stats(spark, os.path.join(landing, "*", "*.parquet"), out, ckpt).awaitTermination()
-    got = jobs.sequence_stats_result(spark, out)
-    want = sequence_stats(spark, d)
-    assert got.count() == want.count() == len(names) - 1  # the checksum file is rejected
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+def test_streams_of_files_in_parts_equal_their_batch_jobs(spark, tmp_out):
+    """Files land in parts that cut records, into folders given as URIs, with a stop, a restart and a batch run again."""
+    from kmerflow.operators.index import index_genome
+    from kmerflow.operators.mapping import HIT_COLUMNS, map_reads
+    from kmerflow.plans.records import sequence_stats_of
+    from kmerflow.sources.fastx import read_sequences, validate_records
+    rng = random.Random(7)
+    seq = "".join(rng.choice("ACGT") for _ in range(3000))
+    shard_files = spark.createDataFrame([("g.fa", 0)], "fasta_file string, shard_id int")
+    tg, _, index = index_genome(lines_df(spark, {"g.fa": f">t\n{seq}"}), shard_files, store=True)
+    lines = lines_df(spark, {f"in/r {i}.fq": f"@a{i}\n{seq[i * 90:i * 90 + 300]}\n+\n{'I' * 300}\n@b\nAC\n+\nII" for i in range(2)})
+    base = "file://" + tmp_out
+    for step, cut in enumerate(["line_no < 2", "line_no BETWEEN 2 AND 4", "line_no > 4"]):
+        lines.filter(cut).coalesce(1).write.parquet(f"{base}/landing/{step}")
+        if step != 1:
+            jobs.stream_sequence_stats(spark, f"{base}/landing/*/*.parquet", f"{base}/stats", f"{base}/c1").awaitTermination()
+            jobs.stream_map_arrivals(spark, f"{base}/landing/*/*.parquet", tg, index, f"{base}/hits", f"{base}/c2").awaitTermination()
+    records, _ = read_sequences(lines)
+    again = sink.read_batches(spark, f"{base}/stats", jobs.SEQUENCE_STATS_SCHEMA).filter("batch_id = 2").drop("batch_id")
+    sink.write_batch(spark.createDataFrame(again.collect(), again.schema), f"{base}/stats", 2)
+    stats, hits = jobs.sequence_stats_result(spark, f"{base}/stats"), jobs.map_arrivals_result(spark, f"{base}/hits")
+    assert sorted(map(tuple, stats.collect())) == sorted(map(tuple, sequence_stats_of(records).select(*stats.columns).collect()))
+    want = map_reads(validate_records(records, "drop")[0], tg, index).select(*HIT_COLUMNS).collect()
+    assert want and sorted(map(tuple, hits.collect())) == sorted(map(tuple, want))
+
+
+def test_log_streams_equal_their_batch_jobs(spark, data_dir, tmp_out):
+    from kmerflow.plans.farm import unit_status
+    d, base = os.path.join(data_dir, "sf0.001"), "file://" + tmp_out
+    runs, aligner = table(spark, d, "unit_runs"), table(spark, d, "aligner_output")
+    for step in range(2):
+        runs.filter(f"log_id % 2 = {step}").coalesce(1).write.parquet(f"{base}/landing/{step}")
+        jobs.stream_unit_status(spark, f"{base}/landing/*/*.parquet", aligner, f"{base}/status", f"{base}/c1").awaitTermination()
+        jobs.stream_ingest_aligner_output(spark, f"{base}/landing/*/*.parquet", aligner, f"{base}/hits", f"{base}/c2").awaitTermination()
+    status = jobs.unit_status_result(spark, f"{base}/status", aligner)
+    assert sorted(map(str, status.collect())) == sorted(map(str, unit_status(spark, d).select(*status.columns).collect()))
+    assert _rows(jobs.ingest_result(spark, f"{base}/hits")) == _rows(ingest_aligner_output(spark, d, dest=f"{base}/full"))
 
 
 def test_external_runner_resumes_failed_units(spark, data_dir, tmp_out):
