@@ -29,7 +29,7 @@ from kmerflow.llm.token_table import ByteLevelPieces, kept_table, packed, piece_
 
 MAX_BITS = 20
 MARK = 128
-BLOCK_TOKENS = 1 << 16
+BLOCK_TOKENS = 1 << 18
 #: Tokens that one task joins into blocks.
 PART_TOKENS = 1 << 24
 #: How ids travel between steps: two bytes are enough for vocabularies of up to 65,536 tokens.

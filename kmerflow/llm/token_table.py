@@ -96,8 +96,13 @@ class TokenTable:
         """The ids of all pieces ``data[start:end]``, one after another, and their number for each piece."""
         if len(self.known) > self.most:
             self.clear()
-        distinct, first, place = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
+        hashes = span_hashes(data, starts, ends)
+        order = np.argsort(hashes)  # any piece may stand for its equals, so the faster, unstable sort will do
+        hashes = hashes[order]
+        change = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+        first, place = order[change], np.empty(len(order), np.int64)
+        place[order] = np.cumsum(change) - 1
+        keys = hashes[change].tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if new:
             found = self.encode(data, starts[first[new]], ends[first[new]])
