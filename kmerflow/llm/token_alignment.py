@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.llm.text_arrays import small_batches, text_parts
-from kmerflow.llm.token_table import (LOST, ByteLevelPieces, SentencePieces, kept_table, packed, piece_starts,
-                                      unpacked)
+from kmerflow.llm.token_table import (LOST, ByteLevelPieces, SentencePieces, drop_tables, kept_table, packed,
+                                      piece_starts, unpacked)
 
 LANE_PIECES = 64
 #: A task holds two tables of words.
-TABLE_PIECES = 400_000
+TABLE_PIECES = 250_000
 #: How ids and sizes of groups are stored.
 ID_TYPE, SIZE_TYPE = "<u2", "<u4"
 TYPES = {"a": ID_TYPE, "b": ID_TYPE, "a_sizes": SIZE_TYPE, "b_sizes": SIZE_TYPE}
@@ -119,7 +119,8 @@ def _links(rows: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 def count_links(aligned: DataFrame) -> DataFrame:
     """``a int, b int, n long``: how often each pair of ids is linked in all texts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2048):
+        drop_tables()
+        for batch in small_batches(batches):
             pairs, n = np.unique(_links(_numbers(batch)), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array((pairs >> 32).astype(np.int32)), pa.array(n)],
@@ -163,8 +164,9 @@ def judge_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     best = n == np.repeat(np.maximum.reduceat(n, firsts), np.diff(np.append(firsts, len(n)))) if len(n) else n
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_tables()
         shown = pa.array([f"{i}{mark}" for i in range(1 + np.iinfo(ID_TYPE).max) for mark in FOLLOWING], pa.large_string())
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 128):
             rows = _numbers(batch)
             at, groups = np.searchsorted(pairs, _links(rows)), rows["a_sizes"][1]
             ends = np.append(0, np.cumsum(groups))

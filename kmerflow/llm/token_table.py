@@ -128,6 +128,11 @@ def kept_table(pieces: type, tokenizer: str | bytes, special_as_text: bool = Fal
     return _TABLES[key]
 
 
+def drop_tables() -> None:
+    """Free the memory of all tables, for steps that encode nothing."""
+    _TABLES.clear()
+
+
 def byte_alphabet() -> np.ndarray:
     """The character that stands for each byte in a byte-level vocabulary.
 
