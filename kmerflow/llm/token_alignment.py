@@ -31,9 +31,11 @@ from kmerflow.llm.token_table import (LOST, ByteLevelPieces, SentencePieces, dro
 LANE_PIECES = 64
 #: A task holds two tables of words.
 TABLE_PIECES = 250_000
-#: How ids and sizes of groups are stored.
-ID_TYPE, SIZE_TYPE = "<u2", "<u4"
-TYPES = {"a": ID_TYPE, "b": ID_TYPE, "a_sizes": SIZE_TYPE, "b_sizes": SIZE_TYPE}
+#: How ids are stored, and for each of them whether it ends a group.
+ID_TYPE, CUT_TYPE = "<u2", "u1"
+TYPES = {"a": ID_TYPE, "b": ID_TYPE, "a_cuts": CUT_TYPE, "b_cuts": CUT_TYPE}
+#: Different pairs that a task gathers before it hands their counts on.
+PAIRS_AT_ONCE = 500_000
 
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_firsts: np.ndarray, b_firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_firsts: np.ndarray, b_
 
 
 def align_tokens(docs: DataFrame, tokenizer_json: str, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, a, b, a_sizes, b_sizes`` of every text: both tokenizers' ids, and how many of them each group holds.
+    """``id, a, b, a_cuts, b_cuts`` of every text: both tokenizers' ids, and whether each one ends a group.
 
     All but ``id`` are binary values that hold numbers of ``TYPES``.
     """
@@ -91,28 +93,25 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, model: bytes, id_col: str
                 kept = (np.diff(bounds) > 1) & (np.diff(np.append(0, np.cumsum(lost))[b_bounds]) == 0)
                 columns = []
                 for ids, cut, ends in ((a, a_cut, a_bounds), (b, b_cut, b_bounds)):
-                    last = np.flatnonzero(cut)
-                    groups = np.diff(np.searchsorted(last, ends))
-                    columns.append((packed(ids[np.repeat(kept, np.diff(ends))], np.diff(ends) * kept, ID_TYPE),
-                                    packed(np.diff(last, prepend=-1)[np.repeat(kept, groups)], groups * kept, SIZE_TYPE)))
-                (a_ids, a_groups), (b_ids, b_groups) = columns
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(kept)), a_ids, b_ids, a_groups, b_groups],
-                                                 names=["id", "a", "b", "a_sizes", "b_sizes"])
+                    counts = np.diff(ends)
+                    rows = np.repeat(kept, counts)
+                    columns += [packed(ids[rows], counts * kept, ID_TYPE), packed(cut[rows], counts * kept, CUT_TYPE)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(kept)), *columns],
+                                                 names=["id", "a", "a_cuts", "b", "b_cuts"])
 
     return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"),
                        F.concat(F.lit(" "), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("text")).mapInArrow(
-        align, "id long, a binary, b binary, a_sizes binary, b_sizes binary")
+        align, "id long, a binary, a_cuts binary, b binary, b_cuts binary")
 
 
 def _numbers(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The numbers of each column and how many each row has."""
-    both = {c: unpacked(batch.column(c), kind) for c, kind in TYPES.items()}
-    return {c: (numbers.astype(np.int64), counts) for c, (numbers, counts) in both.items()}
+    return {c: unpacked(batch.column(c), kind) for c, kind in TYPES.items()}
 
 
 def _links(rows: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """A number for the pair of ids of each link, larger for larger ids of ``b``."""
-    a, b = (rows[c][0][np.cumsum(rows[f"{c}_sizes"][0]) - 1] for c in "ab")
+    a, b = (rows[c][0][rows[f"{c}_cuts"][0] > 0].astype(np.int64) for c in "ab")
     return b << 32 | a
 
 
@@ -120,27 +119,35 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """``a int, b int, n long``: how often each pair of ids is linked in all texts."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drop_tables()
-        for batch in small_batches(batches):
-            pairs, n = np.unique(_links(_numbers(batch)), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
+        pairs = n = np.zeros(0, np.int64)
+
+        def gathered() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
                 [pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array((pairs >> 32).astype(np.int32)), pa.array(n)],
                 names=["a", "b", "n"])
-    return aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(counted, "a int, b int, n long").groupBy("a", "b").agg(
-        F.sum("n").alias("n"))
+
+        for batch in small_batches(batches):
+            new, counts = np.unique(_links(_numbers(batch)), return_counts=True)
+            pairs, place = np.unique(np.concatenate((pairs, new)), return_inverse=True)
+            n = np.bincount(place, np.concatenate((n, counts)), len(pairs)).astype(np.int64)
+            if len(pairs) > PAIRS_AT_ONCE:
+                yield gathered()
+                pairs = n = pairs[:0]
+        yield gathered()
+
+    return aligned.select(*TYPES).mapInArrow(counted, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def _group_texts(rows: dict[str, tuple[np.ndarray, np.ndarray]], shown: pa.Array) -> pa.Array:
     """Each row's groups as ``a1,a2|b1;a3|b2,b3``, joined from the written form of every id with what follows it."""
-    (a, a_counts), (b, b_counts), (a_sizes, _), (b_sizes, _) = (rows[c] for c in ("a", "b", "a_sizes", "b_sizes"))
-    a_last, b_last, ends = np.cumsum(a_sizes), np.cumsum(b_sizes), np.cumsum(b_counts)
+    (a, a_counts), (b, b_counts), (a_cuts, _), (b_cuts, _) = (rows[c] for c in ("a", "b", "a_cuts", "b_cuts"))
+    a_last, b_last, ends = np.flatnonzero(a_cuts) + 1, np.flatnonzero(b_cuts) + 1, np.cumsum(b_counts)
+    a_sizes, b_sizes = np.diff(a_last, prepend=0), np.diff(b_last, prepend=0)
     codes = np.zeros(len(a) + len(b), np.int64)
-    mark = np.zeros(len(a), np.int64)
-    mark[a_last - 1] = 1
-    codes[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = len(FOLLOWING) * a + mark
-    mark = np.zeros(len(b), np.int64)
-    mark[b_last - 1] = 2
+    codes[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = len(FOLLOWING) * a.astype(np.int64) + a_cuts
+    mark = 2 * b_cuts
     mark[ends[b_counts > 0] - 1] = 3
-    codes[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = len(FOLLOWING) * b + mark
+    codes[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = len(FOLLOWING) * b.astype(np.int64) + mark
     joined = shown.take(pa.array(codes))
     offsets = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)
     bounds = np.append(0, ends + np.cumsum(a_counts))
@@ -168,8 +175,9 @@ def judge_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         shown = pa.array([f"{i}{mark}" for i in range(1 + np.iinfo(ID_TYPE).max) for mark in FOLLOWING], pa.large_string())
         for batch in small_batches(batches, 128):
             rows = _numbers(batch)
-            at, groups = np.searchsorted(pairs, _links(rows)), rows["a_sizes"][1]
-            ends = np.append(0, np.cumsum(groups))
+            cuts, tokens = rows["a_cuts"]
+            at, ends = np.searchsorted(pairs, _links(rows)), np.append(0, np.cumsum(cuts, dtype=np.int64))[np.append(0, np.cumsum(tokens))]
+            groups = np.diff(ends)
             good, total = (np.append(0, np.cumsum(x[at])) for x in (best, n))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(x, pa.int64()) for x in (
