@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from kmerflow.operators.chunks import balanced_parts
 from kmerflow.plans.common import assembly
 
 INDEX_COLUMNS = ["shard_id", "hash", "target_file", "target_line", "pos", "rev"]
+_INDEX_ROWS = "shard_id int, hash long, target_file string, target_line long, pos long, rev int"
+STORED_PARTS = {"index": _INDEX_ROWS, "raw_index": _INDEX_ROWS, "hash_counts": "shard_id int, hash long, n_rows long"}
 
 
 def target_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,13 +98,28 @@ def read_settings(spark: SparkSession, dest: str) -> dict:
     return json.loads(rows[0][0])
 
 
+def index_layers(spark: SparkSession, dest: str) -> list:
+    """The folders that hold an index, oldest first, each with the shards that it has written anew."""
+    return read_settings(spark, dest).get("layers", [[dest, {}]])
+
+
+def read_layers(spark: SparkSession, layers: list, part: str) -> DataFrame:
+    """One of ``STORED_PARTS``, every shard from the last folder that has written it."""
+    found, newer = [], set()
+    for folder, written in reversed(layers):
+        rows = spark.read.schema(STORED_PARTS[part]).parquet(os.path.join(folder, part))
+        found.append(rows.filter(~F.col("shard_id").isin(sorted(newer))) if newer else rows)
+        newer |= set(written.get(part, ()))
+    return reduce(DataFrame.unionByName, found).select(*[c.split()[0] for c in STORED_PARTS[part].split(", ")])
+
+
 def load_index(spark: SparkSession, dest: str, k: int = K, w: int = W, max_occ: int = MAX_OCC):
     """Read a written index, refusing one built with other settings."""
     s = read_settings(spark, dest)
     want = {"k": k, "w": w, "max_occ": max_occ}
     if any(s.get(key) != v for key, v in want.items()):
         raise ValueError(f"index at {dest} was built with {s}, not {want}")
-    return (spark.read.parquet(os.path.join(dest, "index")),
+    return (read_layers(spark, s.get("layers", [[dest, {}]]), "index"),
             spark.read.parquet(os.path.join(dest, "catalog")))
 
 
@@ -137,6 +155,8 @@ def rebuild_index_shards(spark: SparkSession, genome_lines: DataFrame, shard_fil
     other shards' rows would change too.
     """
     load_index(spark, dest, k, w, max_occ)
+    if len(index_layers(spark, dest)) > 1:
+        raise ValueError("this index shares shards with earlier releases; write a new release instead")
     chosen = [int(s) for s in shards]
     # Only the chosen shards' files are parsed.
     files = shard_files.filter(F.col("shard_id").isin(chosen)).select(F.col("fasta_file").alias("file"))
