@@ -11,7 +11,10 @@ sets share at least 75% of all their shingles, and linked texts form a group.
    every pair that could reach the limit is checked on its full sets. Only
    links that join a text to the part already found leave the task, so a
    bucket of n texts gives fewer than n links. Large buckets are cut into
-   blocks and every pair of blocks is compared in a task of its own.
+   blocks that all hold the bucket's first text too. What a block connects
+   with that text is settled; only the rest is compared with other blocks, in
+   a task for each pair of them. So a group of near copies costs rows in
+   proportion to its size.
 4. Groups are the connected components of these links.
 
 32 bands of 4 minima miss a pair at exactly 75% with a chance of about 5 in a
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.config import materialize
@@ -101,12 +104,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_shingles", "sum", "xor", "bands", "signature"])
 
 
-def linked_members(sets: list[np.ndarray], signatures: np.ndarray, percent: int = MIN_PERCENT) -> list[tuple[int, int]]:
-    """Links ``(member, earlier member)`` that connect exactly what all links of a bucket connect."""
+def linked_members(sets: list[np.ndarray], signatures: np.ndarray, percent: int = MIN_PERCENT) -> list[tuple[int, int, int]]:
+    """Links ``(member, earlier member, first member)`` that connect exactly what all links of a bucket connect.
+
+    The last number is the first member of all that are connected with the two.
+    """
     links, rest = [], np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
     while len(rest) > 1:
-        reached, rest = [int(rest[0])], rest[1:]
+        first = int(rest[0])
+        reached, rest = [first], rest[1:]
         while reached and len(rest):
             x = reached.pop()
             likely = rest[(estimated_similarity(signatures[x], signatures[rest]) >= percent / 100 - ESTIMATE_MARGIN)
@@ -118,14 +125,14 @@ def linked_members(sets: list[np.ndarray], signatures: np.ndarray, percent: int
             firsts = np.concatenate(([0], np.cumsum(sizes[likely])[:-1]))
             common = np.add.reduceat((sets[x][at] == theirs).astype(np.int64), firsts)
             near = likely[100 * common >= percent * (sizes[x] + sizes[likely] - common)]
-            links += [(int(i), x) for i in near]
+            links += [(int(i), x, first) for i in near]
             reached += near.tolist()
             rest = np.setdiff1d(rest, near, assume_unique=True)
     return links
 
 
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive sorted by bucket; a bucket cut by a batch's end waits for the next batch."""
+    """Rows arrive sorted by bucket and id; a bucket cut by a batch's end waits for the next batch."""
     def settled(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
         buckets, ids = rows["bucket"].to_numpy(), rows["id"].to_numpy()
@@ -133,12 +140,10 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = list(shingle_sets(text, SHINGLE_WORDS))
         packed = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(ids), LOW_BITS, -1)
         cuts = np.flatnonzero(np.diff(buckets, prepend=buckets[:1] - 1, append=buckets[-1:] + 1)) if len(ids) else []
-        src, dst = [], []
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            for i, j in linked_members(sets[a:b], packed[a:b]):
-                src.append(ids[a + i])
-                dst.append(ids[a + j])
-        return pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
+        links = [(ids[a + i], ids[a + j], ids[a + first]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+                 for i, j, first in linked_members(sets[a:b], packed[a:b])]
+        columns = np.array(links, np.int64).reshape(-1, 3).T
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["src", "dst", "first"])
 
     waiting = None
     for batch in small_batches(batches):
@@ -155,6 +160,21 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settled(waiting)
 
 
+def _blocks(members: Column | str, shingles: Column | str) -> Column:
+    """How many blocks some members of a bucket take: none without members, at most one each."""
+    n = F.col(members) if isinstance(members, str) else members
+    size = F.col(shingles) if isinstance(shingles, str) else shingles
+    return F.least(n, F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES))).cast("int")
+
+
+def _linked(texts: DataFrame, signatures: DataFrame, filled: DataFrame) -> DataFrame:
+    """``src, dst, first``: links within each ``bucket`` of ``id``."""
+    rows = (texts.filter("id IS NOT NULL").join(filled.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+            .join(signatures, "id").join(filled, "id").select("bucket", "id", "signature", "text"))
+    return (rows.repartition("bucket").sortWithinPartitions("bucket", "id")
+            .mapInArrow(_link, "src long, dst long, first long"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_shingles, component_id, kept`` for every document.
 
@@ -176,21 +196,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                            F.bit_xor(F.xxhash64("id")).alias("who"),
                                            F.sum("n_shingles").alias("shingles"))
                .filter("n > 1").groupBy("n", "least", "who", "shingles").agg(F.min("bucket").alias("bucket")))
-    full = F.greatest(F.col("n") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)
-    blocks = F.least(F.col("n"), F.ceil(full)).cast("int")
+    filled = materialize(keyed.join(buckets.select("bucket", "least", _blocks("n", "shingles").alias("blocks")), "bucket"))
+    large = filled.filter("blocks > 1")
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    filled = (keyed.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
-              .withColumn("mine", mine)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", F.when(F.col("blocks") == 1, F.col("bucket")).otherwise(
-                  F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other"))).alias("bucket")))
-    filled = materialize(filled)
-    needed = filled.select("id").distinct()
-    rows = (texts.filter("id IS NOT NULL").join(needed, "id", "left_semi").dropDuplicates(["id"])
-            .join(firsts.select("id", "signature"), "id").join(filled, "id")
-            .select("bucket", "id", "signature", "text"))
-    links = (rows.repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(_link, "src long, dst long"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    first_pass = (filled.filter("blocks = 1").select("id", "bucket")
+                  .unionByName(large.filter("id != least").select("id", F.xxhash64("bucket", mine).alias("bucket")))
+                  .unionByName(large.filter("id = least").withColumn("block", every_block)
+                               .select("id", F.xxhash64("bucket", "block").alias("bucket"))))
+    signatures = firsts.select("id", "signature")
+    links = materialize(_linked(texts, signatures, first_pass))
+
+    # Texts that their block hasn't connected with the bucket's first one may have links into other blocks.
+    settled = links.select(F.col("src").alias("id"), F.col("first").alias("least")).distinct().withColumn("settled", F.lit(True))
+    members_of = (large.filter("id != least").join(settled, ["id", "least"], "left")
+                  .select("bucket", "id", F.coalesce("settled", F.lit(False)).alias("settled"), "n_shingles"))
+    open_blocks = members_of.groupBy("bucket").agg(
+        *(_blocks(F.count_if(F.col("settled") == side), F.sum(F.when(F.col("settled") == side, F.col("n_shingles")))).alias(name)
+          for name, side in (("n_open", False), ("n_settled", True)))).filter("n_open > 0")
+    dealt = members_of.join(open_blocks, "bucket").withColumn("mine", F.when(
+        F.col("settled"), F.col("n_open") + F.pmod(F.xxhash64("id"), F.greatest("n_settled", F.lit(1)))).otherwise(
+        F.pmod(F.xxhash64("id"), F.greatest("n_open", F.lit(1)))).cast("int"))
+    others = F.sequence(F.lit(0), F.when(F.col("settled"), F.col("n_open")).otherwise(F.col("n_open") + F.col("n_settled")) - 1)
+    second_pass = materialize(dealt.withColumn("other", F.explode(others)).select("id", F.xxhash64(
+        "bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("bucket")))
+    if not second_pass.isEmpty():
+        links = links.unionByName(_linked(texts, signatures, second_pass))
+    links = links.select("src", "dst")
     found = connected_components(links).select(F.col("tid").alias("class_id"), "component")
     groups = (members.distinct().join(found, "class_id", "left")
               .select("id", F.coalesce("component", "class_id").alias("component_id")))

@@ -54,16 +54,48 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()}
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
-    sets, root = {r[0]: shingles(r[1]) for r in rows}, {r[0]: r[0] for r in rows}
+def near_groups(texts):
+    """Each text's number of shingles, smallest linked id and whether it is that one, from all pairs."""
+    sets, root = {i: shingles(t) for i, t in texts.items()}, {i: i for i in texts}
     for a in sets:
         for b in sets:
             common = len(sets[a] & sets[b])
             if a < b and common and 100 * common >= 75 * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {k: new if v == old else v for k, v in root.items()}
+    return {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
+
+
+def edited_copies(n):
+    """Made-up texts: copies with one other word each, and a chain in which each text changes one more word."""
+    base = [f"w{i}" for i in range(80)]
+    copies = [" ".join([*base[:i % 80], f"new{i}", *base[i % 80 + 1:]]) for i in range(n)]
+    return dict(enumerate(copies + [" ".join([*(f"chain{j}" for j in range(i)), *base[i:]]) for i in range(40)]))
+
+
+def test_large_buckets_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    linked, sent = near_dedup._linked, []
+    monkeypatch.setattr(near_dedup, "_linked", lambda texts, signatures, filled: (
+        sent.append(filled.count()), linked(texts, signatures, filled))[1])
+
+    def found(texts):
+        sent.clear()
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        got = {r.doc_id: tuple(r)[1:] for r in near_dedup.near_duplicate_groups(docs).collect()}
+        return got, sum(sent), len(sent)
+
+    texts = edited_copies(60)
+    got, _, passes = found(texts)
+    assert got == near_groups(texts) and passes == 2
+    # Twice as many near copies send about twice as many rows.
+    (_, few, _), (_, many, _) = (found({i: t for i, t in edited_copies(n).items() if i < n}) for n in (80, 160))
+    assert many < 2.6 * few
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicate_groups(docs).collect()}
-    assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
+    assert got == near_groups({r[0]: r[1] for r in rows})
 
 
 def test_one_document_of_each_group_stays(spark, docs):
