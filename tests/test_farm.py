@@ -107,3 +107,24 @@ def test_external_runner_resumes_failed_units(spark, data_dir, tmp_out):
     assert log.groupBy("file", "shard_id", "chunk_id").count().filter("count > 1").count() == 0
     again, _ = external.resume_external_run(spark, d, [sys.executable, stub, "ok"], run)
     assert again.count() == hits.count()
+
+
+def test_external_runner_takes_uris_and_keeps_large_chunks_whole(spark, tmp_out):
+    # Made-up reads: one file has most of the rows, so its partition counts as skewed.
+    reads = {"many.fa": "\n".join(f">r{i}\n{'ACGT' * 50}" for i in range(4000))} | {
+        f"few{i}.fa": ">r\nACGTACGT" for i in range(12)}
+    lines_df(spark, reads).write.parquet(os.path.join(tmp_out, "read_lines.parquet"))
+    spark.createDataFrame([("a.fa", 0, "shard_0.midx")], "fasta_file string, shard_id int, index_path string").write.parquet(
+        os.path.join(tmp_out, "shard_files.parquet"))
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        counter = [sys.executable, "-c", "import sys; print(sum(x[0] == '>' for x in open(sys.argv[2])))"]
+        _, log = external.map_external(spark, tmp_out, counter, n_chunks=2, run_dir=f"file://{tmp_out}/run", timeout=120)
+        assert log.count() == 14
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
