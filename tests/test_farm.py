@@ -128,3 +128,11 @@ def test_external_runner_takes_uris_and_keeps_large_chunks_whole(spark, tmp_out)
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_a_backlog_of_files_is_one_batch(spark, tmp_out):
+    for i in range(3):
+        lines_df(spark, {f"a{i}.fa": ">r\nACGT"}).coalesce(1).write.parquet(f"{tmp_out}/landing/{i}")
+    jobs.stream_sequence_stats(spark, f"{tmp_out}/landing/*/*.parquet", f"{tmp_out}/stats", f"{tmp_out}/checkpoint").awaitTermination()
+    batches = sink.read_batches(spark, f"{tmp_out}/stats", jobs.SEQUENCE_STATS_SCHEMA)
+    assert batches.count() == 3 and batches.select("batch_id").distinct().count() == 1
