@@ -27,6 +27,8 @@ HASH_MULT = 663608943
 HASH_ADD = 12345
 HASH_MASK = (1 << 30) - 1
 _NO_HASH = np.int64(1 << 62)
+#: Letters of one pass, which takes about 150 bytes of memory for each.
+PASS_LETTERS = 1 << 19
 
 # Letter codes: A/a=0, C/c=1, G/g=2, T/t=3, anything else invalid (4).
 _CODE = np.full(256, 4, dtype=np.int8)
@@ -163,8 +165,8 @@ def tile_plan(lengths: np.ndarray, k: int, w: int, tile: int):
     return seq, lo, hi, own_start - lo, own_end - lo
 
 
-def minimizers_of_strings(seqs: list, k: int, w: int, tile: int = 1 << 20,
-                          max_letters: int = 1 << 23):
+def minimizers_of_strings(seqs: list, k: int, w: int, tile: int = PASS_LETTERS,
+                          max_letters: int = PASS_LETTERS):
     """Minimizers of a list of strings (None allowed), in bounded working memory.
 
     Yields ``(seq_index, pos, hash, rev)`` array tuples, one per pass over at
@@ -228,7 +230,7 @@ def cut_tiles(seqs: list, k: int, w: int, tile: int):
 
 
 def minimizers_of_tiles(pieces: list, own_lo: np.ndarray, own_hi: np.ndarray, k: int, w: int,
-                        max_letters: int = 1 << 23):
+                        max_letters: int = PASS_LETTERS):
     """Minimizers of pre-cut tiles; yields ``(tile_index, offset, hash, rev)``
     with offsets relative to each piece, restricted to its owned range."""
     check_params(k, w)

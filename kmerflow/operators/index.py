@@ -18,7 +18,7 @@ from kmerflow.sources.fastx import fasta_records
 
 TID_SHIFT = 1 << 40
 # Positions per tile when spreading long assembly records over tasks.
-TILE = 1 << 20
+TILE = 1 << 19
 
 
 def targets(genome_lines: DataFrame, shard_files: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -153,3 +154,13 @@ def test_long_query_is_chained_in_parts_at_gaps():
         return [tuple(r.values()) for b in _chain(QUERY_KEY, 15, CHAIN_DEFAULTS, min_rows)(iter(batches)) for r in b.to_pylist()]
 
     assert len(run(100)) == 50 and sorted(run(100)) == sorted(run(1 << 20))
+
+
+def test_minimizers_of_long_sequences_take_little_memory():
+    seq = "".join(random.Random(5).choices("ACGT", k=1 << 22))
+    tracemalloc.start()
+    try:
+        found = sum(len(pos) for _, pos, _, _ in minimizers_of_strings([seq], 15, 10))
+        assert found > len(seq) // 10 and tracemalloc.get_traced_memory()[1] < 150 << 20
+    finally:
+        tracemalloc.stop()
