@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kmerflow.config import stored
@@ -34,6 +34,8 @@ from kmerflow.llm.text_arrays import mixed, small_batches, span_hashes, text_par
 
 LENGTH = 200
 GRAM = 32
+#: Hashing takes about 150 bytes of a task's memory for each byte of text.
+PART_BYTES = 1 << 18
 SORT_BYTES = 1 << 19
 #: Sorting takes about 100 bytes of a task's memory for each byte.
 GROUP_BYTES = 2 << 20
@@ -63,7 +65,7 @@ def _stretches(length: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, data, bounds in text_parts(batch.column(1)):
+            for first, data, bounds in text_parts(batch.column(1), PART_BYTES):
                 if len(data) < length:
                     continue
                 grams = length - GRAM + 1
@@ -272,6 +274,19 @@ def _deal_by_place(length: int, width: int):
     return dealt
 
 
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """``(least, content, spans)``: one row for each string, its spans in order and joined where they overlap or touch."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["from"].alias("from"), F.greatest(last["to"], span["to"]).alias("to"))
+        return F.when(last["to"] >= span["from"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(span)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("from", "to")))
+    return spans.groupBy("least", "content").agg(in_order.alias("spans")).withColumn(
+        "spans", F.aggregate("spans", F.array().cast("array<struct<from:bigint,to:bigint>>"), add))
+
+
 def repeated_in_groups(strings: DataFrame, length: int, group_bytes: int, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
     """``(least, content, from, to)`` spans of windows that start at another place in strings of the same ``least`` too.
 
@@ -294,9 +309,10 @@ def repeated_in_groups(strings: DataFrame, length: int, group_bytes: int, widths
     again = different.filter("n > 1").select("least", "content", F.lit(0).cast("long").alias("from"),
                                              F.length("string").cast("long").alias("to"))
     found = again.unionByName(repeated_in_groups(different.drop("n"), length, group_bytes, widths[1:]))
-    return spans.unionByName(parts.drop("string").join(found, ["least", "content"]).select(
-        F.col("whole_least").alias("least"), F.col("whole_content").alias("content"),
-        (F.col("from") + F.col("shift")).alias("from"), (F.col("to") + F.col("shift")).alias("to")))
+    # Each part meets one row, however many windows of it repeat.
+    return spans.unionByName(parts.drop("string").join(joined_spans(found), ["least", "content"]).select(
+        F.col("whole_least").alias("least"), F.col("whole_content").alias("content"), "shift", F.explode("spans").alias("s"))
+        .select("least", "content", (F.col("s.from") + F.col("shift")).alias("from"), (F.col("s.to") + F.col("shift")).alias("to")))
 
 
 def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -320,13 +336,14 @@ def repeated_spans(docs: DataFrame, text_col: str, length: int = LENGTH, group_b
            .mapInArrow(_cut_out(length, text_col), "least long, content long, string binary"))
     # Rows that share an id have each given the same strings, so one of each is enough.
     cut = cut.select("least", "content", F.col("least").alias("gram"), F.lit(None).cast("long").alias("at"), "string")
-    partly = stored(repeated_in_groups(cut, length, group_bytes), "repeated_windows")
+    partly = stored(joined_spans(repeated_in_groups(cut, length, group_bytes)), "repeated_windows")
     again = strings.filter("n > 1").select("least", "content")
     everywhere = whole.unionByName(hits.filter("differ").join(again, ["least", "content"], "left_semi")
                                    .select(*whole.columns))
     return (everywhere.select("id", F.col("start").alias("from"), (F.col("start") + F.col("windows") + length - 1).alias("to"))
-            .unionByName(hits.filter("differ").join(partly, ["least", "content"]).select(
-                "id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))))
+            .unionByName(hits.filter("differ").join(partly, ["least", "content"])
+                         .select("id", "start", F.explode("spans").alias("s"))
+                         .select("id", (F.col("start") + F.col("s.from")).alias("from"), (F.col("start") + F.col("s.to")).alias("to"))))
 
 
 def _remaining(text_col: str):

@@ -318,3 +318,9 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, tmp_out):
             current = stage(spark, current, tmp_out)
             assert current.columns == docs.columns, name
         assert corpus_pipeline.STAGES[-1][1](spark, current, tmp_out).count() == current.count()
+
+
+def test_spans_of_a_string_are_joined_into_one_row(spark):
+    spans = [(1, 7, a, a + 200) for a in range(0, 150)] + [(1, 7, 900, 1100), (1, 8, 5, 205)]
+    found = passages.joined_spans(spark.createDataFrame(spans, "least long, content long, from long, to long")).collect()
+    assert sorted((r.content, [tuple(s) for s in r.spans]) for r in found) == [(7, [(0, 349), (900, 1100)]), (8, [(5, 205)])]
