@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from kmerflow.llm.text_arrays import span_hashes
 
-TABLE_PIECES = 1_200_000
+TABLE_PIECES = 2_500_000
 MARKS = ".,;:!?"
 SPACE_MARK = "▁"
 #: Ids of a piece that the tokenizer can't give back byte by byte.
@@ -88,7 +88,9 @@ class TokenTable:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes in rising order and the row of each, which take far less memory than a dictionary.
+        self.known = np.zeros(0, np.uint64)
+        self.rows = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
         self.firsts = self.counts = np.zeros(0, np.int64)
 
@@ -102,16 +104,20 @@ class TokenTable:
         change = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
         first, place = order[change], np.empty(len(order), np.int64)
         place[order] = np.cumsum(change) - 1
-        keys = hashes[change].tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        keys = hashes[change]
+        at = np.searchsorted(self.known, keys)
+        # A hash behind the last known one is new, whatever stands there.
+        new = np.flatnonzero((at == len(self.known)) | (np.append(self.known, np.uint64(0))[at] != keys))
+        if len(new):
             found = self.encode(data, starts[first[new]], ends[first[new]])
             counts = np.fromiter(map(len, found), np.int64, len(found))
-            self.known.update(zip([keys[i] for i in new], range(len(self.counts), len(self.counts) + len(new)), strict=True))
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.rows = np.insert(self.rows, at[new], np.arange(len(self.counts), len(self.counts) + len(new)))
             self.firsts = np.concatenate((self.firsts, len(self.ids) + np.cumsum(counts) - counts))
             self.counts = np.concatenate((self.counts, counts))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))))
-        row = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
+            at = np.searchsorted(self.known, keys)
+        row = self.rows[at][place]
         counts = self.counts[row]
         return self.ids[np.repeat(self.firsts[row] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())], counts
 
