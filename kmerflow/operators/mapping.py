@@ -52,7 +52,13 @@ def _query_key(df: DataFrame) -> list[str]:
 
 
 def _numbered(clean: DataFrame, files: DataFrame) -> DataFrame:
-    return clean.join(files, "file").withColumn("query_line", F.col("first_line"))
+    # One row for each file, so the reads stay where they are.
+    return clean.join(F.broadcast(files), "file").withColumn("query_line", F.col("first_line"))
+
+
+def with_query_files(numbered: DataFrame, files: DataFrame) -> DataFrame:
+    """Put the file's name in place of ``query_no``."""
+    return numbered.join(F.broadcast(files.withColumnRenamed("file", "query_file")), "query_no").drop("query_no")
 
 
 def query_minimizers(clean: DataFrame, k: int = K, w: int = 10, files: DataFrame | None = None) -> DataFrame:
@@ -84,8 +90,12 @@ def seed_anchors(qmin: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
 
 
 def gap_runs(anchors: DataFrame, max_gap: int = CHAIN_DEFAULTS["max_gap"]) -> DataFrame:
-    """Per query, target and strand: anchors, runs that no gap over ``max_gap`` splits, and the largest run."""
-    group = [*QUERY_KEY, "target_file", "target_line", "strand"]
+    """Per query, target and strand: anchors, runs that no gap over ``max_gap`` splits, and the largest run.
+
+    Targets of numbered queries are named by their ``tid`` alone.
+    """
+    target = ["tid"] if "query_no" in anchors.columns else ["target_file", "target_line"]
+    group = [*_query_key(anchors), *target, "strand"]
     in_order = Window.partitionBy(*group).orderBy("x")
     # Anchors at one place count together, which shortens the scan.
     places = anchors.groupBy(*group, "x").agg(F.count(F.lit(1)).alias("_n"))
@@ -236,9 +246,14 @@ def name_hits(chains: DataFrame, catalog_tid: DataFrame, clean: DataFrame,
 
 
 def map_reads(clean: DataFrame, tg: DataFrame, index: DataFrame, k: int = K, w: int = 10,
-              scope: str = "global", files: DataFrame | None = None, **params) -> DataFrame:
+              scope: str = "global", files: DataFrame | None = None, records: DataFrame | None = None,
+              **params) -> DataFrame:
     """Typed hits of clean query records against a filtered index. With a table
-    of ``file_numbers``, queries travel without their files' names."""
+    of ``file_numbers``, queries travel without their files' names.
+
+    Only clean records have hits, so names may come from ``records``, the table that
+    ``clean`` was chosen from: telling clean ones apart again moves their whole text.
+    """
     anchors = seed_anchors(query_minimizers(clean, k, w, files), index, k)
     chains = chain_and_select(anchors, k, scope, **params)
-    return name_hits(chains, tg, clean, files)
+    return name_hits(chains, tg, clean if records is None else records, files)

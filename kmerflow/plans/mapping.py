@@ -26,19 +26,22 @@ CHAIN_COLUMNS = ["query_file", "query_line", "query_len", "shard_id", "target_fi
 
 def _anchors(spark, tables_dir, scope="global"):
     tg, _, idx = assembly(spark, tables_dir, scope, store=True)
-    clean = clean_queries(spark, tables_dir)
-    return tg, clean, mp.seed_anchors(mp.query_minimizers(clean, K, W), idx, K)
+    files = mp.file_numbers(table(spark, tables_dir, "read_lines"))
+    return tg, files, mp.seed_anchors(mp.query_minimizers(clean_queries(spark, tables_dir), K, W, files), idx, K)
 
 
 def seed_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, anchors = _anchors(spark, tables_dir)
-    return anchors.select("query_file", "query_line", "query_len", "shard_id", "target_file",
+    _, files, anchors = _anchors(spark, tables_dir)
+    return mp.with_query_files(anchors, files).select("query_file", "query_line", "query_len", "shard_id", "target_file",
                           "target_line", "strand", "x", "y")
 
 
 def chain_gap_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of the chaining work: per query, target and strand, the largest run of anchors without a gap."""
-    return mp.gap_runs(_anchors(spark, tables_dir)[2])
+    tg, files, anchors = _anchors(spark, tables_dir)
+    runs = mp.with_query_files(mp.gap_runs(anchors), files)
+    return (runs.join(tg.select("tid", "target_file", "target_line"), "tid")
+            .select(*mp.QUERY_KEY, "target_file", "target_line", "strand", "n_anchors", "n_runs", "max_run_anchors"))
 
 
 def compare_assemblies(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -64,8 +67,8 @@ def compare_assemblies(spark: SparkSession, tables_dir: str, dest: str | None =
 
 
 def _chains(spark, tables_dir, scope):
-    tg, _, anchors = _anchors(spark, tables_dir)
-    chains = mp.chain_and_select(anchors, K, scope)
+    tg, files, anchors = _anchors(spark, tables_dir)
+    chains = mp.with_query_files(mp.chain_and_select(anchors, K, scope), files)
     return chains.join(tg.select("tid", "target_file", "target_line"), "tid")
 
 

@@ -11,6 +11,14 @@ def test_gap_runs_split_only_above_the_gap(spark):
     assert {tuple(r)[4:] for r in mp.gap_runs(rows).collect()} == {("+", 5, 2, 3), ("-", 1, 1, 1)}
 
 
+def test_file_names_stay_out_of_the_shuffles_of_anchors(spark, data_dir):
+    """Names are many times as long as the numbers that stand for them."""
+    d = f"{data_dir}/sf0.001"
+    for job in (mapping.chain_gap_splits, mapping.chain_anchors, mapping.select_primary):
+        plan = job(spark, d)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(query_no" in plan and "hashpartitioning(query_file" not in plan
+
+
 def test_blocks_are_linked_in_query_order(spark):
     blocks = [(0, "a", "+", 50), (10, "a", "+", 50), (20, "a", "+", 40), (30, "a", "-", 60), (40, "a", "-", 60),
               (50, "a", "-", 70), (60, "b", "-", 0)]
