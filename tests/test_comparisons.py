@@ -19,6 +19,12 @@ def test_file_names_stay_out_of_the_shuffles_of_anchors(spark, data_dir):
         assert "hashpartitioning(query_no" in plan and "hashpartitioning(query_file" not in plan
 
 
+def test_names_of_hits_do_not_need_the_text_of_reads(spark, data_dir):
+    """The quality line tells whether a read is clean; only the search for seeds has to know that."""
+    plan = mapping.map_sequences(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("% 4) = 3)") == 1
+
+
 def test_blocks_are_linked_in_query_order(spark):
     blocks = [(0, "a", "+", 50), (10, "a", "+", 50), (20, "a", "+", 40), (30, "a", "-", 60), (40, "a", "-", 60),
               (50, "a", "-", 70), (60, "b", "-", 0)]
