@@ -161,7 +161,7 @@ def write_paf(spark: SparkSession, tables_dir: str, dest: str | None = None,
     return rows
 
 
-def _map_and_write(spark, tables_dir, clean, path, index_dir=None, k=K, w=W, max_occ=MAX_OCC, **chaining):
+def _map_and_write(spark, tables_dir, records, clean, path, index_dir=None, k=K, w=W, max_occ=MAX_OCC, **chaining):
     """Map clean reads, write hits as a table and as PAF text. With
     ``index_dir`` the index written by ``index_genome`` there is used."""
     if index_dir:
@@ -169,7 +169,8 @@ def _map_and_write(spark, tables_dir, clean, path, index_dir=None, k=K, w=W, max
         tg, idx = indexed_assembly(spark, index_dir, k, w, max_occ)
     else:
         tg, _, idx = assembly(spark, tables_dir, "global", k, w, max_occ, store=True)
-    return _write_hits(mp.map_reads(clean, tg, idx, k, w, **chaining), path)
+    files = mp.file_numbers(table(spark, tables_dir, "read_lines"))
+    return _write_hits(mp.map_reads(clean, tg, idx, k, w, files=files, records=records, **chaining), path)
 
 
 def _write_hits(hits: DataFrame, path: str) -> DataFrame:
@@ -192,7 +193,7 @@ def map_fastq_files(spark: SparkSession, tables_dir: str, dest: str | None = Non
     fq = records.filter(F.col("format") == "fastq")
     clean, bad = fastx.validate_records(fq, "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    return _map_and_write(spark, tables_dir, clean, path, index_dir, **settings)
+    return _map_and_write(spark, tables_dir, fq, clean, path, index_dir, **settings)
 
 
 def map_fasta_queries(spark: SparkSession, tables_dir: str, dest: str | None = None,
@@ -200,9 +201,10 @@ def map_fasta_queries(spark: SparkSession, tables_dir: str, dest: str | None = N
     """Map the reads of delivered FASTA query files and write the hits; ``settings`` are those of ``map_sequences``."""
     path = dest or job_dir(spark, "map_fasta_queries")
     records, _ = query_records(spark, tables_dir)
-    clean, bad = fastx.validate_records(records.filter(F.col("format") == "fasta"), "drop")
+    fasta = records.filter(F.col("format") == "fasta")
+    clean, bad = fastx.validate_records(fasta, "drop")
     bad.write.mode("errorifexists").parquet(os.path.join(path, "quarantine"))
-    return _map_and_write(spark, tables_dir, clean, path, index_dir, **settings)
+    return _map_and_write(spark, tables_dir, fasta, clean, path, index_dir, **settings)
 
 
 def map_files(spark: SparkSession, reads_dir: str, assembly_dir: str, shard_files: DataFrame, dest: str | None = None,
