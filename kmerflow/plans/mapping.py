@@ -262,8 +262,9 @@ def unmapped_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, idx = assembly(spark, tables_dir, store=True)
     clean = clean_queries(spark, tables_dir)
     key = ["file", "first_line"]
-    chains = mp.chain_and_select(mp.seed_anchors(mp.query_minimizers(clean, K, W), idx, K), K, None)
-    mapped = chains.select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
+    files = mp.file_numbers(table(spark, tables_dir, "read_lines"))
+    chains = mp.chain_and_select(mp.seed_anchors(mp.query_minimizers(clean, K, W, files), idx, K), K, None)
+    mapped = mp.with_query_files(chains.select(*mp.NUMBERED_KEY).distinct(), files).select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line"))
     seq_len = F.length("seq").cast("long")
     un = materialize(clean.select(*key, "name", "format", "description", "seq", "quality").join(mapped, key, "left_anti"))
     seeded_flag = _seeded(un, idx.select("hash").distinct()).withColumn("_seeded", F.lit(True))
