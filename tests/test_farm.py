@@ -64,6 +64,16 @@ def test_streams_of_files_in_parts_equal_their_batch_jobs(spark, tmp_out):
     assert want and sorted(map(tuple, hits.collect())) == sorted(map(tuple, want))
 
 
+def test_state_of_a_batch_is_updated_once(spark, data_dir, tmp_out, monkeypatch):
+    kept, status_rows = [], jobs._status_rows
+    monkeypatch.setattr(jobs, "_status_rows", lambda state, output: kept.append(state.is_cached) or status_rows(state, output))
+    d = f"{data_dir}/sf0.001"
+    table(spark, d, "unit_runs").coalesce(1).write.parquet(f"{tmp_out}/landing")
+    jobs.stream_unit_status(spark, f"{tmp_out}/landing", table(spark, d, "aligner_output"), f"{tmp_out}/status",
+                            f"{tmp_out}/checkpoint").awaitTermination()
+    assert kept and all(kept)
+
+
 def test_log_streams_equal_their_batch_jobs(spark, data_dir, tmp_out):
     from kmerflow.plans.farm import unit_status
     d, base = os.path.join(data_dir, "sf0.001"), "file://" + tmp_out
