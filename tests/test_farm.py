@@ -74,6 +74,17 @@ def test_state_of_a_batch_is_updated_once(spark, data_dir, tmp_out, monkeypatch)
     assert kept and all(kept)
 
 
+def test_hits_of_a_batch_come_from_its_kept_state(spark, data_dir, tmp_out, monkeypatch):
+    plans, write = [], jobs.write_batch
+    monkeypatch.setattr(jobs, "write_batch", lambda df, *a: plans.append(
+        df._jdf.queryExecution().withCachedData().toString()) or write(df, *a))
+    d = f"{data_dir}/sf0.001"
+    table(spark, d, "unit_runs").coalesce(1).write.parquet(f"{tmp_out}/landing")
+    jobs.stream_ingest_aligner_output(spark, f"{tmp_out}/landing", table(spark, d, "aligner_output"), f"{tmp_out}/hits",
+                                      f"{tmp_out}/checkpoint").awaitTermination()
+    assert plans and all("InMemoryRelation" in p for p in plans)
+
+
 def test_log_streams_equal_their_batch_jobs(spark, data_dir, tmp_out):
     from kmerflow.plans.farm import unit_status
     d, base = os.path.join(data_dir, "sf0.001"), "file://" + tmp_out
