@@ -199,38 +199,39 @@ def sample_reads(spark: SparkSession, tables_dir: str, p: float = 0.01, seed: in
 
 
 def sequence_stats_of(records: DataFrame) -> DataFrame:
-    """Per file: record counts, bases, length spread, N50, GC and N content."""
+    """Per file: record counts, bases, length spread, N50, GC and N content.
+
+    Records are summed up by length first, so they are read once and N50 comes
+    from a few rows for each file.
+    """
     seq = F.col("seq")
     ln = F.length(seq)
-    acgt = ln - F.length(F.regexp_replace(seq, "[ACGTacgt]", ""))
-    gc = ln - F.length(F.regexp_replace(seq, "[GCgc]", ""))
-    nn = ln - F.length(F.regexp_replace(seq, "[Nn]", ""))
-    r = records.select("file", F.col("error").isNull().alias("_clean"),
-                       F.when(F.col("error").isNull(), ln).alias("_len"),
-                       F.when(F.col("error").isNull(), acgt).alias("_acgt"),
-                       F.when(F.col("error").isNull(), gc).alias("_gc"),
-                       F.when(F.col("error").isNull(), nn).alias("_n"))
-    per = r.groupBy("file").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count(F.when(~F.col("_clean"), 1)).alias("n_bad"),
-        F.count(F.when(F.col("_clean"), 1)).alias("n_clean"),
-        F.coalesce(F.sum("_len"), F.lit(0)).cast("long").alias("n_bases"),
+    clean = F.col("error").isNull()
+
+    def n_of(letters: str):
+        # Whole runs are removed at once, since each match has its cost.
+        return F.when(clean, ln - F.length(F.regexp_replace(seq, f"[{letters}]+", "")))
+
+    by_length = (records.select("file", clean.alias("_clean"), F.when(clean, ln).alias("_len"), n_of("ACGTacgt").alias("_acgt"),
+                                n_of("GCgc").alias("_gc"), n_of("Nn").alias("_nn"))
+                 .groupBy("file", "_clean", "_len")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("_len").alias("_bases"),
+                      *[F.sum(c).alias(c) for c in ("_acgt", "_gc", "_nn")]))
+    longest_first = Window.partitionBy("file").orderBy(F.col("_len").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("_bases").over(Window.partitionBy("file"))
+    half = (total > 0) & (F.sum("_bases").over(longest_first) * 2 >= total)
+    per = by_length.withColumn("_half", half).groupBy("file").agg(
+        F.sum("_n").alias("n_records"),
+        F.coalesce(F.sum(F.when(~F.col("_clean"), F.col("_n"))), F.lit(0)).alias("n_bad"),
+        F.coalesce(F.sum(F.when(F.col("_clean"), F.col("_n"))), F.lit(0)).alias("n_clean"),
+        F.coalesce(F.sum("_bases"), F.lit(0)).cast("long").alias("n_bases"),
         F.min("_len").cast("long").alias("min_len"), F.max("_len").cast("long").alias("max_len"),
-        F.avg("_len").alias("mean_len"),
-        F.sum("_acgt").alias("_acgt"), F.sum("_gc").alias("_gc"), F.sum("_n").alias("_nn"))
-    # N50 from the length histogram: bounded by distinct lengths, not records.
-    hist = (r.filter(F.col("_clean")).groupBy("file", "_len")
-            .agg(F.sum("_len").alias("_bases")))
-    w = Window.partitionBy("file").orderBy(F.col("_len").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_cum", F.sum("_bases").over(w)).withColumn(
-        "_tot", F.sum("_bases").over(Window.partitionBy("file")))
-    n50 = (hist.filter((F.col("_tot") > 0) & (F.col("_cum") * 2 >= F.col("_tot")))
-           .groupBy("file").agg(F.max("_len").cast("long").alias("n50")))
-    return (per.join(n50, "file", "left")
-            .select("file", "n_records", "n_bad", "n_clean", "n_bases", "min_len", "max_len",
-                    "mean_len", "n50",
-                    F.when(F.col("_acgt") > 0, F.col("_gc") / F.col("_acgt")).alias("gc_fraction"),
-                    F.when(F.col("n_bases") > 0, F.col("_nn") / F.col("n_bases")).alias("n_fraction")))
+        F.max(F.when(F.col("_half"), F.col("_len"))).cast("long").alias("n50"),
+        *[F.sum(c).alias(c) for c in ("_acgt", "_gc", "_nn")])
+    return per.select("file", "n_records", "n_bad", "n_clean", "n_bases", "min_len", "max_len",
+                      F.when(F.col("n_clean") > 0, F.col("n_bases") / F.col("n_clean")).alias("mean_len"), "n50",
+                      F.when(F.col("_acgt") > 0, F.col("_gc") / F.col("_acgt")).alias("gc_fraction"),
+                      F.when(F.col("n_bases") > 0, F.col("_nn") / F.col("n_bases")).alias("n_fraction"))
 
 
 def sequence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

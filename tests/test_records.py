@@ -96,3 +96,13 @@ def test_balanced_chunk_examples(spark):
     # Small blocks exercise the carry between blocks.
     assert chunks([10] * 8, shift=3) == [0, 0, 1, 1, 2, 2, 3, 3]
     assert chunks([90, 4, 3, 3], shift=1) == [0, 1, 2, 3]
+
+
+def test_sequence_stats_read_records_once(spark):
+    from kmerflow.plans.records import sequence_stats_of
+    # Made-up records: one is bad, one file has no clean record.
+    rows = [("a", "ACGTNNacgg", None), ("a", "GG", None), ("a", "GGCC", None), ("a", None, "missing_line"), ("b", "A", "bad_header")]
+    stats = sequence_stats_of(spark.createDataFrame(rows, "file string, seq string, error string"))
+    assert sorted(map(tuple, stats.collect())) == [
+        ("a", 4, 1, 3, 16, 2, 10, 16 / 3, 10, 11 / 14, 2 / 16), ("b", 1, 1, 0, 0, None, None, None, None, None, None)]
+    assert stats._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
