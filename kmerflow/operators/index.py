@@ -17,8 +17,9 @@ from kmerflow.operators.sketch import minimizers
 from kmerflow.sources.fastx import fasta_records
 
 TID_SHIFT = 1 << 40
-# Positions per tile when spreading long assembly records over tasks.
-TILE = 1 << 19
+# Positions per tile when spreading long assembly records over tasks. Python gets
+# thousands of tiles at a time, so they are short.
+TILE = 1 << 13
 
 
 def targets(genome_lines: DataFrame, shard_files: DataFrame) -> DataFrame:

@@ -8,16 +8,34 @@ materialized per base as rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from kmerflow.config import K, W
-from kmerflow.functions.kmers import (check_params, cut_tiles, minimizers_of_strings,
+from kmerflow.functions.kmers import (PASS_LETTERS, check_params, cut_tiles, minimizers_of_strings,
                                       minimizers_of_tiles)
 
 
+def short_batches(batches: Iterable[pa.RecordBatch], column: str, most: int = PASS_LETTERS) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about ``most`` bytes of text in ``column``, or one longer text.
+
+    Batches have a fixed number of rows, so what is made of a whole one grows with its texts.
+    """
+    for b in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(b.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < b.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield b.slice(start, stop - start)
+            start = stop
+
+
 def minimizers(df: DataFrame, key_cols: list[str], seq_col: str = "seq", k: int = K,
                w: int = W, len_col: str = "seq_len", tile_rows: int | None = None) -> DataFrame:
     """One row per kept (sequence, pos): the key columns, length, pos, hash, rev.
@@ -41,7 +59,7 @@ def minimizers(df: DataFrame, key_cols: list[str], seq_col: str = "seq", k: int
     names = list(key_cols)
 
     def run(batches):
-        for b in batches:
+        for b in short_batches(batches, seq_col):
             seqs = b.column(seq_col).to_pylist()
             lengths = np.array([0 if s is None else len(s) for s in seqs], dtype=np.int64)
             keys = [b.column(c) for c in names]
@@ -78,7 +96,7 @@ def _tiled_minimizers(df, key_cols, seq_col, k, w, len_col, tile):
     names = list(key_cols)
 
     def cut(batches):
-        for b in batches:
+        for b in short_batches(batches, seq_col):
             seqs = b.column(seq_col).to_pylist()
             tiles = cut_tiles(seqs, k, w, tile)
             if not tiles:
@@ -96,7 +114,7 @@ def _tiled_minimizers(df, key_cols, seq_col, k, w, len_col, tile):
     out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
 
     def run(batches):
-        for b in batches:
+        for b in short_batches(batches, "_piece"):
             pieces = b.column("_piece").to_pylist()
             olo = b.column("_olo").to_numpy().astype(np.int64)
             ohi = b.column("_ohi").to_numpy().astype(np.int64)

@@ -164,3 +164,12 @@ def test_minimizers_of_long_sequences_take_little_memory():
         assert found > len(seq) // 10 and tracemalloc.get_traced_memory()[1] < 150 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_batches_are_cut_by_their_text():
+    import pyarrow as pa
+    from kmerflow.operators.sketch import short_batches
+    texts = ["A" * 4, None, "", "C" * 6, "G" * 25, "T", None]
+    batches = [pa.record_batch({"no": list(range(7)), "seq": texts}), pa.record_batch({"no": pa.array([], pa.int64()), "seq": pa.array([], pa.string())})]
+    cut = [b.column("seq").to_pylist() for b in short_batches(batches, "seq", 10)]
+    assert cut == [texts[:4], texts[4:5], texts[5:]]
