@@ -173,3 +173,17 @@ def test_batches_are_cut_by_their_text():
     batches = [pa.record_batch({"no": list(range(7)), "seq": texts}), pa.record_batch({"no": pa.array([], pa.int64()), "seq": pa.array([], pa.string())})]
     cut = [b.column("seq").to_pylist() for b in short_batches(batches, "seq", 10)]
     assert cut == [texts[:4], texts[4:5], texts[5:]]
+
+
+def test_lone_anchors_are_left_out_before_chaining(monkeypatch):
+    import pyarrow as pa
+    from kmerflow.operators import mapping as mp
+    seen, chain = [], mp.chain_groups
+    monkeypatch.setattr(mp, "chain_groups", lambda row, *a, **b: seen.append(row.size) or chain(row, *a, **b))
+    # Made-up anchors: query 1 has four in line on target 7, all others are alone.
+    places = [(0, 3, 10, 5), (1, 2, 50, 9), *[(1, 7, 100 + 20 * i, 20 * i) for i in range(4)], (1, 7, 90_000, 8), (2, 7, 4, 4)]
+    rows = pa.Table.from_pylist([dict(query_no=0, query_line=q, query_len=200, tid=t, shard_id=0, strand=0, x=x, y=y)
+                                 for q, t, x, y in places])
+    found = [r for b in mp._chain(mp.NUMBERED_KEY, 15, mp.CHAIN_DEFAULTS)(iter(rows.to_batches())) for r in b.to_pylist()]
+    assert seen == [4]
+    assert [(r["query_line"], r["tid"], r["target_start"], r["n_anchors"]) for r in found] == [(1, 7, 100, 4)]
