@@ -28,7 +28,7 @@ HASH_ADD = 12345
 HASH_MASK = (1 << 30) - 1
 _NO_HASH = np.int64(1 << 62)
 #: Letters of one pass, which takes about 150 bytes of memory for each.
-PASS_LETTERS = 1 << 19
+PASS_LETTERS = 1 << 17
 
 # Letter codes: A/a=0, C/c=1, G/g=2, T/t=3, anything else invalid (4).
 _CODE = np.full(256, 4, dtype=np.int8)
@@ -214,37 +214,3 @@ def brute_force_minimizers(seq: str, k: int, w: int):
             if hashes[i] is not None and hashes[i][0] == lo:
                 kept.add(i)
     return [(i, hashes[i][0], hashes[i][1]) for i in sorted(kept)]
-
-
-def cut_tiles(seqs: list, k: int, w: int, tile: int):
-    """Tiles of sequences long enough to hold a window: per tile the sequence
-    index, piece start, the piece text and the owned range within it."""
-    lengths = np.array([0 if s is None else len(s) for s in seqs], dtype=np.int64)
-    eligible = np.nonzero(lengths >= k + w - 1)[0]
-    if eligible.size == 0:
-        return []
-    sidx, lo, hi, olo, ohi = tile_plan(lengths[eligible], k, w, tile)
-    sidx = eligible[sidx]
-    return [(int(i), int(a), seqs[i][a:b], int(c), int(d))
-            for i, a, b, c, d in zip(sidx, lo, hi, olo, ohi)]
-
-
-def minimizers_of_tiles(pieces: list, own_lo: np.ndarray, own_hi: np.ndarray, k: int, w: int,
-                        max_letters: int = PASS_LETTERS):
-    """Minimizers of pre-cut tiles; yields ``(tile_index, offset, hash, rev)``
-    with offsets relative to each piece, restricted to its owned range."""
-    check_params(k, w)
-    plen = np.array([len(p) for p in pieces], dtype=np.int64)
-    start = 0
-    while start < len(pieces):
-        stop, total = start, 0
-        while stop < len(pieces) and (stop == start or total + plen[stop] <= max_letters):
-            total += plen[stop]
-            stop += 1
-        buf = np.frombuffer("".join(pieces[start:stop]).encode("ascii", "replace"), dtype=np.uint8)
-        seg_len = plen[start:stop]
-        seg_start = np.concatenate([[0], np.cumsum(seg_len)[:-1]]).astype(np.int64)
-        piece, off, h, rv = minimizers_of_pieces(buf, seg_start, seg_len, own_lo[start:stop],
-                                                 own_hi[start:stop], k, w)
-        yield piece + start, off, h, rv
-        start = stop

@@ -13,13 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kmerflow.config import K, MAX_OCC, W, stored
-from kmerflow.operators.sketch import minimizers
+from kmerflow.operators.sketch import TILE, minimizers
 from kmerflow.sources.fastx import fasta_records
 
 TID_SHIFT = 1 << 40
-# Positions per tile when spreading long assembly records over tasks. Python gets
-# thousands of tiles at a time, so they are short.
-TILE = 1 << 13
 
 
 def targets(genome_lines: DataFrame, shard_files: DataFrame) -> DataFrame:

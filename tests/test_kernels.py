@@ -187,3 +187,16 @@ def test_lone_anchors_are_left_out_before_chaining(monkeypatch):
     found = [r for b in mp._chain(mp.NUMBERED_KEY, 15, mp.CHAIN_DEFAULTS)(iter(rows.to_batches())) for r in b.to_pylist()]
     assert seen == [4]
     assert [(r["query_line"], r["tid"], r["target_start"], r["n_anchors"]) for r in found] == [(1, 7, 100, 4)]
+
+
+def test_python_gets_long_sequences_in_short_tiles(spark):
+    from kmerflow.operators.sketch import minimizers, sequence_tiles
+    rng = random.Random(4)
+    seqs = {"long": "".join(rng.choice("ACGT") for _ in range(50_000)), "other letters": "ACGTTGCATé𝄞GTCGCA" * 300,
+            "short": "ACGT", "none": None}
+    df = spark.createDataFrame(list(seqs.items()), "name string, seq string")
+    tiles = sequence_tiles(df, ["name"], "seq", 15, 10, "seq_len", 2048).collect()
+    assert max(len(t["_piece"]) for t in tiles) <= 2048 + 9 + 23
+    assert {(t["name"], t["seq_len"]) for t in tiles} == {("long", 50_000), ("other letters", 5_100)}
+    found = sorted((r["name"], r["pos"], r["hash"], r["rev"]) for r in minimizers(df, ["name"]).collect())
+    assert found == sorted((n, *m) for n, s in seqs.items() if s for m in brute_force_minimizers(s, 15, 10))
