@@ -73,14 +73,18 @@ def query_minimizers(clean: DataFrame, k: int = K, w: int = 10, files: DataFrame
 
 
 def seed_anchors(qmin: DataFrame, index: DataFrame, k: int = K) -> DataFrame:
-    """Pairs of a query minimizer and an index row with equal hash."""
+    """Pairs of a query minimizer and an index row with equal hash.
+
+    No hash may have many index rows. These go into a hash table, so that very
+    many equal query minimizers pass by it and are never sorted together.
+    """
     key = _query_key(qmin)
     q = qmin.select(*key, "query_len", "hash",
                     F.col("pos").alias("_qpos"), F.col("rev").alias("_qrev"))
     t = index.select("hash", "shard_id", "target_file", "target_line", "tid",
                      F.col("pos").alias("x"), F.col("rev").alias("_trev"))
     plus = F.col("_qrev") == F.col("_trev")
-    return (q.join(t, "hash")
+    return (q.join(t.hint("shuffle_hash"), "hash")
             .select(*key, "query_len", "shard_id", "target_file",
                     "target_line", "tid",
                     F.when(plus, F.lit("+")).otherwise(F.lit("-")).alias("strand"),

@@ -143,7 +143,7 @@ def hits_in_region(spark: SparkSession, tables_dir: str, target_name: str = "ctg
 
 def _seeded(clean: DataFrame, hashes: DataFrame) -> DataFrame:
     """``(file, first_line)`` of the reads with a minimizer among ``hashes``."""
-    return (mp.query_minimizers(clean, K, W).join(hashes, "hash", "left_semi")
+    return (mp.query_minimizers(clean, K, W).join(hashes.hint("shuffle_hash"), "hash", "left_semi")
             .select(F.col("query_file").alias("file"), F.col("query_line").alias("first_line")).distinct())
 
 

@@ -56,7 +56,7 @@ def rarest_seeds(seeds: DataFrame, counts: DataFrame, most: int, stretch: int =
 
     Ties go to the smallest position. A minimum of structs is summed up before the shuffle.
     """
-    eligible = seeds.join(counts.filter(F.col("n_rows") <= most), "hash")
+    eligible = seeds.join(counts.filter(F.col("n_rows") <= most).hint("shuffle_hash"), "hash")
     rest = [c for c in seeds.columns if c not in (*mp.QUERY_KEY, "pos")]
     return (eligible.groupBy(*mp.QUERY_KEY, F.expr(f"pos div {stretch}").alias("_stretch"))
             .agg(F.min(F.struct("n_rows", "pos", *rest)).alias("_rarest"))
@@ -69,7 +69,8 @@ def rescue_repeat_reads(spark: SparkSession, tables_dir: str, most: int = 1000)
     lost = unmapped_records(spark, tables_dir).filter("reason <> 'short'").select("file", "first_line", "seq")
     counts = raw.groupBy("hash").agg(F.count(F.lit(1)).alias("n_rows"))
     seeds = rarest_seeds(stored(mp.query_minimizers(stored(lost, "unmapped_reads"), K, W), "unmapped_seeds"), counts, most)
-    chains = mp.chain_and_select(mp.seed_anchors(seeds, raw, K), K, None)
+    # No seed has a more frequent hash, and the rows of one would all meet in one task.
+    chains = mp.chain_and_select(mp.seed_anchors(seeds, filter_repeats(raw, most), K), K, None)
     places = raw.select("tid", "target_file", "target_line").distinct()
     # The first chain in the order in which primaries are chosen.
     order = [(-F.col("score")).alias("_s"), "tid", "strand", "target_start", "query_start", "target_end", "query_end"]

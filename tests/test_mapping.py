@@ -170,3 +170,14 @@ def test_mapping_settings_reach_the_chaining(spark, data_dir):
     from kmerflow.plans import mapping
     strict = mapping.map_sequences(spark, os.path.join(data_dir, "sf0.001"), k=13, w=8, min_score=100).select("score").collect()
     assert strict and min(r["score"] for r in strict) >= 100
+
+
+def test_equal_query_minimizers_are_not_sorted_together(spark):
+    from kmerflow.operators.mapping import seed_anchors
+    queries = spark.range(1000).selectExpr("'q' AS query_file", "id AS query_line", "100L AS query_len", "7L AS hash",
+                                           "id % 80 AS pos", "0 AS rev")
+    index = spark.sql("SELECT 7L AS hash, 0 AS shard_id, 't' AS target_file, 1L AS target_line, 1L AS tid, 5L AS pos, 0 AS rev")
+    anchors = seed_anchors(queries, index)
+    assert anchors.count() == 1000
+    plan = anchors._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
