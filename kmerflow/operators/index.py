@@ -89,9 +89,11 @@ def index_genome(genome_lines: DataFrame, shard_files: DataFrame, k: int = K, w:
                  max_occ: int = MAX_OCC, scope: str = "global", store: bool = False):
     """Targets, unfiltered index and repeat-filtered index of an assembly.
 
-    Filtering reads the index twice, so ``store`` writes it to the shared folder first.
+    Filtering reads the index twice, and hits need the targets' names and lengths again,
+    so ``store`` writes both to the shared folder first.
     """
     tg = targets(genome_lines, shard_files)
+    tg = stored(tg, "targets") if store else tg
     raw = build_index(tg, k, w)
     raw = stored(raw, "unfiltered_index") if store else raw
     return tg, raw, filter_repeats(raw, max_occ, scope)

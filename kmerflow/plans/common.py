@@ -44,6 +44,12 @@ def native_hits(spark: SparkSession, tables_dir: str, scope: str = "global", k:
     ``chaining`` changes ``CHAIN_DEFAULTS``.
     """
     tg, _, index = assembly(spark, tables_dir, scope, k, w, max_occ, store=True)
+    return hits_on(spark, tables_dir, tg, index, scope, k, w, clean, **chaining)
+
+
+def hits_on(spark: SparkSession, tables_dir: str, tg: DataFrame, index: DataFrame, scope: str = "global", k: int = K,
+            w: int = W, clean: DataFrame | None = None, **chaining) -> DataFrame:
+    """``native_hits`` against targets and a filtered index that the caller has and may use again."""
     files = file_numbers(table(spark, tables_dir, "read_lines") if clean is None else clean)
     records = query_records(spark, tables_dir)[0] if clean is None else None
     clean = validate_records(records, "drop")[0] if clean is None else clean

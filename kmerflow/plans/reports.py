@@ -9,7 +9,7 @@ from kmerflow.config import K, W, materialize, table
 from kmerflow.operators import coverage as cv
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.index import target_catalog
-from kmerflow.plans.common import assembly, clean_queries, native_hits
+from kmerflow.plans.common import assembly, clean_queries, hits_on, native_hits
 from kmerflow.plans.records import sample_records
 
 
@@ -17,19 +17,19 @@ def _primaries(spark, tables_dir):
     return native_hits(spark, tables_dir, "global").filter(F.col("is_primary"))
 
 
-def _primary_spans(spark, tables_dir):
-    """Target spans of the primary hits, computed once for the several uses coverage has for them."""
-    return materialize(_primaries(spark, tables_dir).select(*cv.TKEY, "target_start", "target_end"))
+def _targets_and_spans(spark, tables_dir):
+    """The target catalog, and the target spans of the primary hits, computed once for the several uses of coverage."""
+    tg, _, index = assembly(spark, tables_dir, store=True)
+    primaries = hits_on(spark, tables_dir, tg, index).filter(F.col("is_primary"))
+    return target_catalog(tg), materialize(primaries.select(*cv.TKEY, "target_start", "target_end"))
 
 
 def target_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tg, _, _ = assembly(spark, tables_dir)
-    return cv.target_coverage(target_catalog(tg), _primary_spans(spark, tables_dir))
+    return cv.target_coverage(*_targets_and_spans(spark, tables_dir))
 
 
 def coverage_windows(spark: SparkSession, tables_dir: str, size: int = 10000) -> DataFrame:
-    tg, _, _ = assembly(spark, tables_dir)
-    return cv.coverage_windows(target_catalog(tg), _primary_spans(spark, tables_dir), size)
+    return cv.coverage_windows(*_targets_and_spans(spark, tables_dir), size)
 
 
 def strand_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

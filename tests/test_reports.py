@@ -106,3 +106,11 @@ def test_read_mapping_flags(spark):
     rows = {r["file"]: r for r in cv.mapping_rate(clean, hits).collect()}
     assert (rows["f"]["n_reads"], rows["f"]["n_mapped"], rows["f"]["n_mapq60"]) == (2, 1, 1)
     assert (rows["g"]["n_reads"], rows["g"]["n_mapped"]) == (1, 0)
+
+
+def test_coverage_indexes_the_assembly_once(spark, data_dir, monkeypatch):
+    from kmerflow.plans import common, reports
+    calls, index_genome = [], common.index_genome
+    monkeypatch.setattr(common, "index_genome", lambda *a, **b: calls.append(a) or index_genome(*a, **b))
+    assert reports.target_coverage(spark, f"{data_dir}/sf0.001").count()
+    assert len(calls) == 1
