@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kmerflow.config import K, W, materialize, table
+from kmerflow.config import K, W, materialize, stored, table
 from kmerflow.operators import coverage as cv
 from kmerflow.operators import mapping as mp
 from kmerflow.operators.index import target_catalog
@@ -77,16 +77,15 @@ def sample_mapping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, idx = assembly(spark, tables_dir)
-    clean = clean_queries(spark, tables_dir)
-    files = clean.select(F.col("file").alias("query_file")).distinct()
-    qh = mp.query_minimizers(clean, K, W).select("query_file", "hash").distinct()
+    _, _, idx = assembly(spark, tables_dir, store=True)
+    clean = stored(clean_queries(spark, tables_dir).select("file", "first_line", "seq"), "clean_reads")
+    files = mp.file_numbers(clean)
+    qh = mp.query_minimizers(clean, K, W, files).select("query_no", "hash").distinct()
     ih = idx.select("hash").distinct().withColumn("_found", F.lit(1))
-    per = qh.join(ih, "hash", "left").groupBy("query_file").agg(
+    per = qh.join(ih, "hash", "left").groupBy("query_no").agg(
         F.count(F.lit(1)).alias("n_hashes"), F.count("_found").alias("n_found"))
-    return (files.join(per, "query_file", "left")
-            .select(F.col("query_file").alias("file"),
-                    F.coalesce("n_hashes", F.lit(0)).alias("n_hashes"),
+    return (files.join(per, "query_no", "left")
+            .select("file", F.coalesce("n_hashes", F.lit(0)).alias("n_hashes"),
                     F.coalesce("n_found", F.lit(0)).alias("n_found"))
             .withColumn("containment", F.when(F.col("n_hashes") > 0, F.col("n_found") / F.col("n_hashes"))))
 

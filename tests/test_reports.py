@@ -114,3 +114,9 @@ def test_coverage_indexes_the_assembly_once(spark, data_dir, monkeypatch):
     monkeypatch.setattr(common, "index_genome", lambda *a, **b: calls.append(a) or index_genome(*a, **b))
     assert reports.target_coverage(spark, f"{data_dir}/sf0.001").count()
     assert len(calls) == 1
+
+
+def test_containment_finds_read_minimizers_only_once(spark, data_dir):
+    from kmerflow.plans import reports
+    plan = reports.file_containment(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
