@@ -172,6 +172,14 @@ def test_mapping_settings_reach_the_chaining(spark, data_dir):
     assert strict and min(r["score"] for r in strict) >= 100
 
 
+def test_both_scopes_share_one_index(spark, data_dir, monkeypatch):
+    from kmerflow.plans import common, mapping
+    calls, index_genome = [], common.index_genome
+    monkeypatch.setattr(common, "index_genome", lambda *a, **b: calls.append(a) or index_genome(*a, **b))
+    mapping.multi_shard_primaries(spark, f"{data_dir}/sf0.001")
+    assert len(calls) == 1
+
+
 def test_equal_query_minimizers_are_not_sorted_together(spark):
     from kmerflow.operators.mapping import seed_anchors
     queries = spark.range(1000).selectExpr("'q' AS query_file", "id AS query_line", "100L AS query_len", "7L AS hash",
