@@ -182,9 +182,10 @@ def test_both_scopes_share_one_index(spark, data_dir, monkeypatch):
 
 def test_equal_query_minimizers_are_not_sorted_together(spark):
     from kmerflow.operators.mapping import seed_anchors
-    queries = spark.range(1000).selectExpr("'q' AS query_file", "id AS query_line", "100L AS query_len", "7L AS hash",
-                                           "id % 80 AS pos", "0 AS rev")
-    index = spark.sql("SELECT 7L AS hash, 0 AS shard_id, 't' AS target_file, 1L AS target_line, 1L AS tid, 5L AS pos, 0 AS rev")
+    queries = spark.range(1000).selectExpr("'q' AS query_file", "id AS query_line", "100L AS query_len",
+                                           "7 + id div 1000 AS hash", "id % 80 AS pos", "0 AS rev")
+    index = spark.range(7, 9).selectExpr("id AS hash", "0 AS shard_id", "'t' AS target_file", "1L AS target_line", "1L AS tid",
+                                         "5L AS pos", "0 AS rev")
     anchors = seed_anchors(queries, index)
     assert anchors.count() == 1000
     plan = anchors._jdf.queryExecution().executedPlan().toString()
